@@ -39,6 +39,18 @@ def collect_terms(terms: DataFrame, limit: int = INLINE_TERM_LIMIT) -> list[tupl
     return sorted((r["term"], list(r["words"])) for r in rows)
 
 
+def stream_terms(track_terms: DataFrame, limit: int = INLINE_TERM_LIMIT) -> list[tuple[str, list[str]]]:
+    """The term list for a streaming filter, read once when the stream starts.
+
+    A stream matches with the inline expression only, so a list above
+    ``limit`` is refused rather than silently collected.
+    """
+    terms = collect_terms(normalized_terms(track_terms), limit)
+    if terms is None:
+        raise ValueError(f"more than {limit} tracked terms; raise the limit explicitly")
+    return terms
+
+
 def _tokens_column(df: DataFrame, text: str) -> DataFrame:
     # A generator keeps the token array evaluated once per row, even though
     # the match expression refers to it inside lambdas.
