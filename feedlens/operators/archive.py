@@ -63,7 +63,8 @@ def redeliveries(statuses: DataFrame) -> DataFrame:
 
 def current_statuses(statuses: DataFrame) -> DataFrame:
     """One current row per status: the latest capture wins, then the highest
-    retweet count, then the highest favourite count.
+    retweet count, then the highest favourite count; remaining ties prefer
+    the more complete row (author, then text, then language present).
 
     ``max_by`` merges partial results map-side, so a status delivered very
     many times does not gather its rows in one task.
@@ -73,7 +74,8 @@ def current_statuses(statuses: DataFrame) -> DataFrame:
                  F.col("user.id").alias("user_id"),
                  F.col("user.screen_name").alias("screen_name"),
                  "retweet_count", "favorite_count"),
-        F.struct("captured_at", "retweet_count", "favorite_count"))
+        F.struct("captured_at", "retweet_count", "favorite_count",
+                 F.col("user").isNotNull(), F.col("text").isNotNull(), F.col("lang").isNotNull()))
     return (statuses.groupBy("status_id")
             .agg(winner.alias("w"), F.count(F.lit(1)).alias("deliveries"))
             .select("status_id", "w.*", "deliveries"))

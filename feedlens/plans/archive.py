@@ -131,3 +131,115 @@ def status_archive_dedup(spark: SparkSession, root: str, output: str | None = No
     output = output or work_path(spark, "status_archive_dedup", "current")
     write_keyed_table(arc.current_statuses(_statuses(spark, root)), output, "status_id")
     return spark.read.parquet(output)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+MENTIONS_CTE = """
+tokens AS (
+  SELECT status_id, lang,
+         unnest(string_split(text, ' ')) AS mention,
+         unnest(range(len(string_split(text, ' ')))) AS pos
+  FROM statuses),
+mentions AS (
+  SELECT * FROM tokens WHERE starts_with(mention, '@') AND length(mention) > 1)
+"""
+
+TOP_MENTIONS_SQL = f"""
+WITH {MENTIONS_CTE},
+counts AS (SELECT mention, count(*) AS cnt FROM mentions GROUP BY mention)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, mention) AS INTEGER) AS rank, mention, cnt
+FROM counts ORDER BY rank LIMIT 10
+"""
+
+TOP_MENTIONS_BY_LANGUAGE_SQL = f"""
+WITH {MENTIONS_CTE},
+counts AS (SELECT lang, mention, count(*) AS cnt FROM mentions GROUP BY lang, mention)
+SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, mention) AS INTEGER) AS rank,
+       mention, cnt
+FROM counts QUALIFY rank <= 10
+"""
+
+MENTION_OCCURRENCES_SQL = f"""
+WITH {MENTIONS_CTE}
+SELECT status_id, CAST(pos AS INTEGER) AS pos, mention FROM mentions
+"""
+
+JAPANESE_STATUSES_SQL = """
+SELECT status_id, "user".screen_name AS screen_name, text FROM statuses WHERE lang = 'ja'
+"""
+
+LANGUAGE_CENSUS_SQL = """
+WITH counts AS (SELECT lang, count(*) AS cnt FROM statuses GROUP BY lang)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, lang ASC NULLS LAST) AS INTEGER) AS rank, lang, cnt
+FROM counts
+"""
+
+RAREST_LANGUAGES_SQL = """
+WITH counts AS (SELECT lang, count(*) AS cnt FROM statuses GROUP BY lang)
+SELECT CAST(row_number() OVER (ORDER BY cnt ASC, lang ASC NULLS LAST) AS INTEGER) AS rank, lang, cnt
+FROM counts ORDER BY rank LIMIT 50
+"""
+
+FLAT_STATUSES_SQL = """
+SELECT "user".id AS id, "user".name AS name, text, lang FROM statuses
+"""
+
+REDELIVERIES_SQL = """
+WITH versions AS (
+  SELECT status_id, captured_at, count(*) AS n FROM statuses
+  GROUP BY status_id, created_at, captured_at, lang, text, "user", retweet_count,
+           favorite_count, in_reply_to_status_id, source, place)
+SELECT status_id, CAST(sum(n) AS BIGINT) AS deliveries, count(*) AS versions,
+       min(captured_at) AS first_captured_at, max(captured_at) AS last_captured_at
+FROM versions GROUP BY status_id HAVING sum(n) > 1
+"""
+
+CURRENT_STATUSES_SQL = """
+SELECT status_id,
+       arg_max(created_at, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS created_at,
+       max(captured_at) AS captured_at,
+       arg_max(lang, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS lang,
+       arg_max(text, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS text,
+       arg_max("user".id, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS user_id,
+       arg_max("user".screen_name, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS screen_name,
+       arg_max(retweet_count, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS retweet_count,
+       arg_max(favorite_count, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS favorite_count,
+       count(*) AS deliveries
+FROM statuses GROUP BY status_id
+"""
+
+# Text tokens and normalised terms for tracked-term matching.
+TRACKING_CTE = r"""
+norm AS (
+  SELECT lower(regexp_replace(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                              '[ \t\n\x0B\f\r]+', ' ', 'g')) AS term, term_id
+  FROM track_terms),
+terms AS (
+  SELECT term, list_sort(list(term_id)) AS term_ids, list_distinct(string_split(term, ' ')) AS words
+  FROM norm WHERE term <> '' GROUP BY term),
+rows AS (
+  SELECT row_number() OVER () AS rid, lang,
+         regexp_extract_all(lower(text), '[#@]?[\p{L}\p{N}_]+') AS found
+  FROM statuses WHERE text IS NOT NULL),
+tokens AS (
+  SELECT rid, lang,
+         list_distinct(list_concat(found, list_transform(found, lambda t: regexp_replace(t, '^[#@]', ''))))
+           AS toks
+  FROM rows)
+"""
+
+TERM_HITS_SQL = f"""
+WITH {TRACKING_CTE}
+SELECT term, term_ids,
+       (SELECT count(*) FROM tokens WHERE list_has_all(tokens.toks, terms.words)) AS statuses
+FROM terms
+"""
+
+TRACKED_BY_LANGUAGE_SQL = f"""
+WITH {TRACKING_CTE},
+tracked AS (
+  SELECT DISTINCT tokens.rid, tokens.lang FROM tokens JOIN terms ON list_has_all(tokens.toks, terms.words))
+SELECT lang, count(*) AS cnt, count(*) / sum(count(*)) OVER () AS share
+FROM tracked GROUP BY lang
+"""

@@ -149,3 +149,141 @@ def mention_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     log.info("tweets: %d (bad lines: %d); mention occurrences: %d",
              stats[0], stats[1], stats[2] or 0)
     return mn.top_mentions(mn.mention_counts(mn.mention_tokens(tweets)), k)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+# Feed lines with the record test and decoded fields.  ``t`` is the line
+# without a leading byte-order mark and surrounding whitespace.
+FEED_CTE = r"""
+lines AS (
+  SELECT path, line_no, value,
+         regexp_replace(value, '^\x{FEFF}?[ \t\n\x0B\f\r]*|[ \t\n\x0B\f\r]+$', '', 'g') AS t
+  FROM status_lines),
+flagged AS (
+  SELECT *, coalesce(starts_with(t, '{') AND json_valid(t), false) AS is_record FROM lines),
+records AS (
+  SELECT path, line_no, value, t,
+         json_type(t, '$.id') AS id_type,
+         CASE WHEN json_type(t, '$.id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(t, '$.id')::VARCHAR AS BIGINT)
+              WHEN json_type(t, '$.id') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(t, '$.id'), '-?[0-9]+')
+                THEN TRY_CAST(json_extract_string(t, '$.id') AS BIGINT) END AS status_id,
+         make_timestamp(TRY_CAST(json_extract(t, '$.createdAt')::VARCHAR AS BIGINT) * 1000) AS created_at,
+         json_extract_string(t, '$.lang') AS lang,
+         CASE json_type(t, '$.text') WHEN 'VARCHAR' THEN json_extract_string(t, '$.text')
+                                     WHEN 'NULL' THEN NULL
+                                     ELSE json_extract(t, '$.text')::VARCHAR END AS text,
+         json_type(t, '$.text') = 'VARCHAR' AS text_is_string,
+         TRY_CAST(json_extract(t, '$.user.id')::VARCHAR AS BIGINT) AS user_id,
+         json_extract_string(t, '$.user.name') AS user_name,
+         json_extract_string(t, '$.user.screenName') AS screen_name,
+         nullif(TRY_CAST(json_extract(t, '$.inReplyToStatusId')::VARCHAR AS BIGINT), -1)
+           AS in_reply_to_status_id,
+         TRY_CAST(json_extract(t, '$.retweetCount')::VARCHAR AS BIGINT) AS retweet_count,
+         TRY_CAST(json_extract(t, '$.favoriteCount')::VARCHAR AS BIGINT) AS favorite_count
+  FROM flagged WHERE is_record)
+"""
+
+STATUS_LINE_DECODE_SQL = f"""
+WITH {FEED_CTE}
+SELECT path, line_no, status_id, created_at, lang, text, user_id, user_name, screen_name,
+       in_reply_to_status_id, retweet_count, favorite_count
+FROM records
+"""
+
+STATUS_LINE_QUARANTINE_SQL = f"""
+WITH {FEED_CTE}
+SELECT path, line_no, 'not_object' AS reason, value FROM flagged WHERE NOT is_record
+UNION ALL
+SELECT path, line_no, 'bad_id' AS reason, value FROM records WHERE status_id IS NULL
+"""
+
+BATCH_COUNTS_SQL = f"""
+WITH {FEED_CTE}
+SELECT path,
+       make_timestamp(CAST(regexp_extract(path, '-([0-9]+)\\.stream', 1) AS BIGINT) * 1000) AS batch_time,
+       count(*) AS lines, count(*) FILTER (WHERE is_record) AS records,
+       count(*) FILTER (WHERE NOT is_record) AS bad
+FROM flagged GROUP BY path
+"""
+
+EXPLORATION_COUNTS_SQL = f"""
+WITH {FEED_CTE}
+SELECT (SELECT count(*) FROM flagged) AS lines,
+       (SELECT count(*) FROM records) AS records,
+       (SELECT count(*) FROM records WHERE lang IN ('en', 'fr', 'es')) AS en_fr_es,
+       (SELECT count(*) FROM records WHERE lang IN ('en', 'fr', 'es')
+          AND screen_name IS NOT NULL AND text IS NOT NULL) AS complete
+"""
+
+EXPLORATION_ROWS_SQL = f"""
+WITH {FEED_CTE}
+SELECT path AS source_path, line_no AS source_line_no, lang, screen_name, text FROM records
+WHERE lang IN ('en', 'fr', 'es') AND screen_name IS NOT NULL AND text IS NOT NULL
+"""
+
+FEED_LANGUAGE_CENSUS_SQL = f"""
+WITH {FEED_CTE},
+counts AS (SELECT lang, count(*) AS cnt FROM records GROUP BY lang)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, lang ASC NULLS LAST) AS INTEGER) AS rank, lang, cnt
+FROM counts
+"""
+
+# Flat tweet lines, leniently and strictly decoded.
+FLAT_CTE = r"""
+lines AS (
+  SELECT path, line_no,
+         regexp_replace(value, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS t
+  FROM tweet_lines),
+objects AS (
+  SELECT *, coalesce(starts_with(t, '{') AND json_valid(t), false) AS obj FROM lines),
+fields AS (
+  SELECT path, line_no, obj,
+         CASE WHEN obj THEN json_type(t, '$.id') END AS id_type,
+         CASE WHEN obj THEN
+           CASE WHEN json_type(t, '$.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(t, '$.id')::VARCHAR AS BIGINT)
+                WHEN json_type(t, '$.id') = 'VARCHAR'
+                     AND regexp_full_match(json_extract_string(t, '$.id'), '-?[0-9]+')
+                  THEN TRY_CAST(json_extract_string(t, '$.id') AS BIGINT) END END AS id_value,
+         CASE WHEN obj THEN json_extract_string(t, '$.name') END AS name,
+         CASE WHEN obj THEN
+           CASE json_type(t, '$.text') WHEN 'VARCHAR' THEN json_extract_string(t, '$.text')
+                                       WHEN 'NULL' THEN NULL
+                                       ELSE json_extract(t, '$.text')::VARCHAR END END AS text,
+         CASE WHEN obj THEN json_extract_string(t, '$.lang') END AS lang,
+         CASE WHEN obj THEN len(list_filter(json_keys(t), lambda k: k NOT IN ('id', 'name', 'text', 'lang')))
+           END AS extra_fields
+  FROM objects),
+lenient AS (
+  SELECT *, (NOT obj OR (id_type IS NOT NULL AND id_type <> 'NULL' AND id_value IS NULL)) AS bad
+  FROM fields)
+"""
+
+FLAT_DECODE_SQL = f"""
+WITH {FLAT_CTE}
+SELECT path, line_no,
+       CASE WHEN NOT bad THEN id_value END AS id, CASE WHEN NOT bad THEN name END AS name,
+       CASE WHEN NOT bad THEN text END AS text, CASE WHEN NOT bad THEN lang END AS lang, bad
+FROM lenient
+"""
+
+FLAT_DECODE_STRICT_SQL = f"""
+WITH {FLAT_CTE},
+strict AS (SELECT *, (bad OR coalesce(extra_fields, 0) > 0) AS sbad FROM lenient)
+SELECT path, line_no,
+       CASE WHEN NOT sbad THEN coalesce(id_value, 0) END AS id, CASE WHEN NOT sbad THEN name END AS name,
+       CASE WHEN NOT sbad THEN text END AS text, CASE WHEN NOT sbad THEN lang END AS lang, sbad AS bad
+FROM strict
+"""
+
+FLAT_TOP_MENTIONS_SQL = f"""
+WITH {FLAT_CTE},
+tokens AS (SELECT unnest(string_split(text, ' ')) AS mention FROM lenient WHERE NOT bad),
+counts AS (SELECT mention, count(*) AS cnt FROM tokens
+           WHERE starts_with(mention, '@') AND length(mention) > 1 GROUP BY mention)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, mention) AS INTEGER) AS rank, mention, cnt
+FROM counts ORDER BY rank LIMIT 10
+"""
