@@ -196,17 +196,18 @@ FROM versions GROUP BY status_id HAVING sum(n) > 1
 """
 
 CURRENT_STATUSES_SQL = """
-SELECT status_id,
-       arg_max(created_at, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS created_at,
-       max(captured_at) AS captured_at,
-       arg_max(lang, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS lang,
-       arg_max(text, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS text,
-       arg_max("user".id, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS user_id,
-       arg_max("user".screen_name, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS screen_name,
-       arg_max(retweet_count, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS retweet_count,
-       arg_max(favorite_count, (captured_at, retweet_count, favorite_count, "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS favorite_count,
-       count(*) AS deliveries
-FROM statuses GROUP BY status_id
+WITH winners AS (
+  SELECT status_id,
+         arg_max({'created_at': created_at, 'captured_at': captured_at, 'lang': lang, 'text': text,
+                  'user_id': "user".id, 'screen_name': "user".screen_name,
+                  'retweet_count': retweet_count, 'favorite_count': favorite_count},
+                 (captured_at, retweet_count, favorite_count,
+                  "user" IS NOT NULL, text IS NOT NULL, lang IS NOT NULL)) AS w,
+         count(*) AS deliveries
+  FROM statuses GROUP BY status_id)
+SELECT status_id, w.created_at, w.captured_at, w.lang, w.text, w.user_id, w.screen_name,
+       w.retweet_count, w.favorite_count, deliveries
+FROM winners
 """
 
 # Text tokens and normalised terms for tracked-term matching.
