@@ -160,6 +160,15 @@ SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY cnt DESC, mentio
 FROM counts QUALIFY rank <= 10
 """
 
+MENTION_COUNTS_SQL = f"""
+WITH {MENTIONS_CTE}
+SELECT mention, count(*) AS cnt FROM mentions GROUP BY mention
+"""
+
+LANGUAGE_COUNTS_SQL = """
+SELECT lang, count(*) AS cnt FROM statuses GROUP BY lang
+"""
+
 MENTION_OCCURRENCES_SQL = f"""
 WITH {MENTIONS_CTE}
 SELECT status_id, CAST(pos AS INTEGER) AS pos, mention FROM mentions
@@ -244,3 +253,10 @@ tracked AS (
 SELECT lang, count(*) AS cnt, count(*) / sum(count(*)) OVER () AS share
 FROM tracked GROUP BY lang
 """
+
+TRACKED_LANGUAGE_COUNTS_SQL = f"""
+WITH {TRACKING_CTE},
+tracked AS (
+  SELECT DISTINCT tokens.rid, tokens.lang FROM tokens JOIN terms ON list_has_all(tokens.toks, terms.words))
+SELECT lang, count(*) AS cnt FROM tracked GROUP BY lang
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import tracking as tr
 from feedlens.operators.mentions import mention_tokens
 from feedlens.plans.clustering import fit_language_model
+from feedlens.plans.feed import FEED_CTE
 from feedlens.session import shared_root, work_path
 from feedlens.sources.tables import read_table, stream_table
 from feedlens.streaming import jobs
@@ -139,3 +140,67 @@ def stream_cluster_scoring(spark: SparkSession, root: str, model_path: str | Non
         fit_language_model(read_table(spark, root, "statuses")).write().overwrite().save(model_path)
     _run(jobs.score_statuses(stream_table(spark, root, "statuses"), model_path, out, ckpt, CATCH_UP))
     return spark.read.parquet(out)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+
+INGESTED_STATUSES_SQL = f"""
+WITH {FEED_CTE}
+SELECT path, line_no, status_id, created_at, lang, text, user_id, screen_name FROM records
+"""
+
+FLAT_FEED_SQL = f"""
+WITH {FEED_CTE}
+SELECT path AS source_path, line_no AS source_line_no, user_id AS id, user_name AS name, text, lang
+FROM records
+"""
+
+UPSERTED_STATUSES_SQL = f"""
+WITH {FEED_CTE},
+valid AS (
+  SELECT *, make_timestamp(CAST(regexp_extract(path, '-([0-9]+)\\.stream', 1) AS BIGINT) * 1000)
+              AS batch_time
+  FROM records WHERE status_id IS NOT NULL),
+winners AS (
+  SELECT status_id,
+         arg_max({{'batch_time': batch_time, 'path': path, 'line_no': line_no, 'lang': lang,
+                  'text': text, 'screen_name': screen_name}}, (batch_time, path, line_no)) AS w
+  FROM valid GROUP BY status_id)
+SELECT status_id, w.batch_time, w.path, w.line_no, w.lang, w.text, w.screen_name FROM winners
+"""
+
+# Term matching over arbitrary rows ``src(rid, text, ...)``.
+_TERMS_CTE = r"""
+norm AS (
+  SELECT lower(regexp_replace(regexp_replace(term, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                              '[ \t\n\x0B\f\r]+', ' ', 'g')) AS term
+  FROM track_terms),
+terms AS (SELECT DISTINCT term, list_distinct(string_split(term, ' ')) AS words FROM norm WHERE term <> ''),
+found AS (SELECT rid, regexp_extract_all(lower(text), '[#@]?[\p{L}\p{N}_]+') AS f FROM src),
+toks AS (
+  SELECT rid, list_concat(f, list_transform(f, lambda t: regexp_replace(t, '^[#@]', ''))) AS toks
+  FROM found),
+hits AS (SELECT DISTINCT toks.rid FROM toks JOIN terms ON list_has_all(toks.toks, terms.words))
+"""
+
+TRACKED_STATUSES_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS rid, * FROM statuses WHERE text IS NOT NULL),
+{_TERMS_CTE}
+SELECT status_id, captured_at, lang, text FROM src JOIN hits USING (rid)
+"""
+
+TRACKED_FEED_LINES_SQL = f"""
+WITH {FEED_CTE},
+src AS (SELECT row_number() OVER () AS rid, * FROM records WHERE text_is_string),
+{_TERMS_CTE}
+SELECT path AS source_path, line_no AS source_line_no, value FROM src JOIN hits USING (rid)
+"""
+
+TRACKED_FEED_TYPED_SQL = f"""
+WITH {FEED_CTE},
+src AS (SELECT row_number() OVER () AS rid, * FROM records WHERE text_is_string),
+{_TERMS_CTE}
+SELECT path AS source_path, line_no AS source_line_no, status_id, created_at, lang, text,
+       user_id, screen_name
+FROM src JOIN hits USING (rid)
+"""
