@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 
 def code_points(c) -> Column:
-    """The text as an array of one-code-point strings; ``""`` gives ``[]``."""
+    """The text as an array of one-code-point strings; ``""`` gives ``[]``.
+
+    ``split`` on the empty pattern cuts between code points but turns the
+    empty string into ``[""]``, hence the guard.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.split(c, "")
+    return F.when(F.length(c) == 0, F.array().cast("array<string>")).otherwise(F.split(c, ""))
 
 
 def char_ngrams(chars, n: int) -> Column:
