@@ -14,37 +14,37 @@ from feedlens.session import shared_root, work_path
 from feedlens.sources.tables import read_table
 
 
-def _statuses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "statuses")
+def _statuses(spark: SparkSession, root: str, spread_rows: bool = False) -> DataFrame:
+    return read_table(spark, root, "statuses", spread_rows)
 
 
 # ---- mentions ---------------------------------------------------------------
 
 def mention_occurrences(spark: SparkSession, root: str) -> DataFrame:
     """Every mention token of every status text with its token position."""
-    return mn.mention_occurrences(_statuses(spark, root))
+    return mn.mention_occurrences(_statuses(spark, root, True))
 
 
 def archive_top_mentions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned tokens across all archived statuses."""
-    rows = mn.mention_tokens(_statuses(spark, root))
+    rows = mn.mention_tokens(_statuses(spark, root, True))
     return mn.top_mentions(mn.mention_counts(rows), k)
 
 
 def top_mentions_by_language(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned tokens within each language (null included)."""
-    rows = mn.mention_tokens(_statuses(spark, root), keep=("lang",))
+    rows = mn.mention_tokens(_statuses(spark, root, True), keep=("lang",))
     return mn.top_mentions_by(mn.mention_counts(rows, by=("lang",)), "lang", k)
 
 
 def approx_distinct_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Exact mention occurrences and an estimate of distinct mentions."""
-    return mn.approx_distinct_mentions(mn.mention_tokens(_statuses(spark, root)))
+    return mn.approx_distinct_mentions(mn.mention_tokens(_statuses(spark, root, True)))
 
 
 def approx_distinct_mentions_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Per language with mentions: occurrences and estimated distinct mentions."""
-    rows = mn.mention_tokens(_statuses(spark, root), keep=("lang",))
+    rows = mn.mention_tokens(_statuses(spark, root, True), keep=("lang",))
     return mn.approx_distinct_mentions(rows, by=("lang",))
 
 
@@ -52,7 +52,7 @@ def approx_mention_heavy_hitters(spark: SparkSession, root: str,
                                  support: float = 0.005, error: float = 0.0005) -> DataFrame:
     """Mentions holding at least ``support`` of all occurrences, counted
     within ``error`` of the total, from mergeable frequent-item summaries."""
-    return mn.approx_heavy_hitters(mn.mention_tokens(_statuses(spark, root)), support, error)
+    return mn.approx_heavy_hitters(mn.mention_tokens(_statuses(spark, root, True)), support, error)
 
 
 # ---- languages --------------------------------------------------------------
@@ -81,13 +81,13 @@ def rarest_languages(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
 
 def tracked_term_hits(spark: SparkSession, root: str) -> DataFrame:
     """Per normalised tracked term: its ids and the number of matching statuses."""
-    return tr.term_hits(_statuses(spark, root).select("text"),
+    return tr.term_hits(_statuses(spark, root, True).select("text"),
                         read_table(spark, root, "track_terms"))
 
 
 def tracked_statuses_by_language(spark: SparkSession, root: str) -> DataFrame:
     """Statuses matching any tracked term, per language, with each share."""
-    rows = tr.tracked_rows(_statuses(spark, root).select("lang", "text"),
+    rows = tr.tracked_rows(_statuses(spark, root, True).select("lang", "text"),
                            read_table(spark, root, "track_terms"))
     return lg.language_shares(reuse_small(lg.language_counts(rows)))
 

@@ -21,7 +21,7 @@ from feedlens.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, root: str, keep_value: bool = False) -> DataFrame:
-    return parse_status_lines(read_table(spark, root, "status_lines"), keep_value=keep_value)
+    return parse_status_lines(read_table(spark, root, "status_lines", spread_rows=True), keep_value=keep_value)
 
 
 def status_line_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def sampled_schema_scan(spark: SparkSession, root: str, ratio: float = 0.1) -> D
     Output: path, line_no, is_record and the inferred top-level fields
     (null for lines that are not records).
     """
-    lines = read_table(spark, root, "status_lines")
+    lines = read_table(spark, root, "status_lines", spread_rows=True)
     ddl = infer_line_schema(lines, ratio)
     parsed = parse_with_schema(lines, ddl)
     fields = parsed.schema["record"].dataType.fieldNames()
@@ -97,7 +97,7 @@ def archive_exploration(spark: SparkSession, root: str, ratio: float = 0.1,
     returned rows (all from one grouped pass), and returns the complete
     en/fr/es records: source path and line, language, author handle, text.
     """
-    lines = read_table(spark, root, "status_lines")
+    lines = read_table(spark, root, "status_lines", spread_rows=True)
     ddl = infer_line_schema(lines, ratio)
     parsed = parse_with_schema(lines, ddl)
     parsed.select("record").printSchema()
@@ -128,12 +128,12 @@ def archive_exploration(spark: SparkSession, root: str, ratio: float = 0.1,
 
 def flat_tweet_decode(spark: SparkSession, root: str) -> DataFrame:
     """Flat tweet lines decoded leniently, bad lines flagged."""
-    return decode_flat_tweets(read_table(spark, root, "tweet_lines"))
+    return decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True))
 
 
 def flat_tweet_decode_strict(spark: SparkSession, root: str) -> DataFrame:
     """Flat tweet lines decoded strictly: unknown fields fail, a missing id is 0."""
-    return decode_flat_tweets(read_table(spark, root, "tweet_lines"), strict=True)
+    return decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True), strict=True)
 
 
 def mention_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -142,7 +142,7 @@ def mention_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     Bad lines are kept as null records.  Logs the number of tweets (bad
     lines included), of bad lines and of mention occurrences in one pass.
     """
-    tweets = decode_flat_tweets(read_table(spark, root, "tweet_lines"))
+    tweets = decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True))
     stats = tweets.agg(F.count(F.lit(1)), F.count_if("bad"),
                        F.sum(F.size(F.coalesce(mn.mentions("text"),
                                                F.array().cast("array<string>"))))).first()

@@ -11,7 +11,7 @@ from feedlens.sources.tables import read_table
 
 
 def _statuses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "statuses")
+    return read_table(spark, root, "statuses", spread_rows=True)
 
 
 def clean_status_text(spark: SparkSession, root: str) -> DataFrame:

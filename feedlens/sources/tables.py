@@ -11,9 +11,27 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table; columns are pruned by the callers' selects."""
-    return spark.read.parquet(table_path(root, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a small input at least as many partitions as there are task slots.
+
+    A table stored as one small file scans as one partition, which would put
+    per-row text work on a single core.  Large inputs already scan as many
+    splits, and are returned unchanged (no extra shuffle).  Column pruning
+    still reaches the scan below the repartition.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Batch read of one table; columns are pruned by the callers' selects.
+
+    ``spread_rows`` applies :func:`spread`, for jobs with heavy per-row work.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_rows else df
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
