@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import is_mention, mentions, space_tokens
 from feedlens.operators.ranking import top_k, top_k_per_group
+from feedlens.session import materialize_small
 
 
 def mention_order():
@@ -107,8 +108,10 @@ def approx_heavy_hitters(mention_rows: DataFrame, support: float = 0.005,
     capacity = int(-(-1 // error))
     summaries = mention_rows.select("mention").mapInPandas(
         _frequent_summary(capacity), "mention string, cnt long")
-    merged = summaries.groupBy("mention").agg(F.sum("cnt").alias("est"))
-    total = merged.where(F.col("mention").isNull()).select("est").scalar()
+    # At most (capacity + 1) rows per partition: small, computed once.
+    merged = materialize_small(summaries.groupBy("mention").agg(F.sum("cnt").alias("est")))
+    total = merged.where(F.col("mention").isNull()).select("est").first()
+    n = total["est"] if total else 0
     return (merged.where(F.col("mention").isNotNull()
-                         & (F.col("est") >= F.lit(support - error) * total))
+                         & (F.col("est") >= F.lit((support - error) * n)))
             .select("mention", F.col("est").cast("double").alias("est_cnt")))

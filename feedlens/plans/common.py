@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from feedlens.session import shared_root
+from feedlens.session import materialize_small
 
 log = logging.getLogger("feedlens")
 if not log.handlers:
@@ -17,11 +17,6 @@ if not log.handlers:
 
 
 def reuse_small(df: DataFrame) -> DataFrame:
-    """Materialise a small result that several actions read.
-
-    Written to the session's checkpoint folder (set up by
-    ``feedlens.session.shared_root``), which cuts its lineage and survives
-    the loss of an executor.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a small result that several actions read (see
+    ``feedlens.session.materialize_small``)."""
+    return materialize_small(df)

@@ -60,6 +60,16 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize_small(df):
+    """Compute a small result once for several readers.
+
+    It is written to the session's checkpoint folder, which cuts its lineage
+    and survives the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
     """A new folder path for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "feedlens", job,

@@ -45,8 +45,9 @@ def parse_object(text: Column, schema: str) -> Column:
     """Parse ``text`` with ``schema``; null unless it is one JSON object."""
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE",
                                         "columnNameOfCorruptRecord": CORRUPT})
-    ok = text.startswith("{") & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.when(ok, parsed)
+    # ``text`` and the parse are read through ``when``; callers give ``text``
+    # its own column so the trimming is not repeated.
+    return F.when(text.startswith("{"), parsed).alias("_p")
 
 
 def is_json_object(text: Column) -> Column:
@@ -70,6 +71,18 @@ def _variant_field(v: Column, path: str, sql_type: str) -> Column:
     return F.try_variant_get(v, path, sql_type)
 
 
+def _parsed_stage(lines: DataFrame, schema: str, keep: list[str], drop_bom: bool) -> DataFrame:
+    """Trim once, parse once: columns ``keep``, ``_t`` (trimmed) and ``_j``.
+
+    Each stage is its own projection referenced several times by the next,
+    so the optimizer keeps them apart and the parse runs once per line.
+    """
+    staged = lines.select(*keep, trimmed(F.col("value"), drop_bom).alias("_t"))
+    parsed = staged.select(*keep, "_t", parse_object(F.col("_t"), schema).alias("_p"))
+    record = F.col("_p").isNotNull() & F.col("_p").getField(CORRUPT).isNull()
+    return parsed.select(*keep, "_t", F.when(record, F.col("_p")).alias("_j"))
+
+
 def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per line with ``is_record`` and the decoded status fields.
 
@@ -78,14 +91,13 @@ def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     screen_name, in_reply_to_status_id, retweet_count, favorite_count.
     Fields are null for lines that are not records.
     """
-    j = parse_object(trimmed(F.col("value")), STATUS_SCHEMA)
-    base = lines.select("path", "line_no", *(["value"] if keep_value else []),
-                        j.alias("_j"))
+    keep = ["path", "line_no", *(["value"] if keep_value else [])]
+    base = _parsed_stage(lines, STATUS_SCHEMA, keep, drop_bom=True)
     text_v = F.col("_j.text")
     user = F.col("_j.user")
     reply = F.col("_j.inReplyToStatusId").try_cast("bigint")
     cols = [
-        "path", "line_no", *(["value"] if keep_value else []),
+        *keep,
         F.col("_j").isNotNull().alias("is_record"),
         F.col("_j.id").alias("raw_id"),
         valid_id(F.col("_j.id")).alias("status_id"),
@@ -111,26 +123,27 @@ def decode_flat_tweets(lines: DataFrame, strict: bool = False) -> DataFrame:
     and a missing id reads as 0.  In both modes an id that is present but
     not valid makes the line bad, and a bad line has null fields.
     """
-    t = trimmed(F.col("value"), drop_bom=False)
-    j = parse_object(t, FLAT_SCHEMA)
+    base = _parsed_stage(lines, FLAT_SCHEMA, ["path", "line_no"], drop_bom=False)
+    j = F.col("_j")
     raw = j["id"]
     bad = j.isNull() | (raw.isNotNull() & ~id_is_valid(raw))
     if strict:
-        extra = F.array_except(F.json_object_keys(t), F.array(*map(F.lit, FLAT_FIELDS)))
+        extra = F.array_except(F.json_object_keys("_t"), F.array(*map(F.lit, FLAT_FIELDS)))
         bad = bad | (F.size(extra) > 0)
         ident = F.coalesce(valid_id(raw), F.lit(0).cast("bigint"))
     else:
         ident = valid_id(raw)
-    bad = F.coalesce(bad, F.lit(True))
+    flagged = base.select("path", "line_no", "_j", ident.alias("_id"),
+                          F.coalesce(bad, F.lit(True)).alias("bad"))
 
     def keep(c: Column) -> Column:
-        return F.when(~bad, c)
+        return F.when(~F.col("bad"), c)
 
-    return lines.select(
+    return flagged.select(
         "path", "line_no",
-        keep(ident).alias("id"), keep(j["name"]).alias("name"),
-        keep(j["text"]).alias("text"), keep(j["lang"]).alias("lang"),
-        bad.alias("bad"))
+        keep(F.col("_id")).alias("id"), keep(F.col("_j.name")).alias("name"),
+        keep(F.col("_j.text")).alias("text"), keep(F.col("_j.lang")).alias("lang"),
+        "bad")
 
 
 def batch_time(path: Column) -> Column:
