@@ -50,7 +50,7 @@ def top_mentions(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_mentions_by(counts: DataFrame, by: str, k: int = 10) -> DataFrame:
     """The ``k`` most mentioned tokens within each ``by`` value."""
-    ranked = top_k_per_group(counts, [by], mention_order(), k, spread_on="mention")
+    ranked = top_k_per_group(counts, [by], mention_order(), k)
     return ranked.select(by, "rank", "mention", "cnt")
 
 

@@ -26,21 +26,13 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
-                    spread_on: str, spread: int = 64, rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order`` (a total order).
 
-    A group may hold most of the rows (one language can dominate), so the
-    ranking runs in two rounds: first within ``(group, hash(spread_on) %
-    spread)`` sub-groups, keeping each sub-group's top ``k``, then over the
-    at most ``k * spread`` survivors per group.  The result is exact, since
-    a row in its group's top ``k`` is in its sub-group's top ``k`` too.
+    Spark plans ``row_number() <= k`` as a partial per-partition group limit
+    before the shuffle on ``group`` and a final one after it, so each map
+    task sends at most ``k`` rows per group: a group holding most of the
+    rows (one language can dominate) costs no more than any other.
     """
-    salt = F.pmod(F.xxhash64(F.col(spread_on)), F.lit(spread))
-    first = Window.partitionBy(*group, "_spread").orderBy(*order)
-    partial = (df.withColumn("_spread", salt)
-               .withColumn("_r", F.row_number().over(first))
-               .where(F.col("_r") <= k)
-               .drop("_r", "_spread"))
-    final = Window.partitionBy(*group).orderBy(*order)
-    return (partial.withColumn(rank_col, F.row_number().over(final))
-            .where(F.col(rank_col) <= k))
+    window = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)

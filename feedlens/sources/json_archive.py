@@ -77,8 +77,13 @@ def parse_with_schema(lines: DataFrame, ddl: str, column: str = "value") -> Data
     depend on it: an object whose field does not fit the sampled type is
     still a record, with that field null.
     """
-    t = trimmed(F.col(column))
-    parsed = F.from_json(t, ddl, {"mode": "PERMISSIVE"})
-    ok = is_json_object(t)
     keep = [c for c in lines.columns if c != column]
-    return lines.select(*keep, F.when(ok, parsed).alias("record"), ok.alias("is_record"))
+    staged = lines.select(*keep, trimmed(F.col(column)).alias("_t"))
+    t = F.col("_t")
+    # One generator row per line holds both parses, so filters on the
+    # record's fields are not pushed below them with the parse copied in.
+    both = F.struct(is_json_object(t).alias("ok"),
+                    F.from_json(t, ddl, {"mode": "PERMISSIVE"}).alias("rec"))
+    parsed = staged.select(*keep, F.explode(F.array(both)).alias("_s"))
+    return parsed.select(*keep, F.when(F.col("_s.ok"), F.col("_s.rec")).alias("record"),
+                         F.col("_s.ok").alias("is_record"))

@@ -54,8 +54,9 @@ def is_json_object(text: Column) -> Column:
     """True when ``text`` is one well-formed JSON object, whatever its fields."""
     probe = F.from_json(text, f"{CORRUPT} string", {"mode": "PERMISSIVE",
                                                     "columnNameOfCorruptRecord": CORRUPT})
-    return F.coalesce(text.startswith("{") & probe.isNotNull() & probe[CORRUPT].isNull(),
-                      F.lit(False))
+    # Text starting with "{" always parses to a struct; only its corrupt
+    # field tells a malformed line.
+    return F.coalesce(text.startswith("{") & probe[CORRUPT].isNull(), F.lit(False))
 
 
 def valid_id(raw: Column) -> Column:
@@ -74,11 +75,13 @@ def _variant_field(v: Column, path: str, sql_type: str) -> Column:
 def _parsed_stage(lines: DataFrame, schema: str, keep: list[str], drop_bom: bool) -> DataFrame:
     """Trim once, parse once: columns ``keep``, ``_t`` (trimmed) and ``_j``.
 
-    Each stage is its own projection referenced several times by the next,
-    so the optimizer keeps them apart and the parse runs once per line.
+    The parse is produced by a generator: filters on decoded fields are then
+    not pushed below it with the parse copied into them, so it runs once
+    per line whatever the caller filters on.
     """
     staged = lines.select(*keep, trimmed(F.col("value"), drop_bom).alias("_t"))
-    parsed = staged.select(*keep, "_t", parse_object(F.col("_t"), schema).alias("_p"))
+    parsed = staged.select(*keep, "_t",
+                           F.explode(F.array(parse_object(F.col("_t"), schema))).alias("_p"))
     record = F.col("_p").isNotNull() & F.col("_p").getField(CORRUPT).isNull()
     return parsed.select(*keep, "_t", F.when(record, F.col("_p")).alias("_j"))
 
