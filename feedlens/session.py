@@ -38,26 +38,27 @@ def build_session(app_name: str = "feedlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh local folder
-    is created and registered as the checkpoint folder, so later calls and
-    ``DataFrame.checkpoint`` use the same place.
+    When the session has none (a local run or a test), one fresh local folder
+    per application is created and registered as the checkpoint folder, so
+    later calls and ``DataFrame.checkpoint`` use the same place.
     """
-    root = spark.sparkContext.getConf().get(_CHECKPOINT_KEY, None)
-    if not root:
-        try:
-            root = spark.conf.get(_CHECKPOINT_KEY)
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="feedlens-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get(_CHECKPOINT_KEY, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="feedlens-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def materialize_small(df):
