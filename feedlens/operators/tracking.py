@@ -70,14 +70,15 @@ def matched_terms_expr(terms: list[tuple[str, list[str]]]):
 
 
 def filter_tracked(df: DataFrame, terms: list[tuple[str, list[str]]] | None,
-                   text: str = "text") -> DataFrame:
-    """Rows whose text matches any term; every row when the list is empty.
+                   text: str = "text", keep_all_when_empty: bool = True) -> DataFrame:
+    """Rows whose text matches any term.
 
-    Null text matches nothing (unless the list is empty).  ``terms`` must be
-    the inline list from :func:`collect_terms`.
+    With an empty list a capture keeps every row (``keep_all_when_empty``),
+    while a count of tracked rows finds none.  Null text matches nothing.
+    ``terms`` must be the inline list from :func:`collect_terms`.
     """
     if not terms:
-        return df
+        return df if keep_all_when_empty else df.where(F.lit(False))
     tokens = _tokens_column(df, text)
     return tokens.where(F.size(matched_terms_expr(terms)) > 0).drop("_tokens")
 
@@ -127,11 +128,11 @@ def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text") -> Data
 
 
 def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
-    """Rows of ``df`` whose text matches any tracked term (all rows if none)."""
+    """Rows of ``df`` whose text matches any tracked term (none if no term)."""
     terms = normalized_terms(track_terms)
     inline = collect_terms(terms)
     if inline is not None:
-        return filter_tracked(df, inline, text)
+        return filter_tracked(df, inline, text, keep_all_when_empty=False)
     rows = df.withColumn("_row", F.monotonically_increasing_id())
     tokens = rows.select("_row", F.explode(text_tokens(text)).alias("word"))
     words = terms.select("term", F.size("words").alias("n_words"), F.explode("words").alias("word"))

@@ -126,7 +126,7 @@ def stream_tracked_language_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-language counts of statuses matching tracked terms."""
     out, ckpt = _folders(spark, "stream_tracked_language_counts")
     tracked = tr.filter_tracked(stream_table(spark, root, "statuses").select("lang", "text"),
-                                _terms(spark, root))
+                                _terms(spark, root), keep_all_when_empty=False)
     _run(jobs.running_counts(tracked.select("lang"), "lang", out, ckpt, CATCH_UP))
     return jobs.current_counts(spark, out, "lang")
 
