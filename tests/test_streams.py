@@ -91,3 +91,39 @@ def test_top_mentions_over_several_batches(spark, tmp_dir):
 def test_stream_table_reads_single_file(spark):
     stream = stream_table(spark, data_dir("sf0.001"), "track_terms")
     assert stream.isStreaming
+
+
+def test_capture_from_feed_files_survives_restart(spark, tmp_dir):
+    """Raw feed files in, original lines of tracked statuses out, once each."""
+    from feedlens.operators.tracking import stream_terms
+    from feedlens.sources.json_archive import feed_file_lines
+    landing = os.path.join(tmp_dir, "landing")
+    terms = stream_terms(spark.createDataFrame([(1, "Kafka", None)],
+                                               "term_id long, term string, added_at timestamp"))
+    # Made-up feed lines: two matching statuses, one other, one broken line.
+    batches = {
+        "tweets-1000.stream": ['{"id":1,"text":"kafka rocks"}', '{"id":2,"text":"nothing"}'],
+        "tweets-3000.stream": ['{"id":3,"text":"#KAFKA"}', '{"id":4,"text":"kaf'],
+    }
+    archive, ckpt = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "ckpt")
+
+    def arrive(name):
+        folder = os.path.join(landing, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
+            f.write("\n".join(batches[name]) + "\n")
+
+    def run():
+        lines = feed_file_lines(spark, os.path.join(landing, "*", "part-*"), stream=True)
+        jobs.capture_tracked_lines(lines, terms, archive, ckpt, {"availableNow": True}).awaitTermination()
+
+    arrive("tweets-1000.stream")
+    run()
+    arrive("tweets-3000.stream")
+    run()
+    run()
+    kept = spark.read.parquet(os.path.join(archive, "index")).orderBy("source_path").collect()
+    assert [r["value"] for r in kept] == ['{"id":1,"text":"kafka rocks"}', '{"id":3,"text":"#KAFKA"}']
+    assert [r["source_line_no"] for r in kept] == [0, 0]
+    archived = spark.read.text(os.path.join(archive, "lines", "batch_id=*")).collect()
+    assert sorted(r["value"] for r in archived) == sorted(r["value"] for r in kept)
