@@ -27,9 +27,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_matches_reference_sql(spark, job, sql):
-    root = data_dir("sf0.01")
+def test_stream_matches_reference_sql(spark, scale, job, sql):
+    root = data_dir(scale)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
 
 
