@@ -7,7 +7,7 @@ character bigrams hashed into a fixed number of buckets.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,20 +99,27 @@ def hashed_vectors(texts: DataFrame, num_buckets: int = NUM_BUCKETS,
     return tf.transform(with_bigrams(texts)).drop("bigrams")
 
 
-def legacy_vectors(texts: DataFrame, num_buckets: int = NUM_BUCKETS,
-                   output: str = "features") -> DataFrame:
-    """Bigram counts under the original string hash of the gram ``"a b"``.
 
-    Bucket numbers are computed as SQL expressions; a count vectoriser with
-    the fixed vocabulary "0".."n-1" turns them into sparse count vectors.
+def legacy_sparse(texts: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Sparse bigram counts under the original string hash, as SQL arrays.
+
+    Adds ``idx`` (ascending buckets), ``cnt`` (their counts, as doubles) and
+    ``norm2`` (the squared length).  A text's buckets are sorted once and
+    counted by runs, so the work per text is linear after the sort.
     """
-    buckets = texts.withColumn("_chars", code_points("clean_text")).withColumn(
-        "_buckets", F.transform(legacy_bigram_buckets("_chars", num_buckets),
-                                lambda b: b.cast("string")))
-    vocabulary = [str(i) for i in range(num_buckets)]
-    cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_buckets",
-                                              outputCol=output)
-    return cv.transform(buckets).drop("_chars", "_buckets")
+    sorted_b = texts.withColumn("_chars", code_points("clean_text")).select(
+        *texts.columns, F.array_sort(legacy_bigram_buckets("_chars", num_buckets)).alias("_b"))
+    n = F.size("_b")
+    starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+                      lambda i: (i < n) & ((i == 0) | (F.element_at(F.col("_b"), i + 1)
+                                                       != F.element_at(F.col("_b"), i))))
+    runs = sorted_b.select(*texts.columns, "_b", n.alias("_n"), starts.alias("_s"))
+    ends = F.concat(F.slice("_s", 2, F.greatest(F.size("_s") - 1, F.lit(0))), F.array(F.col("_n")))
+    sparse = runs.select(
+        *texts.columns,
+        F.transform("_s", lambda i: F.element_at(F.col("_b"), i + 1)).alias("idx"),
+        F.zip_with("_s", ends, lambda a, b: (b - a).cast("double")).alias("cnt"))
+    return sparse.withColumn("norm2", F.aggregate("cnt", F.lit(0.0), lambda acc, v: acc + v * v))
 
 
 def vector_entries(vectors: DataFrame, keep: tuple[str, ...] = ("status_id",),

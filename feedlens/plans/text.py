@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from feedlens.functions.text import clean_text, strip_urls
 from feedlens.operators import features as ft
@@ -52,8 +52,10 @@ def hashed_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def hashed_bigram_counts_legacy(spark: SparkSession, root: str) -> DataFrame:
     """Bucket counts of each training text's bigrams under the original string hash."""
-    vectors = ft.legacy_vectors(ft.clean_long_texts(_statuses(spark, root)))
-    return ft.vector_entries(vectors)
+    sparse = ft.legacy_sparse(ft.clean_long_texts(_statuses(spark, root)).select("status_id", "clean_text"))
+    return sparse.select("status_id", F.inline(F.arrays_zip(F.col("idx").alias("bucket"),
+                                                          F.col("cnt").alias("c")))) \
+        .select("status_id", "bucket", F.col("c").cast("bigint").alias("cnt"))
 
 
 
