@@ -44,33 +44,67 @@ def _delete(c: Column, pattern: str) -> Column:
     return F.regexp_replace(c, F.lit(pattern), F.lit(""))
 
 
-def strip_urls(c) -> Column:
-    """Delete URLs by the four URL rules alone, in order, case-sensitively."""
+def lowercase(c) -> Column:
+    """Lower-case by Unicode rules, independent of locale."""
+    return F.lower(_col(c))
+
+
+def strip_retweet(c) -> Column:
+    """Delete ``rt`` and the whitespace after it, anywhere (no word boundary)."""
+    return _delete(_col(c), RETWEET_MARKER)
+
+
+def strip_punctuation(c) -> Column:
+    """Delete colons, exclamation marks and commas only."""
+    return F.translate(_col(c), PUNCTUATION, "")
+
+
+def strip_hashtags(c) -> Column:
+    """Delete hashtags, first together with the whitespace before them."""
     out = _col(c)
-    for pattern in URL_STEPS:
+    for pattern in HASHTAG_STEPS:
         out = _delete(out, pattern)
     return out
 
 
-def clean_text(c) -> Column:
-    """The post cleaner: lower-case, then the ordered deletions above.
+def strip_urls(c, with_colon: bool = True) -> Column:
+    """Delete URLs by the four URL rules, in order, case-sensitively.
 
-    The first two URL rules need a colon, and the punctuation step has
-    removed every colon before they would run, so they can never match
-    inside the cleaner; they are left out here and applied only by
-    :func:`strip_urls`.  Null stays null and empty stays empty.
+    ``with_colon=False`` runs only the two rules for ``scheme//`` URLs, the
+    ones that can still match once colons are gone.
     """
-    out = F.lower(_col(c))
-    out = _delete(out, RETWEET_MARKER)
-    out = F.translate(out, PUNCTUATION, "")
-    for pattern in HASHTAG_STEPS:
-        out = _delete(out, pattern)
-    for pattern in URL_STEPS[2:]:
+    out = _col(c)
+    for pattern in (URL_STEPS if with_colon else URL_STEPS[2:]):
         out = _delete(out, pattern)
+    return out
+
+
+def strip_mentions(c) -> Column:
+    """Delete ``@word`` mentions (e-mail domains too), first with the
+    whitespace before them."""
+    out = _col(c)
     for pattern in MENTION_STEPS:
         out = _delete(out, pattern)
+    return out
+
+
+def strip_first_space(c) -> Column:
+    """Delete only the first run of whitespace, wherever it is."""
     pattern, replacement = FIRST_WHITESPACE
-    return F.regexp_replace(out, F.lit(pattern), F.lit(replacement))
+    return F.regexp_replace(_col(c), F.lit(pattern), F.lit(replacement))
+
+
+def clean_text(c) -> Column:
+    """The post cleaner: the steps above, in order.
+
+    The first two URL rules need a colon, and the punctuation step has
+    removed every colon before they would run, so they can never match
+    inside the cleaner and are left out of it.  Null stays null and empty
+    stays empty.
+    """
+    out = strip_punctuation(strip_retweet(lowercase(c)))
+    out = strip_urls(strip_hashtags(out), with_colon=False)
+    return strip_first_space(strip_mentions(out))
 
 
 def _sql_literal(text: str) -> str:

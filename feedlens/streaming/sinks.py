@@ -36,6 +36,14 @@ def preview(df: DataFrame, n: int, label: str) -> None:
         print(r[0] if len(r) == 1 else r)
 
 
+def console_preview(stream: DataFrame, n: int = 10, checkpoint: str | None = None):
+    """Print the first ``n`` records of each micro-batch (a console sink)."""
+    writer = stream.writeStream.format("console").option("numRows", n).option("truncate", False)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.start()
+
+
 def foreach_batch_dirs(base: str, fmt: str = "parquet", files: int | None = None,
                        transform: Callable[[DataFrame], DataFrame] | None = None,
                        show: int = 0, options: dict | None = None):
