@@ -33,17 +33,22 @@ def text_scan(spark: SparkSession, glob: str) -> DataFrame:
     return spark.read.text(glob)
 
 
-def feed_file_lines(spark: SparkSession, glob: str, stream: bool = False) -> DataFrame:
+def feed_file_lines(spark: SparkSession, glob: str, stream: bool = False,
+                    root: str | None = None) -> DataFrame:
     """Feed files as ``(path, line_no, value)`` rows, batch or streaming.
 
     Each feed file is one capture batch's part file, so its size is bounded
     by the batch interval; a file is read whole and split into numbered
     lines inside its task.  A final empty piece after the last line break
-    is not a line.
+    is not a line.  With ``root``, paths are given relative to that folder
+    (``feed/<prefix>-<ms>.stream/part-00000``).
     """
     reader = spark.readStream if stream else spark.read
+    path = F.col("_metadata.file_path")
+    if root:
+        path = F.regexp_replace(path, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
     files = (reader.format("text").option("wholetext", True).load(glob)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
+             .select(path.alias("path"), "value"))
     pieces = files.select("path", F.posexplode(F.split("value", "\n")).alias("line_no", "value"),
                           F.size(F.split("value", "\n")).alias("_n"))
     last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("value") == "")
