@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import tracking as tr
 from feedlens.operators.mentions import mention_tokens
-from feedlens.plans.clustering import fit_language_model
+from feedlens.plans.clustering import language_model
 from feedlens.plans.feed import FEED_CTE
 from feedlens.session import shared_root, work_path
 from feedlens.sources.tables import read_table, stream_table
@@ -47,21 +47,21 @@ def _terms(spark: SparkSession, root: str):
 def stream_status_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Typed statuses ingested from the feed stream; bad lines quarantined."""
     out, ckpt = _folders(spark, "stream_status_ingest")
-    _run(jobs.ingest_statuses(stream_table(spark, root, "status_lines"), out, ckpt, CATCH_UP))
+    _run(jobs.ingest_statuses(stream_table(spark, root, "status_lines", spread_rows=True), out, ckpt, CATCH_UP))
     return read_batches(spark, os.path.join(out, "records")).drop("batch_id")
 
 
 def stream_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The feed merged into one current row per status id."""
     out, ckpt = _folders(spark, "stream_status_upsert")
-    _run(jobs.upsert_statuses(stream_table(spark, root, "status_lines"), out, ckpt, CATCH_UP))
+    _run(jobs.upsert_statuses(stream_table(spark, root, "status_lines", spread_rows=True), out, ckpt, CATCH_UP))
     return jobs.current_table(spark, out)
 
 
 def tracked_feed_capture(spark: SparkSession, root: str) -> DataFrame:
     """Original feed lines of statuses matching a tracked term, archived per batch."""
     out, ckpt = _folders(spark, "tracked_feed_capture")
-    _run(jobs.capture_tracked_lines(stream_table(spark, root, "status_lines"),
+    _run(jobs.capture_tracked_lines(stream_table(spark, root, "status_lines", spread_rows=True),
                                     _terms(spark, root), out, ckpt, CATCH_UP))
     return read_batches(spark, os.path.join(out, "index")).drop("batch_id")
 
@@ -69,7 +69,7 @@ def tracked_feed_capture(spark: SparkSession, root: str) -> DataFrame:
 def tracked_feed_capture_typed(spark: SparkSession, root: str) -> DataFrame:
     """Declared fields of matching feed records, archived as JSON lines."""
     out, ckpt = _folders(spark, "tracked_feed_capture_typed")
-    _run(jobs.capture_tracked_typed(stream_table(spark, root, "status_lines"),
+    _run(jobs.capture_tracked_typed(stream_table(spark, root, "status_lines", spread_rows=True),
                                     _terms(spark, root), out, ckpt, CATCH_UP))
     return jobs.read_json_archive(spark, out, jobs.TYPED_SCHEMA)
 
@@ -77,7 +77,7 @@ def tracked_feed_capture_typed(spark: SparkSession, root: str) -> DataFrame:
 def flat_feed_capture(spark: SparkSession, root: str) -> DataFrame:
     """Every feed record as a flat tweet, archived as JSON lines."""
     out, ckpt = _folders(spark, "flat_feed_capture")
-    _run(jobs.capture_flat(stream_table(spark, root, "status_lines"), out, ckpt, CATCH_UP))
+    _run(jobs.capture_flat(stream_table(spark, root, "status_lines", spread_rows=True), out, ckpt, CATCH_UP))
     return jobs.read_json_archive(spark, out, jobs.FLAT_SCHEMA)
 
 
@@ -93,7 +93,7 @@ def stream_archive_statuses(spark: SparkSession, root: str) -> DataFrame:
 def stream_track_filter(spark: SparkSession, root: str) -> DataFrame:
     """Statuses whose text matches a tracked term, filtered as a stream."""
     out, ckpt = _folders(spark, "stream_track_filter")
-    _run(jobs.filter_tracked_statuses(stream_table(spark, root, "statuses"),
+    _run(jobs.filter_tracked_statuses(stream_table(spark, root, "statuses", spread_rows=True),
                                       _terms(spark, root), out, ckpt, CATCH_UP))
     return spark.read.parquet(out)
 
@@ -109,7 +109,7 @@ def stream_language_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_mention_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running occurrence counts per mention token."""
     out, ckpt = _folders(spark, "stream_mention_counts")
-    mentions = mention_tokens(stream_table(spark, root, "statuses"))
+    mentions = mention_tokens(stream_table(spark, root, "statuses", spread_rows=True))
     _run(jobs.running_counts(mentions, "mention", out, ckpt, CATCH_UP))
     return jobs.current_counts(spark, out, "mention")
 
@@ -117,7 +117,7 @@ def stream_mention_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_top_mentions(spark: SparkSession, root: str) -> DataFrame:
     """The ten most mentioned tokens, maintained over the stream."""
     out, ckpt = _folders(spark, "stream_top_mentions")
-    _run(jobs.running_top_mentions(stream_table(spark, root, "statuses"), out, ckpt,
+    _run(jobs.running_top_mentions(stream_table(spark, root, "statuses", spread_rows=True), out, ckpt,
                                    trigger=CATCH_UP))
     return jobs.current_ranking(spark, out)
 
@@ -125,7 +125,7 @@ def stream_top_mentions(spark: SparkSession, root: str) -> DataFrame:
 def stream_tracked_language_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-language counts of statuses matching tracked terms."""
     out, ckpt = _folders(spark, "stream_tracked_language_counts")
-    tracked = tr.filter_tracked(stream_table(spark, root, "statuses").select("lang", "text"),
+    tracked = tr.filter_tracked(stream_table(spark, root, "statuses", spread_rows=True).select("lang", "text"),
                                 _terms(spark, root), keep_all_when_empty=False)
     _run(jobs.running_counts(tracked.select("lang"), "lang", out, ckpt, CATCH_UP))
     return jobs.current_counts(spark, out, "lang")
@@ -133,12 +133,10 @@ def stream_tracked_language_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cluster_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Statuses scored as a stream with a saved language-clustering model
-    (fitted on the archive and saved first when no path is given)."""
+    (by default the one saved for this archive by ``language_clustering``)."""
     out, ckpt = _folders(spark, "stream_cluster_scoring")
-    if model_path is None:
-        model_path = os.path.join(os.path.dirname(out), "model")
-        fit_language_model(read_table(spark, root, "statuses")).write().overwrite().save(model_path)
-    _run(jobs.score_statuses(stream_table(spark, root, "statuses"), model_path, out, ckpt, CATCH_UP))
+    model_path = model_path or language_model(spark, root)
+    _run(jobs.score_statuses(stream_table(spark, root, "statuses", spread_rows=True), model_path, out, ckpt, CATCH_UP))
     return spark.read.parquet(out)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,33 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def table_signature(spark: SparkSession, root: str, name: str) -> str:
+    """A digest of a table's files (paths, sizes, modification times).
+
+    It changes whenever the table's content is rewritten, so it can key
+    results derived from the table, such as a fitted model.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None,
+                 spread_rows: bool = False) -> DataFrame:
     """Streaming read of one table with the schema taken from its footer.
 
     A table folder is watched for new files.  A single-file table is read
     through its parent folder with a file-name filter, since a file stream
-    source needs a folder.
+    source needs a folder; such a stream delivers each batch as one
+    partition, so ``spread_rows`` spreads it over the task slots before
+    heavy per-row work.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
@@ -55,6 +76,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
-        return (reader.option("pathGlobFilter", os.path.basename(path))
-                .parquet(os.path.dirname(path)))
+        stream = (reader.option("pathGlobFilter", os.path.basename(path))
+                  .parquet(os.path.dirname(path)))
+        if spread_rows:
+            stream = stream.repartition(spark.sparkContext.defaultParallelism)
+        return stream
     return reader.parquet(path)
