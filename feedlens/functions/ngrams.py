@@ -38,14 +38,14 @@ def char_ngrams(chars, n: int) -> Column:
     return F.transform(F.slice(chars, 1, count), gram)
 
 
-# Bucket of the bigram "a b" under the original Java string hash:
+# Bucket of the bigram "a b" under the Java string hash (String.hashCode):
 # 31*31*a + 31*' ' + b = 961*a + 992 + b, taken non-negative modulo the width.
 LEGACY_BIGRAM_FACTOR = 961
 LEGACY_BIGRAM_OFFSET = 992
 
 
 def legacy_bigram_buckets(chars, num_buckets: int = 1000) -> Column:
-    """Buckets of consecutive code-point pairs under the original string hash."""
+    """Buckets of consecutive code-point pairs under the Java string hash."""
     chars = F.col(chars) if isinstance(chars, str) else chars
     count = F.greatest(F.size(chars) - F.lit(1), F.lit(0))
     return F.zip_with(

@@ -101,7 +101,7 @@ def hashed_vectors(texts: DataFrame, num_buckets: int = NUM_BUCKETS,
 
 
 def legacy_sparse(texts: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Sparse bigram counts under the original string hash, as SQL arrays.
+    """Sparse bigram counts under the Java string hash, as SQL arrays.
 
     Adds ``idx`` (ascending buckets), ``cnt`` (their counts, as doubles) and
     ``norm2`` (the squared length).  A text's buckets are sorted once and

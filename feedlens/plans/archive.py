@@ -133,7 +133,7 @@ def status_archive_dedup(spark: SparkSession, root: str, output: str | None = No
     return spark.read.parquet(output)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+# ---- the same results in DuckDB SQL (tables as views under their names) -----
 
 MENTIONS_CTE = """
 tokens AS (

@@ -151,7 +151,7 @@ def mention_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return mn.top_mentions(mn.mention_counts(mn.mention_tokens(tweets)), k)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+# ---- the same results in DuckDB SQL (tables as views under their names) -----
 
 # Feed lines with the record test and decoded fields.  ``t`` is the line
 # without a leading byte-order mark and surrounding whitespace.

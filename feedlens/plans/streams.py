@@ -140,7 +140,7 @@ def stream_cluster_scoring(spark: SparkSession, root: str, model_path: str | Non
     return spark.read.parquet(out)
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+# ---- the same results in DuckDB SQL (tables as views under their names) -----
 
 INGESTED_STATUSES_SQL = f"""
 WITH {FEED_CTE}

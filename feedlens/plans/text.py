@@ -51,7 +51,7 @@ def hashed_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hashed_bigram_counts_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """Bucket counts of each training text's bigrams under the original string hash."""
+    """Bucket counts of each training text's bigrams under the Java string hash."""
     sparse = ft.legacy_sparse(ft.clean_long_texts(_statuses(spark, root)).select("status_id", "clean_text"))
     return sparse.select("status_id", F.inline(F.arrays_zip(F.col("idx").alias("bucket"),
                                                           F.col("cnt").alias("c")))) \
@@ -60,7 +60,7 @@ def hashed_bigram_counts_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) ---------------
+# ---- the same results in DuckDB SQL (tables as views under their names) -----
 # RE2's \s lacks the vertical tab, so whitespace is spelled out; \w is ASCII.
 
 def _cleaner_sql(column: str) -> str:

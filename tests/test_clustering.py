@@ -62,7 +62,7 @@ def test_lloyd_matches_brute_force(spark):
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written from the published algorithm."""
+    """MurmurHash3 x86 32-bit, written from the published algorithm."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed & 0xFFFFFFFF
     def rotl(v, r):
         return ((v << r) | (v >> (32 - r))) & 0xFFFFFFFF

@@ -1,4 +1,4 @@
-"""Stream jobs: final results equal the reference SQL over the same table,
+"""Stream jobs: final results equal their DuckDB SQL over the same table,
 and a restart on the same checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_matches_reference_sql(spark, scale, job, sql):
+def test_stream_matches_duckdb_sql(spark, scale, job, sql):
     root = data_dir(scale)
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
 
