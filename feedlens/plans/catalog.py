@@ -20,7 +20,7 @@ JOBS = {
         clustering.kmeans_assign_fixed_centres, clustering.kmeans_cost_fixed_centres,
         clustering.kmeans_lloyd_fixed_init, clustering.language_clustering,
         clustering.cluster_language_accuracy, clustering.kmeans_k_sweep,
-        clustering.feed_cluster_scoring,
+        clustering.feed_cluster_scoring, clustering.language_prediction,
         feed.status_line_decode, feed.status_line_quarantine, feed.archive_batch_counts,
         feed.exploration_stage_counts, feed.feed_language_census, feed.sampled_schema_scan,
         feed.archive_exploration, feed.flat_tweet_decode, feed.flat_tweet_decode_strict,

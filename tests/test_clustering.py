@@ -142,3 +142,16 @@ def test_feed_scoring_is_per_line(spark, tmp_dir):
     whole = clustering.feed_cluster_scoring(spark, root, model_path=model_path)
     assert whole.count() > 0
     assert set(r["lang"] for r in whole.select("lang").distinct().collect()) <= {"en", "es", "ja"}
+
+
+def test_language_prediction_agrees_with_accuracy(spark, tmp_dir):
+    root = data_dir("sf0.01")
+    accuracy = clustering.cluster_language_accuracy(spark, root, model_path=os.path.join(tmp_dir, "a"))
+    predicted = clustering.language_prediction(spark, root, model_path=os.path.join(tmp_dir, "p"))
+    assert predicted.count() == text.clean_long_texts(spark, root).count()
+    held = predicted.where("heldout")
+    correct = held.where(F.col("lang") == F.col("predicted_lang")).count()
+    assert correct == sum(r["heldout_correct"] for r in accuracy.collect())
+    labels = {r["cluster"]: r["label"] for r in accuracy.collect()}
+    for r in predicted.select("cluster", "predicted_lang").distinct().collect():
+        assert labels[r["cluster"]] == r["predicted_lang"]
