@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 
+from feedlens.logs import log
 from feedlens.session import materialize_small
 
-log = logging.getLogger("feedlens")
-if not log.handlers:
-    _handler = logging.StreamHandler()
-    _handler.setFormatter(logging.Formatter("feedlens %(levelname)s %(message)s"))
-    log.addHandler(_handler)
-    log.setLevel(logging.INFO)
+__all__ = ["log", "reuse_small"]
 
 
 def reuse_small(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from feedlens.operators import clustering as cl
 from feedlens.operators import tracking as tr
 from feedlens.operators.archive import ISO_INSTANT, encode_json
 from feedlens.operators.mentions import mention_order, mention_tokens
-from feedlens.plans.common import log
+from feedlens.logs import log
 from feedlens.sources.lines import batch_time, id_is_valid, parse_status_lines
 from feedlens.streaming import sinks
 

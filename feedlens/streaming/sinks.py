@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.plans.common import log
+from feedlens.logs import log
 
 BATCH_COLUMN = "batch_id"
 
