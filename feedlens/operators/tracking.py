@@ -5,22 +5,26 @@ empty terms are ignored and terms equal after normalising are one term.
 
 Two plans:
 
-* Up to ``INLINE_TERM_LIMIT`` terms are collected once (a checked, bounded
-  list) and compiled into one expression per row: no join, no shuffle, and
-  usable on a stream.
-* Longer lists are matched by a join of text tokens against term words,
-  counting matched words per row and term; the join side is broadcast only
-  when the term list is under the same bound, otherwise Spark shuffles it.
+* Up to ``INLINE_TERM_LIMIT`` terms (a tracking list is small by nature)
+  are collected once, a checked and bounded list, and become one literal
+  in a per-row expression: no join, no shuffle, and usable on a stream.
+* Longer lists are matched by a hash join of text tokens against term
+  words, counting matched words per row and term; the word side is
+  broadcast only below ``BROADCAST_TERM_LIMIT`` terms, otherwise Spark
+  shuffles it (adaptive execution splits a hot word).
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.terms import normalize_term, term_words, text_tokens
 
-INLINE_TERM_LIMIT = 2000
+INLINE_TERM_LIMIT = 400
+BROADCAST_TERM_LIMIT = 100_000
 
 
 def normalized_terms(track_terms: DataFrame) -> DataFrame:
@@ -61,9 +65,9 @@ def matched_terms_expr(terms: list[tuple[str, list[str]]]):
     """Array of the terms whose words all occur in ``_tokens``."""
     if not terms:
         return F.array().cast("array<string>")
-    table = F.array(*[F.struct(F.lit(t).alias("term"),
-                               F.array(*map(F.lit, words)).alias("words"))
-                      for t, words in terms])
+    # One JSON literal, folded to a constant when the plan is optimised.
+    text = json.dumps([{"term": t, "words": words} for t, words in terms], ensure_ascii=False)
+    table = F.from_json(F.lit(text), "array<struct<term:string,words:array<string>>>")
     hits = F.filter(table, lambda e: F.forall(e["words"],
                                               lambda w: F.array_contains(F.col("_tokens"), w)))
     return F.transform(hits, lambda e: e["term"])
@@ -91,7 +95,7 @@ def term_hits_inline(df: DataFrame, terms: list[tuple[str, list[str]]], text: st
 
 
 def term_hits_joined(df: DataFrame, terms: DataFrame, text: str = "text",
-                     broadcast_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+                     broadcast_limit: int = BROADCAST_TERM_LIMIT) -> DataFrame:
     """(term, statuses) by joining text tokens with term words.
 
     Rows get an id, their distinct tokens meet the term words in a join, and
@@ -110,10 +114,11 @@ def term_hits_joined(df: DataFrame, terms: DataFrame, text: str = "text",
             .groupBy("term").agg(F.count(F.lit(1)).alias("statuses")))
 
 
-def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
+def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text",
+              inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
     """Per normalised term: term, term_ids and the number of matching rows (0 if none)."""
     terms = normalized_terms(track_terms)
-    inline = collect_terms(terms)
+    inline = collect_terms(terms, inline_limit)
     if inline is not None:
         hits = term_hits_inline(df, inline, text) if inline else None
     else:
@@ -127,15 +132,18 @@ def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text") -> Data
             .select("term", "term_ids", F.coalesce("statuses", F.lit(0)).cast("bigint").alias("statuses")))
 
 
-def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
+def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text",
+                 inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
     """Rows of ``df`` whose text matches any tracked term (none if no term)."""
     terms = normalized_terms(track_terms)
-    inline = collect_terms(terms)
+    inline = collect_terms(terms, inline_limit)
     if inline is not None:
         return filter_tracked(df, inline, text, keep_all_when_empty=False)
     rows = df.withColumn("_row", F.monotonically_increasing_id())
     tokens = rows.select("_row", F.explode(text_tokens(text)).alias("word"))
     words = terms.select("term", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    if terms.limit(BROADCAST_TERM_LIMIT + 1).count() <= BROADCAST_TERM_LIMIT:
+        words = F.broadcast(words)
     matched = (tokens.join(words, "word").groupBy("_row", "term", "n_words")
                .agg(F.count(F.lit(1)).alias("found"))
                .where(F.col("found") == F.col("n_words"))

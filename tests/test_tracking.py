@@ -43,3 +43,15 @@ def test_empty_term_list(spark):
     assert tr.tracked_rows(texts, empty).count() == 0
     assert tr.filter_tracked(texts, tr.stream_terms(empty)).count() == len(TEXTS)
     assert tr.term_hits(texts, empty).count() == 0
+
+
+def test_join_plan_rows_equal_inline_rows(spark):
+    root = data_dir("odd")
+    statuses = read_table(spark, root, "statuses").select("status_id", "lang", "text")
+    terms = read_table(spark, root, "track_terms")
+    inline = tr.tracked_rows(statuses, terms)
+    joined = tr.tracked_rows(statuses, terms, inline_limit=0)
+    assert_same_rows(spark_rows(joined), spark_rows(inline))
+    hits_inline = tr.term_hits(statuses, terms)
+    hits_joined = tr.term_hits(statuses, terms, inline_limit=0)
+    assert_same_rows(spark_rows(hits_joined), spark_rows(hits_inline))
