@@ -31,5 +31,6 @@ JOBS = {
         streams.stream_track_filter, streams.stream_language_counts,
         streams.stream_mention_counts, streams.stream_top_mentions,
         streams.stream_tracked_language_counts, streams.stream_cluster_scoring,
+        streams.stream_language_prediction,
     )
 }

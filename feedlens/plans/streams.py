@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import tracking as tr
 from feedlens.operators.mentions import mention_tokens
-from feedlens.plans.clustering import language_model
+from feedlens.plans.clustering import (labelled_model, language_model, load_labels,
+                                       predicted_language)
 from feedlens.plans.feed import FEED_CTE
 from feedlens.session import shared_root, work_path
 from feedlens.sources.tables import read_table, stream_table
@@ -140,6 +141,21 @@ def stream_cluster_scoring(spark: SparkSession, root: str, model_path: str | Non
     return spark.read.parquet(out)
 
 
+def stream_language_prediction(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Predicted language of each long en/es/ja status, scored as a stream
+    with a saved labelled model (fitted and labelled first when no path is
+    given, as ``language_prediction`` does)."""
+    out, ckpt = _folders(spark, "stream_language_prediction")
+    if model_path is None:
+        model_path = os.path.join(os.path.dirname(out), "model")
+        labelled_model(spark, root, 3, 20, 42, 5, model_path)
+    labels = load_labels(spark, model_path)
+    query = jobs.predict_languages(stream_table(spark, root, "statuses", spread_rows=True),
+                                   model_path, predicted_language(labels), out, ckpt, CATCH_UP)
+    _run(query)
+    return spark.read.parquet(out)
+
+
 # ---- the same results in DuckDB SQL (tables as views under their names) -----
 
 INGESTED_STATUSES_SQL = f"""

@@ -240,3 +240,13 @@ def score_statuses(statuses: DataFrame, model_path: str, output: str, checkpoint
     scored = cl.score(model, statuses).select("status_id", "lang", "cluster")
     return _start(scored.writeStream.format("parquet").option("path", output),
                   checkpoint, trigger, "score_statuses")
+
+
+def predict_languages(statuses: DataFrame, model_path: str, predicted, output: str,
+                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Score statuses with a saved pipeline and name each cluster's language."""
+    model = PipelineModel.load(model_path)
+    scored = cl.score(model, statuses).select("status_id", "lang", "cluster",
+                                             predicted.alias("predicted_lang"))
+    return _start(scored.writeStream.format("parquet").option("path", output),
+                  checkpoint, trigger, "predict_languages")

@@ -155,3 +155,11 @@ def test_language_prediction_agrees_with_accuracy(spark, tmp_dir):
     labels = {r["cluster"]: r["label"] for r in accuracy.collect()}
     for r in predicted.select("cluster", "predicted_lang").distinct().collect():
         assert labels[r["cluster"]] == r["predicted_lang"]
+
+
+def test_stream_prediction_equals_batch(spark, tmp_dir):
+    root = data_dir("sf0.01")
+    path = os.path.join(tmp_dir, "labelled")
+    batch = clustering.language_prediction(spark, root, model_path=path).drop("heldout")
+    streamed = streams.stream_language_prediction(spark, root, model_path=path)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
