@@ -114,7 +114,10 @@ def legacy_sparse(texts: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame
                       lambda i: (i < n) & ((i == 0) | (F.element_at(F.col("_b"), i + 1)
                                                        != F.element_at(F.col("_b"), i))))
     runs = sorted_b.select(*texts.columns, "_b", n.alias("_n"), starts.alias("_s"))
-    ends = F.concat(F.slice("_s", 2, F.greatest(F.size("_s") - 1, F.lit(0))), F.array(F.col("_n")))
+    # Each run ends where the next starts; the last one at the end of the array.
+    ends = F.when(F.size("_s") > 0,
+                  F.concat(F.slice("_s", 2, F.greatest(F.size("_s") - 1, F.lit(0))),
+                           F.array(F.col("_n")))).otherwise(F.array().cast("array<int>"))
     sparse = runs.select(
         *texts.columns,
         F.transform("_s", lambda i: F.element_at(F.col("_b"), i + 1)).alias("idx"),
