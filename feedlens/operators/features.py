@@ -79,7 +79,8 @@ def ngram_profile(texts: DataFrame, sizes=(1, 2, 3)) -> DataFrame:
         for n in sizes])))
     firsts = per_size.select(
         "lang", "n", "g",
-        F.transform("g", lambda x, i: (i == 0) | (x != F.element_at(F.col("g"), i))).alias("first"))
+        F.transform("g", lambda x, i: F.when(i == 0, F.lit(True))
+                    .otherwise(x != F.element_at(F.col("g"), i))).alias("first"))
     exploded = firsts.select("lang", "n", F.inline(F.arrays_zip(
         F.col("g").alias("gram"), F.col("first").alias("first"))))
     return exploded.groupBy("lang", "n", "gram").agg(
@@ -110,9 +111,11 @@ def legacy_sparse(texts: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFrame
     sorted_b = texts.withColumn("_chars", code_points("clean_text")).select(
         *texts.columns, F.array_sort(legacy_bigram_buckets("_chars", num_buckets)).alias("_b"))
     n = F.size("_b")
+    # Run starts: position 0 and every position whose bucket differs from the
+    # one before it (CASE keeps index 0 from being read as a previous element).
     starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                      lambda i: (i < n) & ((i == 0) | (F.element_at(F.col("_b"), i + 1)
-                                                       != F.element_at(F.col("_b"), i))))
+                      lambda i: (i < n) & F.when(i == 0, F.lit(True)).otherwise(
+                          F.element_at(F.col("_b"), i + 1) != F.element_at(F.col("_b"), i)))
     runs = sorted_b.select(*texts.columns, "_b", n.alias("_n"), starts.alias("_s"))
     # Each run ends where the next starts; the last one at the end of the array.
     ends = F.when(F.size("_s") > 0,
