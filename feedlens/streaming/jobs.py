@@ -207,9 +207,15 @@ def running_top_mentions(statuses: DataFrame, output: str, checkpoint: str, k: i
     """
     counts = mention_tokens(statuses).groupBy("mention").agg(F.count(F.lit(1)).alias("cnt"))
 
+    # The last written batch, known after the first batch of this run; the
+    # folder listing is needed only once after a start or restart.
+    last = {"id": None}
+
     def write(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        prev_id = sinks.previous_batch(spark, output, batch_id)
+        known = last["id"]
+        prev_id = known if known is not None and known < batch_id else \
+            sinks.previous_batch(spark, output, batch_id)
         pool = updates.select("mention", "cnt")
         if prev_id is not None:
             prev = spark.read.parquet(sinks.batch_dir(output, prev_id)).select("mention", "cnt")
@@ -217,6 +223,7 @@ def running_top_mentions(statuses: DataFrame, output: str, checkpoint: str, k: i
         top = pool.orderBy(*mention_order()).limit(k).withColumn(
             "rank", F.row_number().over(_rank_window()))
         sinks.write_batch(top.select("rank", "mention", "cnt"), output, batch_id, files=1)
+        last["id"] = batch_id
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger, "running_top_mentions")
