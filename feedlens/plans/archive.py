@@ -117,11 +117,11 @@ def redelivery_report(spark: SparkSession, root: str) -> DataFrame:
 def write_keyed_table(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
     """Write ``df`` as a table hash-partitioned and sorted by ``key``.
 
-    Overwriting replaces every older version of each key.
+    Overwriting replaces every older version of each key.  Without an
+    explicit count, adaptive execution sizes the files from the data.
     """
-    parts = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartition(int(parts), key).sortWithinPartitions(key)
-     .write.mode("overwrite").parquet(path))
+    spread = df.repartition(partitions, key) if partitions else df.repartition(key)
+    spread.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
 
 def status_archive_dedup(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
