@@ -47,18 +47,23 @@ def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def redeliveries(statuses: DataFrame) -> DataFrame:
     """Statuses delivered more than once, with delivery and version counts.
 
-    Versions are distinct whole rows (nulls equal to nulls).  Two grouped
-    passes, both combining map-side: identical rows first collapse into one
-    row with a multiplicity, then the versions of each status are summed.
+    Versions are distinct whole rows (nulls equal to nulls).  Deliveries and
+    capture times are counted per id over the id and capture columns only;
+    whole rows are then compared just for the redelivered ids (a semi join,
+    which adaptive execution broadcasts when that id set proves small).
+    The joined rows are already partitioned by id, so grouping them by all
+    columns and then by id adds no shuffle.
     """
-    cols = statuses.columns
-    versions = statuses.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_status = versions.groupBy("status_id").agg(
-        F.sum("_n").alias("deliveries"),
-        F.count(F.lit(1)).alias("versions"),
+    per_id = (statuses.groupBy("status_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
         F.min("captured_at").alias("first_captured_at"),
         F.max("captured_at").alias("last_captured_at"))
-    return per_status.where(F.col("deliveries") > 1)
+        .where(F.col("deliveries") > 1))
+    repeated = statuses.join(per_id.select("status_id"), "status_id", "left_semi")
+    versions = (repeated.groupBy(*statuses.columns).agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("status_id").agg(F.count(F.lit(1)).alias("versions")))
+    return per_id.join(versions, "status_id").select(
+        "status_id", "deliveries", "versions", "first_captured_at", "last_captured_at")
 
 
 def current_statuses(statuses: DataFrame) -> DataFrame:
