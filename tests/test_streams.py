@@ -128,3 +128,36 @@ def test_capture_from_feed_files_survives_restart(spark, tmp_dir):
     assert [r["source_line_no"] for r in kept] == [0, 0]
     archived = spark.read.text(os.path.join(archive, "lines", "batch_id=*")).collect()
     assert sorted(r["value"] for r in archived) == sorted(r["value"] for r in kept)
+
+
+def test_replayed_batch_replaces_its_output(spark, tmp_dir):
+    """A crash after writing a batch but before its commit: the restarted
+    query replays the batch into the same folder, so nothing is doubled."""
+    from feedlens.operators.archive import encode_json
+    from feedlens.streaming import sinks
+    src = os.path.join(tmp_dir, "src")
+    _split_statuses(spark, data_dir("sf0.01"), src, 3)
+    schema = spark.read.parquet(src).schema
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    write = sinks.foreach_batch_dirs(out, fmt="text", files=1, transform=encode_json)
+
+    def crash_after_batch_1(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up crash for the test")
+
+    def run(fn):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start())
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+
+    run(crash_after_batch_1)
+    run(write)
+    lines = spark.read.text(os.path.join(out, "batch_id=*"))
+    assert lines.count() == spark.read.parquet(src).count()
+    assert sorted(d for d in os.listdir(out) if d.startswith("batch_id=")) == \
+        ["batch_id=0", "batch_id=1", "batch_id=2"]
