@@ -49,8 +49,9 @@ def feed_file_lines(spark: SparkSession, glob: str, stream: bool = False,
         path = F.regexp_replace(path, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
     files = (reader.format("text").option("wholetext", True).load(glob)
              .select(path.alias("path"), "value"))
-    pieces = files.select("path", F.posexplode(F.split("value", "\n")).alias("line_no", "value"),
-                          F.size(F.split("value", "\n")).alias("_n"))
+    split = files.select("path", F.split("value", "\n").alias("_parts"))
+    pieces = split.select("path", F.size("_parts").alias("_n"),
+                          F.posexplode("_parts").alias("line_no", "value"))
     last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("value") == "")
     return pieces.where(~last_empty).select("path", F.col("line_no").cast("int"), "value")
 
