@@ -93,7 +93,7 @@ def test_hashed_counts_use_murmur3_seed_42(spark):
     got = {}
     for r in text.hashed_bigram_counts(spark, root).collect():
         got.setdefault(r["status_id"], {})[r["bucket"]] = r["cnt"]
-    for sid, t in list(texts.items())[:25]:
+    for sid, t in texts.items():
         want = {}
         for a, b in zip(t, t[1:]):
             bucket = _murmur3_32(f"{a} {b}".encode("utf-8")) % 1000
@@ -101,6 +101,21 @@ def test_hashed_counts_use_murmur3_seed_42(spark):
         assert got[sid] == want
 
 
+def test_term_hash_on_supplementary_characters(spark):
+    # Made-up texts mixing BMP and supplementary characters.
+    texts = ["a😀b c", "日本語テキスト", "x\U0001F600\U0001F601y", "ab"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "status_id long, clean_text string")
+    got = {}
+    for r in ft.vector_entries(ft.hashed_vectors(rows)).collect():
+        got.setdefault(r["status_id"], {})[r["bucket"]] = r["cnt"]
+    for i, t in enumerate(texts):
+        want = {}
+        for a, b in zip(t, t[1:]):
+            bucket = _murmur3_32(f"{a} {b}".encode("utf-8")) % 1000
+            want[bucket] = want.get(bucket, 0) + 1
+        assert got.get(i, {}) == want
+
+
 def test_language_clustering_laws(spark, tmp_dir):
     root = data_dir("sf0.01")
     model_path = os.path.join(tmp_dir, "model")
