@@ -64,16 +64,24 @@ def _variant_type_to_ddl(text: str) -> str:
                   lambda m: f"{m.group(1)}`{m.group(2)}`: ", text)
 
 
-def infer_line_schema(lines: DataFrame, ratio: float = 0.1, seed: int = 17,
-                      column: str = "value") -> str:
-    """DDL of the object schema inferred from a ``ratio`` sample of lines."""
-    objects = (lines.sample(fraction=ratio, seed=seed)
-               .select(trimmed(F.col(column)).alias("t"))
+def _object_schema(lines: DataFrame, column: str) -> str | None:
+    objects = (lines.select(trimmed(F.col(column)).alias("t"))
                .where(F.col("t").startswith("{")))
     found = objects.select(F.expr("schema_of_variant_agg(try_parse_json(t))")).first()[0]
-    if not found or not found.startswith("OBJECT<"):
-        return "STRUCT<>"
-    return _variant_type_to_ddl(found)
+    return found if found and found.startswith("OBJECT<") else None
+
+
+def infer_line_schema(lines: DataFrame, ratio: float = 0.1, seed: int = 17,
+                      column: str = "value") -> str:
+    """DDL of the object schema inferred from a ``ratio`` sample of lines.
+
+    A sample holding no JSON object (a small or mostly broken input) would
+    give an empty schema, so inference then falls back to every line.
+    """
+    found = _object_schema(lines.sample(fraction=ratio, seed=seed), column)
+    if found is None and ratio < 1.0:
+        found = _object_schema(lines, column)
+    return _variant_type_to_ddl(found) if found else "STRUCT<>"
 
 
 def parse_with_schema(lines: DataFrame, ddl: str, column: str = "value") -> DataFrame:

@@ -74,3 +74,10 @@ def test_feed_files_are_numbered_by_line(spark, tmp_dir):
 def test_variant_schema_to_ddl():
     ddl = _variant_type_to_ddl("OBJECT<a: BIGINT, b: OBJECT<c: STRING, d: VOID>, e: ARRAY<VARIANT>>")
     assert ddl == "STRUCT<`a`: BIGINT, `b`: STRUCT<`c`: STRING, `d`: STRING>, `e`: ARRAY<VARIANT>>"
+
+
+def test_sampled_inference_falls_back_when_the_sample_is_empty(spark):
+    from feedlens.sources.json_archive import infer_line_schema
+    lines = _lines(spark, ['{"id":1,"text":"a","user":{"screenName":"s"}}'])
+    ddl = infer_line_schema(lines, ratio=0.0001)
+    assert "`text`" in ddl and "`screenName`" in ddl
