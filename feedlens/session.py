@@ -18,7 +18,7 @@ def build_session(app_name: str = "feedlens", master: str | None = None,
 
     Adaptive execution stays on (coalescing small shuffles and splitting
     skewed partitions at run time); timestamps are read and written in UTC;
-    the web UI is off for batch use.
+    streaming state lives in RocksDB; the web UI is off for batch use.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +29,10 @@ def build_session(app_name: str = "feedlens", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Running counts keep one state row per key (every distinct mention);
+        # RocksDB keeps that state off the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
