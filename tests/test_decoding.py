@@ -6,6 +6,7 @@ from feedlens.operators.feed import quarantine
 from feedlens.sources.json_archive import _variant_type_to_ddl, feed_file_lines
 from feedlens.sources.lines import decode_flat_tweets, parse_status_lines
 
+# Made-up flat tweet lines for the test, some deliberately broken.
 FLAT_CASES = [
     # line, lenient (id, text, bad), strict (id, text, bad)
     ('{"id":"900000000000000001","text":"t"}', (900000000000000001, "t", False), (900000000000000001, "t", False)),
@@ -38,6 +39,8 @@ def test_flat_decoding_lenient_and_strict(spark):
 
 
 def test_status_lines_records_and_quarantine(spark):
+    # Made-up status lines for the test: a byte-order mark, a numeric text,
+    # bad ids, a truncated object and non-objects.
     values = [
         '﻿{"id":"5","createdAt":1000,"text":"a","user":{"id":3,"screenName":"s"}}',
         '{"id":6,"text":7,"inReplyToStatusId":-1,"user":null}',
@@ -65,6 +68,7 @@ def test_feed_files_are_numbered_by_line(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "feed", "tweets-1000.stream")
     os.makedirs(folder)
     with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
+        # A made-up feed file: an empty line and a carriage return.
         f.write('{"id":1}\n\n{"id":2}\r\n')
     rows = feed_file_lines(spark, os.path.join(tmp_dir, "feed", "*", "part-*")).orderBy("line_no").collect()
     assert [(r["line_no"], r["value"]) for r in rows] == [(0, '{"id":1}'), (1, ""), (2, '{"id":2}\r')]

@@ -11,6 +11,7 @@ from feedlens.functions.ngrams import char_ngrams, code_points, legacy_bigram_bu
 from feedlens.functions.terms import normalize_term, text_tokens
 from feedlens.functions.text import clean_text, mentions, strip_urls, utf16_length
 
+# Made-up post texts for the test.
 CLEANER_CASES = [
     ("RT @bob: Hello, World! #spark http://t.co/x1 bye", "hello world bye"),
     ("This is my car.", "thisis my car."),
