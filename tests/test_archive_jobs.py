@@ -41,3 +41,18 @@ def test_sampled_scan_returns_every_line(spark):
     assert scanned.count() == counts["lines"]
     assert scanned.where("is_record").count() == counts["records"]
     assert {"lang", "text", "user"} <= set(scanned.columns)
+
+
+def test_quarantine_and_decoded_rows_cover_every_line_once(spark, tmp_dir):
+    import os
+    root = data_dir("odd")
+    out = os.path.join(tmp_dir, "q")
+    quarantined = feed.status_line_quarantine(spark, root, output=out)
+    decoded = spark.read.parquet(os.path.join(out, "decoded"))
+    keys = (quarantined.select("path", "line_no")
+            .unionByName(decoded.select("path", "line_no")))
+    lines = read_table(spark, root, "status_lines").select("path", "line_no")
+    assert keys.count() == lines.count()
+    assert keys.distinct().count() == keys.count()
+    assert keys.exceptAll(lines).count() == 0
+    assert decoded.where(F.col("status_id").isNull()).count() == 0
