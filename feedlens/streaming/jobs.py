@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.logs import log
 from feedlens.operators import clustering as cl
 from feedlens.operators import tracking as tr
 from feedlens.operators.archive import ISO_INSTANT, encode_json
 from feedlens.operators.mentions import mention_order, mention_tokens
-from feedlens.logs import log
 from feedlens.sources.lines import batch_time, id_is_valid, parse_status_lines
 from feedlens.streaming import sinks
 
@@ -160,6 +160,7 @@ def capture_flat(lines: DataFrame, archive: str, checkpoint: str,
 
 
 def read_json_archive(spark, archive: str, schema: str) -> DataFrame:
+    """All batch files of a JSON-lines archive, read with the given schema."""
     return spark.read.schema(schema).option("timestampFormat", ISO_INSTANT).json(
         os.path.join(archive, f"{sinks.BATCH_COLUMN}=*"))
 
@@ -192,6 +193,7 @@ def running_counts(rows: DataFrame, key: str, output: str, checkpoint: str,
 
 
 def current_counts(spark, output: str, key: str) -> DataFrame:
+    """The newest count per key from a running-count update log."""
     log_rows = sinks.read_batches(spark, output)
     return sinks.latest_per_key(log_rows, [key], ["cnt", sinks.BATCH_COLUMN]).drop(sinks.BATCH_COLUMN)
 
@@ -234,6 +236,7 @@ def _rank_window() -> Window:
 
 
 def current_ranking(spark, output: str) -> DataFrame:
+    """The ranking written by the last completed batch."""
     last = sinks.previous_batch(spark, output, 2 ** 62)
     if last is None:
         return spark.createDataFrame([], "rank int, mention string, cnt bigint")
