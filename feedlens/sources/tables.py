@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.sources.fs import file_stamps, is_file
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -35,27 +37,13 @@ def read_table(spark: SparkSession, root: str, name: str, spread_rows: bool = Fa
     return spread(df) if spread_rows else df
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
 def table_signature(spark: SparkSession, root: str, name: str) -> str:
     """A digest of a table's files (paths, sizes, modification times).
 
     It changes whenever the table's content is rewritten, so it can key
     results derived from the table, such as a fitted model.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    parts = file_stamps(spark, table_path(root, name))
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 
@@ -75,7 +63,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
+    if is_file(spark, path):
         stream = (reader.option("pathGlobFilter", os.path.basename(path))
                   .parquet(os.path.dirname(path)))
         if spread_rows:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.logs import log
+from feedlens.sources.fs import child_names
 
 BATCH_COLUMN = "batch_id"
 
@@ -78,14 +79,8 @@ def latest_per_key(log_rows: DataFrame, keys: list[str], order: list[str] | None
 
 def previous_batch(spark: SparkSession, base: str, batch_id: int) -> int | None:
     """The highest batch id below ``batch_id`` that has a folder under ``base``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
     prefix = f"{BATCH_COLUMN}="
-    ids = [int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(path)
-           if st.getPath().getName().startswith(prefix)]
+    ids = [int(name[len(prefix):]) for name in child_names(spark, base) if name.startswith(prefix)]
     earlier = [i for i in ids if i < batch_id]
     return max(earlier) if earlier else None
 
