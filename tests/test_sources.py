@@ -51,3 +51,16 @@ def test_console_preview_runs(spark, tmp_dir, capsys):
     query.processAllAvailable()
     query.stop()
     assert query.exception() is None
+
+
+def test_table_signature_changes_when_rewritten(spark, tmp_dir):
+    import time
+
+    from feedlens.sources.tables import table_signature
+    path = os.path.join(tmp_dir, "statuses.parquet")
+    spark.range(5).write.parquet(path)
+    first = table_signature(spark, tmp_dir, "statuses")
+    assert first == table_signature(spark, tmp_dir, "statuses")
+    time.sleep(1.1)
+    spark.range(6).write.mode("overwrite").parquet(path)
+    assert table_signature(spark, tmp_dir, "statuses") != first
