@@ -24,3 +24,19 @@ def test_run_writes_output(spark, tmp_dir):
 def test_run_shows_result(spark, capsys):
     main(["run", "clustering_stage_counts", data_dir("sf0.001"), "--show", "1"])
     assert "long_enough" in capsys.readouterr().out
+
+
+def test_capture_once_archives_matching_lines(spark, tmp_dir):
+    # Made-up feed: one matching status and one other.
+    folder = os.path.join(tmp_dir, "landing", "tweets-1000.stream")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
+        f.write('{"id":1,"text":"rust is here"}\n{"id":2,"text":"nothing"}\n')
+    terms = os.path.join(tmp_dir, "terms")
+    spark.createDataFrame([(1, "Rust", None)], "term_id long, term string, added_at timestamp") \
+        .write.parquet(terms)
+    archive = os.path.join(tmp_dir, "archive")
+    main(["capture", "--feed", os.path.join(tmp_dir, "landing", "*", "part-*"), "--terms", terms,
+          "--archive", archive, "--checkpoint", os.path.join(tmp_dir, "ckpt"), "--once"])
+    kept = spark.read.text(os.path.join(archive, "lines", "batch_id=*")).collect()
+    assert [r["value"] for r in kept] == ['{"id":1,"text":"rust is here"}']
