@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
+from feedlens.llm.selection import few_or_joined
 from feedlens.llm.words import NON_SPACE, Words, mix, slices
 from feedlens.session import work_path
 from feedlens.sources.tables import read_table
@@ -225,21 +226,18 @@ def _bounded(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         bound, "a long, b long, same boolean")
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, broadcast_ids: int = 2_000_000) -> DataFrame:
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar, by comparing their shingles.
 
     Texts travel to the pair's first document, which is dealt to several tasks
-    when it has many partners.  Only documents in some pair travel: up to
-    ``broadcast_ids`` ids are sent to the tasks that read the texts, more are
-    joined.
+    when it has many partners.  Only documents in some pair travel.
     """
     busy = pairs.groupBy("a").count().select("a", F.ceil(F.col("count") / 500).cast("int").alias("parts"))
     dealt = pairs.join(busy, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")).cast("int"))
     wanted = dealt.select("a", "part", F.col("b").alias("doc_id")).union(
         busy.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                     F.col("a").alias("doc_id")))
-    ids = wanted.select("doc_id").distinct()
-    ids = F.broadcast(ids) if ids.count() <= broadcast_ids else ids
+    ids = few_or_joined(wanted.select("doc_id").distinct())
     texts = (docs.join(ids, "doc_id", "left_semi").join(wanted, "doc_id")
              .select("a", "part", (F.col("doc_id") != F.col("a")).alias("partner"), "doc_id", "text")
              .repartition("a", "part").sortWithinPartitions("a", "part", "partner"))

@@ -3,10 +3,13 @@
 A suffix sort would show every repeated string as neighbours, but most
 suffixes of a corpus are unlike any other.  So the text is first cut into
 segments: neighbouring 200-byte windows that have their smallest 24-byte hash
-at the same place.  Equal windows lie in segments with equal such hashes, and
-equal segments are repeated as a whole.  Only where segments agree in part,
-their windows (suffixes, cut at 200 bytes) are sorted: tasks exchange sorted,
-front-coded runs, and a merge that knows common prefixes finds the equal ones.
+at the same place.  Equal windows lie in segments that share the hashed part,
+and equal segments are repeated as a whole.  Where segments agree in part, the
+suffixes that start at the shared part are sorted: tasks exchange sorted,
+front-coded runs, and a merge that knows common prefixes tells how far any two
+agree behind the part; the bytes before it are compared directly.  When very
+many segments share a part, all their windows are sorted as suffixes instead,
+which spreads over tasks and needs no pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.selection import few_or_joined
 from feedlens.llm.suffix_runs import front_coded, merge_runs, prefix_lengths
 from feedlens.llm.words import prefix_hashes, slices, span_hashes
 from feedlens.session import work_path
@@ -27,17 +31,19 @@ from feedlens.sources.tables import read_table
 #: Length of the repeated strings, and of the hashed parts that place segments.
 WINDOW, PART = 200, 24
 _PLACE_BITS = 28
-#: Windows sorted into one run, and windows merged in one task, about.
-RUN_WINDOWS, MERGE_WINDOWS = 50_000, 400_000
+#: Suffixes sorted into one run, and suffixes merged in one task, about.
+RUN_ROWS, MERGE_ROWS = 50_000, 200_000
+#: Most segments with a common part that are compared in pairs.
+GROUP = 256
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Segments of each text as arrays: text number, first window, number of
-    windows, hash of the part they share, hash of the whole segment."""
+    windows, bytes before the part they share, its hash, hash of the segment."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum([len(t) for t in texts])
     if len(data) < WINDOW:
-        return tuple(np.zeros(0, t) for t in (int, int, int, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (int, int, int, int, np.uint64, np.uint64))
     prefix = prefix_hashes(data)
     starts = np.arange(len(data) - PART + 1)
     parts = span_hashes(prefix, starts, starts + PART)
@@ -57,7 +63,7 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     begin, width = cuts[:-1], np.diff(cuts)
     begin, width = begin[inside[begin]], width[inside[begin]]
     text_starts = ends - [len(t) for t in texts]
-    return (owner[begin], begin - text_starts[owner[begin]], width, parts[place[begin]],
+    return (owner[begin], begin - text_starts[owner[begin]], width, place[begin] - begin, parts[place[begin]],
             span_hashes(prefix, begin, begin + width + WINDOW - 1))
 
 
@@ -66,92 +72,174 @@ def _all_segments(docs: DataFrame) -> DataFrame:
         for batch in batches:
             keys = np.array(batch.column(0).to_pylist(), np.int64)
             for begin, texts in slices(batch.column(1).to_pylist()):
-                text, start, width, part, code = segments(texts)
+                text, start, width, before, part, code = segments(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.view(np.int64)), pa.array(code.view(np.int64)),
-                     pa.array(keys[begin + text]), pa.array(start, pa.int32()), pa.array(width, pa.int32())],
-                    names=["part", "segment", "key", "start", "width"])
+                     pa.array(keys[begin + text]), pa.array(start, pa.int32()), pa.array(width, pa.int32()),
+                     pa.array(before, pa.int32())],
+                    names=["part", "segment", "key", "start", "width", "before"])
     return docs.select("key", "text").mapInArrow(
-        cut, "part long, segment long, key long, start int, width int")
+        cut, "part long, segment long, key long, start int, width int, before int")
 
 
-def _with_rows(docs: DataFrame, lists: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` that have a row in ``lists``, joined by key.  The keys are sent
-    to the tasks that read the texts when there are few enough, so that other
-    texts need not travel."""
-    keys = lists.select("key")
-    keys = F.broadcast(keys) if keys.count() <= broadcast_rows else keys
-    return docs.join(keys, "key", "left_semi").join(lists, "key")
+def _with_rows(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``docs`` that have a row in ``lists``, joined by key."""
+    return docs.join(few_or_joined(lists.select("key")), "key", "left_semi").join(lists, "key")
 
 
-def _sorted_runs(docs: DataFrame, wanted: DataFrame, merges: int) -> DataFrame:
-    """Windows of the wanted segments as sorted runs, dealt to ``merges``
-    tasks by content.
+_RUN = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("merge", pa.int32()), ("keys", pa.binary()),
+                  ("places", pa.binary()), ("left", pa.binary()), ("shared", pa.binary()), ("rest", pa.binary())])
+_RUN_SQL = "key long, start int, merge int, keys binary, places binary, left binary, shared binary, rest binary"
 
-    Rows with a key are windows found twice within a run.  Others are runs; of
-    equal windows a run keeps one, so a passage that fills a third of the
-    corpus is one string per run.  A place of -1 needs no answer: its segment
-    is known to be repeated.
+
+def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dict]:
+    """Sort windows (string, key, start) into a run for each merge task.
+
+    Equal windows of a run are answered here (rows with a key) and only one
+    goes on, so a passage that fills a third of the corpus is one string per
+    run.  A start of -1 needs no answer: its segment is known to be repeated.
     """
-    schema = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("merge", pa.int32()),
-                        ("keys", pa.binary()), ("starts", pa.binary()), ("shared", pa.binary()),
-                        ("rest", pa.binary())])
-
-    def flush(windows: list[tuple[bytes, int, int]]):
-        runs: dict[int, list] = {}
-        for window in windows:
-            runs.setdefault(zlib.crc32(window[0]) % merges, []).append(window)
-        out = []
-        for merge, run in runs.items():
-            run.sort()
-            strings = [w[0] for w in run]
-            shared = prefix_lengths(strings)
-            keys, starts = np.array([w[1] for w in run]), np.array([w[2] for w in run], np.int32)
-            again = shared == WINDOW
-            twin = again | np.append(again[1:], False)
-            for k in np.flatnonzero(twin & (starts >= 0)).tolist():
-                out.append({"key": int(keys[k]), "start": int(starts[k])})
-            starts[twin] = -1
-            first = np.flatnonzero(~again)
-            out.append({"merge": merge, "keys": keys[first].tobytes(), "starts": starts[first].tobytes(),
-                        "shared": shared[first].astype(np.uint8).tobytes(),
-                        "rest": front_coded([strings[k] for k in first], shared[first])})
-        return pa.RecordBatch.from_pylist(out, schema=schema)
+    out, runs = [], {}
+    for window in windows:
+        runs.setdefault(zlib.crc32(window[0]) % merges, []).append(window)
+    for merge, run in runs.items():
+        run.sort()
+        strings = [w[0] for w in run]
+        shared = prefix_lengths(strings)
+        keys, starts = np.array([w[1] for w in run]), np.array([w[2] for w in run], np.int32)
+        again = shared == WINDOW
+        twin = again | np.append(again[1:], False)
+        out += [{"key": int(keys[k]), "start": int(starts[k])} for k in np.flatnonzero(twin & (starts >= 0))]
+        starts[twin] = -1
+        first = np.flatnonzero(~again)
+        out.append({"merge": merge, "keys": keys[first].tobytes(), "places": starts[first].tobytes(),
+                    "shared": shared[first].astype(np.uint8).tobytes(),
+                    "rest": front_coded([strings[k] for k in first], shared[first])})
+    return out
+
+
+def _suffix_runs(suffixes: list[tuple], merges: int) -> list[dict]:
+    """Sort suffixes (string, bytes before it, key, place) into a run for each
+    merge task; those with the same part go to the same one, numbered below 0."""
+    out, runs = [], {}
+    for suffix in suffixes:
+        runs.setdefault(-1 - zlib.crc32(suffix[0][:PART]) % merges, []).append(suffix)
+    for merge, run in runs.items():
+        run.sort()
+        strings = [s[0] for s in run]
+        shared = prefix_lengths(strings)
+        out.append({"merge": merge, "keys": np.array([s[2] for s in run]).tobytes(),
+                    "places": np.array([s[3] for s in run], np.int32).tobytes(),
+                    "left": b"".join([s[1] for s in run]), "shared": shared.astype(np.uint8).tobytes(),
+                    "rest": front_coded(strings, shared)})
+    return out
+
 
+def _sorted_runs(docs: DataFrame, wanted: DataFrame, window_merges: int, suffix_merges: int) -> DataFrame:
+    """Runs of the suffixes and windows of the wanted segments."""
     def sort(batches):
-        windows = []
+        windows, suffixes = [], []
         for batch in batches:
             for key, text, found in zip(*[batch.column(c) for c in range(3)]):
                 raw, key = text.as_py().encode("utf-8", "replace"), key.as_py()
                 for segment in found.as_py():
-                    for at in range(segment["start"], segment["start"] + segment["width"]):
-                        windows.append((raw[at:at + WINDOW], key, at if segment["lone"] else -1))
-                    if len(windows) >= RUN_WINDOWS:
-                        yield flush(windows)
+                    start, width, before, lone = (segment[c] for c in ("start", "width", "before", "lone"))
+                    if segment["many"]:
+                        windows += [(raw[at:at + WINDOW], key, at if lone else -1)
+                                    for at in range(start, start + width)]
+                    else:
+                        right = raw[start + before:start + before + WINDOW]
+                        suffixes.append((right.ljust(WINDOW, b"\0"), raw[start:start + before][::-1], key,
+                                         (start, width, before, len(right), lone)))
+                    if len(windows) >= RUN_ROWS:
+                        yield pa.RecordBatch.from_pylist(_window_runs(windows, window_merges), _RUN)
                         windows = []
-        if windows:
-            yield flush(windows)
+                    if len(suffixes) >= RUN_ROWS:
+                        yield pa.RecordBatch.from_pylist(_suffix_runs(suffixes, suffix_merges), _RUN)
+                        suffixes = []
+        yield pa.RecordBatch.from_pylist(
+            _window_runs(windows, window_merges) + _suffix_runs(suffixes, suffix_merges), _RUN)
 
-    return _with_rows(docs, wanted).select("key", "text", "found").mapInArrow(
-        sort, "key long, start int, merge int, keys binary, starts binary, shared binary, rest binary")
+    return _with_rows(docs, wanted).select("key", "text", "found").mapInArrow(sort, _RUN_SQL)
 
 
-def _merged(table: pa.Table) -> pa.Table:
-    """Places of the windows that occur in more than one run."""
-    runs = table.to_pylist()
+def _equal_windows(runs: list[dict]) -> list[tuple[int, int, int]]:
+    """(key, start, 1) of the windows that occur in more than one run."""
     keys = [np.frombuffer(r["keys"], np.int64) for r in runs]
-    starts = [np.frombuffer(r["starts"], np.int32) for r in runs]
-    coded = [(list(r["shared"]), r["rest"]) for r in runs]
+    starts = [np.frombuffer(r["places"], np.int32) for r in runs]
     found, before = [], None
-    for run, index, shared in merge_runs(WINDOW, coded):
+    for run, index, shared in merge_runs(WINDOW, [(list(r["shared"]), r["rest"]) for r in runs]):
         if shared == WINDOW:
             found += [before, (run, index)] if before else [(run, index)]
             before = None
         else:
             before = (run, index)
-    places = [(int(keys[r][i]), int(starts[r][i])) for r, i in found if starts[r][i] >= 0]
-    return pa.table({"key": pa.array([p[0] for p in places], pa.int64()),
-                     "start": pa.array([p[1] for p in places], pa.int32())})
+    return [(int(keys[r][i]), int(starts[r][i]), 1) for r, i in found if starts[r][i] >= 0]
+
+
+def _agreeing(shared: list[int], places: np.ndarray, left: list[bytes]) -> list[tuple[int, int, int]]:
+    """(member, start, width) for windows that one of a group of segments has
+    in common with another.  ``shared`` has what each suffix shares with the one
+    sorted before it, ``left`` the bytes before the suffixes, backwards."""
+    m = len(places)
+    deep = max(map(len, left))
+    table = np.zeros((m, deep + 1), np.int16)
+    for k, bytes_ in enumerate(left):  # a row's end differs from everything
+        table[k, :len(bytes_)] = np.frombuffer(bytes_, np.uint8)
+        table[k, len(bytes_):] = -1 - k
+    shared = np.array(shared)
+    out = []
+    for k in range(m):
+        start, width, before, right, lone = places[k].tolist()
+        if not lone:
+            continue
+        behind = np.concatenate([np.minimum.accumulate(shared[k:0:-1])[::-1], [0],
+                                 np.minimum.accumulate(shared[k + 1:])])
+        behind = np.minimum(behind, np.minimum(places[:, 3], right))
+        ahead = (table != table[k]).argmax(1)
+        ahead[k] = 0
+        # A window that begins i bytes before the part needs i bytes ahead, the rest behind.
+        most, least = np.minimum(ahead, before), np.maximum(WINDOW - behind, before - width + 1)
+        fits = (least <= most) & (np.arange(m) != k)
+        marks = np.zeros(width + 1, int)
+        np.add.at(marks, before - most[fits], 1)
+        np.add.at(marks, before - least[fits] + 1, -1)
+        inside = np.concatenate([[0], np.cumsum(marks[:-1]) > 0, [0]])
+        edges = np.flatnonzero(np.diff(inside))
+        out += [(k, start + a, b - a) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+    return out
+
+
+def _partly_equal(runs: list[dict]) -> list[tuple[int, int, int]]:
+    """(key, start, width) of the windows that segments with a common part share."""
+    keys = [np.frombuffer(r["keys"], np.int64) for r in runs]
+    places = [np.frombuffer(r["places"], np.int32).reshape(-1, 5) for r in runs]
+    ends = [np.cumsum(p[:, 2]) for p in places]
+    out, group, shared_ = [], [], []
+
+    def settle():
+        if len(group) > 1:
+            left = [runs[r]["left"][ends[r][i] - places[r][i, 2]:ends[r][i]] for r, i in group]
+            found = _agreeing(shared_, np.array([places[r][i] for r, i in group]), left)
+            out.extend((int(keys[group[k][0]][group[k][1]]), start, width) for k, start, width in found)
+
+    for run, index, shared in merge_runs(WINDOW, [(list(r["shared"]), r["rest"]) for r in runs]):
+        if shared < PART:
+            settle()
+            group, shared_ = [], []
+        group.append((run, index))
+        shared_.append(shared)
+    settle()
+    return out
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    """Repeated windows that the runs of one merge task show."""
+    runs = table.to_pylist()
+    found = _equal_windows(runs) if runs[0]["merge"] >= 0 else _partly_equal(runs)
+    return pa.table({"key": pa.array([f[0] for f in found], pa.int64()),
+                     "start": pa.array([f[1] for f in found], pa.int32()),
+                     "width": pa.array([f[2] for f in found], pa.int32())})
 
 
 def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
@@ -167,27 +255,30 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     common = stored(cut.groupBy("part").count().where("count > 1").select("part"), "common")
     likely = stored(cut.join(common, "part"), "likely")
     kinds = stored(likely.groupBy("part", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "width")).alias("one")), "kinds")
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "width", "before")).alias("one")), "kinds")
     whole = likely.join(kinds.where("n > 1").select("part", "segment"), ["part", "segment"], "left_semi")
-    mixed = kinds.groupBy("part").count().where("count > 1").select("part")
-    unsure = kinds.join(mixed, "part").select("one.*", (F.col("n") == 1).alias("lone"))
+    mixed = kinds.groupBy("part").agg((F.count("*") > GROUP).alias("many"), F.count("*").alias("kinds"))
+    unsure = kinds.join(mixed.where("kinds > 1"), "part").select("one.*", (F.col("n") == 1).alias("lone"), "many")
     wanted = stored(unsure.groupBy("key").agg(
-        F.collect_list(F.struct("start", "width", "lone")).alias("found"),
-        F.sum("width").alias("windows")), "wanted")
-    merges = 1 + (wanted.agg(F.sum("windows")).first()[0] or 0) // MERGE_WINDOWS
-    runs = stored(_sorted_runs(docs, wanted.select("key", "found"), merges), "runs")
-    across = runs.where("merge is not null").groupBy("merge").applyInArrow(_merged, "key long, start int")
-    single = runs.where("key is not null").select("key", "start").union(across)
-    return whole.select("key", "start", "width").union(single.select("key", "start", F.lit(1)))
+        F.collect_list(F.struct("start", "width", "before", "lone", "many")).alias("found"),
+        F.sum(F.when(F.col("many"), F.col("width"))).alias("windows"),
+        F.count_if(~F.col("many")).alias("suffixes")), "wanted")
+    rows = wanted.agg(F.sum("windows"), F.sum("suffixes")).first()
+    merges = [1 + (n or 0) // MERGE_ROWS for n in rows]
+    runs = stored(_sorted_runs(docs, wanted.select("key", "found"), *merges), "runs")
+    merged = runs.where("merge is not null").groupBy("merge").applyInArrow(
+        _merged, "key long, start int, width int")
+    return (whole.select("key", "start", "width").union(merged)
+            .union(runs.where("key is not null").select("key", "start", F.lit(1))))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut repeated 200-byte strings out of every text of ``docs`` (doc_id, text).
 
-    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept, the
-    bytes that are left (a cut may split a character).  Every occurrence goes,
-    the first included; strings are judged on the input.  A null text is
-    empty.  Repeated rows are copies of each other.
+    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes that
+    are left) and text, without characters that a cut has split.  Every
+    occurrence goes, the first included; strings are judged on the input.  A
+    null text is empty.  Repeated rows are copies of each other.
     """
     folder = work_path(docs.sparkSession, "repeated_text")
     text = F.coalesce(docs["text"], F.lit(""))
@@ -210,23 +301,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((doc_id.as_py(), len(raw), int(gone.sum()), spans,
-                            hashlib.sha256(kept).hexdigest(), kept))
-            types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+                            hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+            types = [pa.int64()] * 4 + [pa.string()] * 2
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     changed = _with_rows(docs, found).select("doc_id", "text", "found").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    keys = found.select("key")
-    keys = F.broadcast(keys) if keys.count() <= 2_000_000 else keys
-    same = docs.join(keys, "key", "left_anti").select(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+    same = docs.join(few_or_joined(found.select("key")), "key", "left_anti").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"),
-        F.col("text").cast("binary").alias("kept"))
+        "text")
     return changed.union(same)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document, as counts and a digest."""
-    return remove_repeats(read_table(spark, root, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, root, "documents")).drop("text")
