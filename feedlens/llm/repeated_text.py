@@ -82,14 +82,32 @@ def _all_segments(docs: DataFrame) -> DataFrame:
         cut, "part long, segment long, key long, start int, width int, before int")
 
 
-def _with_rows(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """``docs`` that have a row in ``lists``, joined by key."""
+def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``docs`` joined by key with ``lists``, whose column ``found`` is an array.
+    Texts without a list do not travel, and none do when the lists are short."""
+    size = lists.agg(F.sum(F.size("found"))).first()[0] or 0
+    if size <= 2_000_000:  # some tens of megabytes
+        return docs.join(F.broadcast(lists), "key")
     return docs.join(few_or_joined(lists.select("key")), "key", "left_semi").join(lists, "key")
 
 
-_RUN = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("merge", pa.int32()), ("keys", pa.binary()),
-                  ("places", pa.binary()), ("left", pa.binary()), ("shared", pa.binary()), ("rest", pa.binary())])
-_RUN_SQL = "key long, start int, merge int, keys binary, places binary, left binary, shared binary, rest binary"
+def _ranges(keys: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> list[tuple[int, int, int]]:
+    """(key, start, width) with ranges that touch or overlap made one."""
+    order = np.lexsort((starts, keys))
+    keys, starts, ends = keys[order], starts[order], (starts + widths)[order]
+    out: list[list[int]] = []
+    for key, start, end in zip(keys.tolist(), starts.tolist(), ends.tolist()):
+        if out and out[-1][0] == key and start <= out[-1][2]:
+            out[-1][2] = max(end, out[-1][2])
+        else:
+            out.append([key, start, end])
+    return [(key, start, end - start) for key, start, end in out]
+
+
+_RUN = pa.schema([("key", pa.int64()), ("start", pa.int32()), ("width", pa.int32()), ("merge", pa.int32()),
+                  ("keys", pa.binary()), ("places", pa.binary()), ("left", pa.binary()), ("shared", pa.binary()), ("rest", pa.binary())])
+_RUN_SQL = ("key long, start int, width int, merge int, keys binary, places binary, left binary, "
+            "shared binary, rest binary")
 
 
 def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dict]:
@@ -99,7 +117,7 @@ def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dic
     goes on, so a passage that fills a third of the corpus is one string per
     run.  A start of -1 needs no answer: its segment is known to be repeated.
     """
-    out, runs = [], {}
+    out, runs, answered = [], {}, [(np.zeros(0, int), np.zeros(0, int))]
     for window in windows:
         runs.setdefault(zlib.crc32(window[0]) % merges, []).append(window)
     for merge, run in runs.items():
@@ -109,13 +127,16 @@ def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dic
         keys, starts = np.array([w[1] for w in run]), np.array([w[2] for w in run], np.int32)
         again = shared == WINDOW
         twin = again | np.append(again[1:], False)
-        out += [{"key": int(keys[k]), "start": int(starts[k])} for k in np.flatnonzero(twin & (starts >= 0))]
+        found = twin & (starts >= 0)
+        answered.append((keys[found], starts[found].astype(int)))
         starts[twin] = -1
         first = np.flatnonzero(~again)
         out.append({"merge": merge, "keys": keys[first].tobytes(), "places": starts[first].tobytes(),
                     "shared": shared[first].astype(np.uint8).tobytes(),
                     "rest": front_coded([strings[k] for k in first], shared[first])})
-    return out
+    keys, starts = map(np.concatenate, zip(*answered))
+    return out + [{"key": key, "start": start, "width": width}
+                  for key, start, width in _ranges(keys, starts, np.ones(len(starts), int))]
 
 
 def _suffix_runs(suffixes: list[tuple], merges: int) -> list[dict]:
@@ -160,7 +181,7 @@ def _sorted_runs(docs: DataFrame, wanted: DataFrame, window_merges: int, suffix_
         yield pa.RecordBatch.from_pylist(
             _window_runs(windows, window_merges) + _suffix_runs(suffixes, suffix_merges), _RUN)
 
-    return _with_rows(docs, wanted).select("key", "text", "found").mapInArrow(sort, _RUN_SQL)
+    return _with_lists(docs, wanted).select("key", "text", "found").mapInArrow(sort, _RUN_SQL)
 
 
 def _equal_windows(runs: list[dict]) -> list[tuple[int, int, int]]:
@@ -237,6 +258,7 @@ def _merged(table: pa.Table) -> pa.Table:
     """Repeated windows that the runs of one merge task show."""
     runs = table.to_pylist()
     found = _equal_windows(runs) if runs[0]["merge"] >= 0 else _partly_equal(runs)
+    found = _ranges(*np.array(found, np.int64).reshape(-1, 3).T)
     return pa.table({"key": pa.array([f[0] for f in found], pa.int64()),
                      "start": pa.array([f[1] for f in found], pa.int32()),
                      "width": pa.array([f[2] for f in found], pa.int32())})
@@ -269,7 +291,7 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     merged = runs.where("merge is not null").groupBy("merge").applyInArrow(
         _merged, "key long, start int, width int")
     return (whole.select("key", "start", "width").union(merged)
-            .union(runs.where("key is not null").select("key", "start", F.lit(1))))
+            .union(runs.where("key is not null").select("key", "start", "width")))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -284,8 +306,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     docs = docs.select(docs["doc_id"].cast("long"), text.alias("text"),
                        F.xxhash64(docs["doc_id"], text).alias("key"))
+
+    def joined(batches):
+        schema = pa.schema([("key", pa.int64()), ("found", pa.list_(pa.struct(
+            [("start", pa.int32()), ("width", pa.int32())])))])
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                starts, widths = (np.array([f[c] for f in row["found"]]) for c in ("start", "width"))
+                ranges = _ranges(np.full(len(starts), row["key"]), starts, widths)
+                out.append({"key": row["key"], "found": [{"start": s, "width": w} for _, s, w in ranges]})
+            yield pa.RecordBatch.from_pylist(out, schema)
+
     repeated_windows(docs.select("key", "text"), folder).groupBy("key").agg(
-        F.collect_list(F.struct("start", "width")).alias("found")).write.parquet(f"{folder}/found")
+        F.collect_list(F.struct("start", "width")).alias("found")).mapInArrow(
+        joined, "key long, found array<struct<start: int, width: int>>").write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
 
     def cut(batches):
@@ -307,7 +342,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
-    changed = _with_rows(docs, found).select("doc_id", "text", "found").mapInArrow(
+    changed = _with_lists(docs, found).select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     same = docs.join(few_or_joined(found.select("key")), "key", "left_anti").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
