@@ -5,10 +5,11 @@ group are a point.  Two sets share at most the sum of the smaller counts, so a
 tree of bounding boxes over the points finds the pairs that may be similar
 enough; only those are compared shingle by shingle.
 
-To spread the trees over a cluster, each covers the documents that share one
-of their rarest shingles: similar sets always do.  Documents are first compared
-with one other of their tree, and afterwards only with those that are not
-connected yet, so thousands of copies never meet in pairs.
+Similar sets share one of their rarest shingles, which decides who meets whom.
+Documents that share one with many others form clusters; each gets trees, and
+once two documents are connected they are not compared again, so thousands of
+copies never meet in pairs.  Where few documents share a shingle, pairs must
+share enough of them before their texts are compared.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ PERCENT = 75
 _WEIGHTS = np.random.default_rng(77).integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 #: Shingle frequencies are counted in 2^20 groups, in blocks of 2^14.
 _FREQUENCY_BITS, _BLOCK_BITS = 20, 14
-#: Documents in one tree; more are dealt to several.
-TREE_ROWS, NODE_ROWS = 20_000, 32
+#: More documents with the same rare shingle than this form a cluster.
+FEW = 16
+#: Documents in one part of a cluster (a tree holds two parts), and in a node.
+PART_ROWS, NODE_ROWS = 2_000, 32
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -55,48 +58,59 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return out
 
 
-def point(shingles: np.ndarray) -> np.ndarray:
-    """Counts per group, about six shingles in each; group numbers are the low
-    bits of the hash, so points of different sizes can be folded together."""
-    groups = 1 << max(4, (len(shingles) // 6).bit_length())
+def point(shingles: np.ndarray, groups: int) -> np.ndarray:
+    """How many shingles fall into each group (a power of two)."""
     low = (shingles & np.uint64(groups - 1)).astype(np.int64)
     return np.minimum(np.bincount(low, minlength=groups), 65535).astype(np.uint16)
 
 
-def folded(p: np.ndarray, groups: int) -> np.ndarray:
-    return p.reshape(-1, groups).sum(0, dtype=np.int64) if len(p) > groups else p.astype(np.int64)
-
-
-def may_link(shared: np.ndarray, size_a, size_b) -> np.ndarray:
+def may_link(shared, size_a, size_b):
     """Whether sets of these sizes are similar when they share ``shared``."""
     return 100 * shared >= PERCENT * (size_a + size_b - shared)
 
 
 class PointTree:
-    """Boxes over points: each node keeps the largest count per group, the
-    smallest set size, and the component if all its members have the same."""
+    """Boxes over points: each node keeps the largest count per group and the
+    smallest set size of its members."""
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray, components: np.ndarray):
-        self.levels = [(points, sizes, components)]
+    def __init__(self, points: np.ndarray, sizes: np.ndarray):
+        self.levels = [(points, sizes)]
         while len(points) > NODE_ROWS:
             starts = np.arange(0, len(points), NODE_ROWS)
-            one = np.minimum.reduceat(components, starts) == np.maximum.reduceat(components, starts)
-            components = np.where(one, components[starts], -1)
             points, sizes = np.maximum.reduceat(points, starts), np.minimum.reduceat(sizes, starts)
-            self.levels.append((points, sizes, components))
+            self.levels.append((points, sizes))
 
-    def partners(self, p: np.ndarray, size: int, component: int) -> np.ndarray:
-        """Rows of other components that may be similar to the given one."""
+    def partners(self, p: np.ndarray, size: int) -> np.ndarray:
+        """Members that may be similar to the given point, the closest first."""
         rows = np.arange(len(self.levels[-1][0]))
-        for depth, (points, sizes, components) in enumerate(reversed(self.levels)):
-            shared = np.minimum(points[rows], p).sum(1)
-            fits = may_link(shared, size, np.maximum(sizes[rows], shared)) & (components[rows] != component)
-            rows = rows[fits]
-            if depth < len(self.levels) - 1:
-                below = len(self.levels[-2 - depth][0])
+        for depth, (points, sizes) in enumerate(reversed(self.levels), 1):
+            shared = np.minimum(points[rows], p).sum(1, dtype=np.int64)
+            fits = may_link(shared, size, np.maximum(sizes[rows], shared))
+            rows, shared = rows[fits], shared[fits]
+            if depth < len(self.levels):
                 rows = (rows[:, None] * NODE_ROWS + np.arange(NODE_ROWS)).ravel()
-                rows = rows[rows < below]
-        return rows
+                rows = rows[rows < len(self.levels[-1 - depth][0])]
+        return rows[np.argsort(-shared, kind="stable")]
+
+
+def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all that are connected."""
+    order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
+    sets = [sets[k] for k in order]
+    sizes = np.array([len(s) for s in sets])
+    groups = 1 << min(12, int(sizes.max()).bit_length())
+    tree = PointTree(np.array([point(s, groups) for s in sets]), sizes)
+    component, found = np.arange(len(sets)), []
+    for k, own in enumerate(sets):
+        partners = tree.partners(tree.levels[0][0][k], len(own))
+        partners = partners[component[partners] != component[k]]
+        while len(partners):
+            other, partners = int(partners[0]), partners[1:]
+            if may_link(len(np.intersect1d(own, sets[other], True)), len(own), len(sets[other])):
+                found.append((order[k], order[other]))
+                component[component == component[other]] = component[k]
+                partners = partners[component[partners] != component[k]]
+    return found
 
 
 def _frequencies(docs: DataFrame) -> np.ndarray:
@@ -129,7 +143,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
-    """doc_id, set size, a code of the whole set, and the point."""
+    """doc_id, set size, and a code of the whole set."""
     def profile(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -138,9 +152,8 @@ def _profiles(docs: DataFrame) -> DataFrame:
                 codes = [int(mix(s + np.uint64(9)).sum(dtype=np.uint64)) - 2**63 if len(s) else 0 for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[begin:begin + len(sets)], pa.int64()), pa.array(map(len, sets), pa.int64()),
-                     pa.array(codes, pa.int64()), pa.array([point(s).tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "size", "code", "point"])
-    return docs.mapInArrow(profile, "doc_id long, size long, code long, point binary")
+                     pa.array(codes, pa.int64())], names=["doc_id", "size", "code"])
+    return docs.mapInArrow(profile, "doc_id long, size long, code long")
 
 
 def _rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -160,12 +173,15 @@ def _rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for begin, texts in slices(batch.column(1).to_pylist()):
-                kept = [rarest(s) for s in shingle_sets(texts)]
-                owners = np.repeat(np.array(ids[begin:begin + len(kept)], np.int64), list(map(len, kept)))
+                sets = shingle_sets(texts)
+                kept = [rarest(s) for s in sets]
+                times = list(map(len, kept))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(kept).view(np.int64)), pa.array(owners)],
-                    names=["shingle", "doc_id"])
-    return docs.mapInArrow(emit, "shingle long, doc_id long")
+                    [pa.array(np.concatenate(kept).view(np.int64)),
+                     pa.array(np.repeat(np.array(ids[begin:begin + len(kept)], np.int64), times)),
+                     pa.array(np.repeat(list(map(len, sets)), times), pa.int32())],
+                    names=["shingle", "doc_id", "size"])
+    return docs.mapInArrow(emit, "shingle long, doc_id long, size int")
 
 
 def _groups(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[pa.Table]:
@@ -198,34 +214,6 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], schema=_PAIR)
 
 
-def _bounded(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose points allow them to be similar, with ``same`` for
-    equal sets."""
-    sides = [profiles.select(F.col("doc_id").alias(c), *[F.col(x).alias(f"{x}_{c}") for x in
-                                                       ("size", "code", "point")]) for c in "ab"]
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").where(
-        f"100 * least(size_a, size_b) >= {PERCENT} * greatest(size_a, size_b)")
-    same = (F.col("code_a") == F.col("code_b")) & (F.col("size_a") == F.col("size_b"))
-
-    def bound(batches):
-        for batch in batches:
-            keep = []
-            for k, (size_a, size_b, p, q, equal) in enumerate(zip(*[c.to_pylist() for c in batch.columns[2:]])):
-                if not equal:
-                    p, q = np.frombuffer(p, np.uint16), np.frombuffer(q, np.uint16)
-                    groups = min(len(p), len(q))
-                    shared = int(np.minimum(folded(p, groups), folded(q, groups)).sum())
-                    if not may_link(shared, size_a, size_b):
-                        continue
-                keep.append(k)
-            kept = batch.take(pa.array(keep, pa.int64()))
-            yield pa.RecordBatch.from_arrays([kept.column(0), kept.column(1), kept.column(6)],
-                                             names=["a", "b", "same"])
-
-    return joined.select("a", "b", "size_a", "size_b", "point_a", "point_b", same.alias("same")).mapInArrow(
-        bound, "a long, b long, same boolean")
-
-
 def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar, by comparing their shingles.
 
@@ -260,39 +248,47 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(compare, "a long, b long")
 
 
-def _unconnected(members: DataFrame, components: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pairs of different components under one shingle that may be similar."""
-    placed = members.join(components, members["doc_id"] == components["node"], "left").select(
-        "shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.ceil(F.count("*") / TREE_ROWS).cast("int").alias("parts")).where("low < high")
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+def _pairs_sharing_enough(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share as many rare shingles as similar sets must.
+
+    Of the shingles that a set of size n must share at least, only so many can
+    be missing among the rarest of the other.
+    """
+    lists = members.groupBy("shingle").agg(F.sort_array(F.collect_set(F.struct("doc_id", "size"))).alias("docs"))
+    pairs = (lists.select("docs", F.posexplode("docs").alias("at", "a"))
+             .select("a", F.explode(F.slice("docs", F.col("at") + 2, F.lit(FEW))).alias("b"))
+             .where(f"100 * least(a.size, b.size) >= {PERCENT} * greatest(a.size, b.size) and a.doc_id != b.doc_id"))
+    must_share = F.ceil(PERCENT * (F.col("a.size") + F.col("b.size")) / (100 + PERCENT) - F.lit(1e-9))
+    needed = must_share - F.ceil(PERCENT * F.greatest("a.size", "b.size") / 100 - F.lit(1e-9)) + 1
+    return (pairs.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), needed.alias("needed"))
+            .count().where("count >= needed").select("a", "b"))
+
+
+def _cluster_links(members: DataFrame, profiles: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each cluster."""
+    clusters = connected_components(members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    placed = clusters.join(profiles, clusters["node"] == profiles["doc_id"]).select(
+        F.col("component").alias("cluster"), "doc_id", "size", "code")
+    same = placed.groupBy("cluster", "size", "code").agg(F.min("doc_id").alias("a"))
+    equal = placed.join(same, ["cluster", "size", "code"]).where("a != doc_id").select("a", F.col("doc_id").alias("b"))
+    parts = same.groupBy("cluster").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                          lambda q: F.struct(F.least(q, "part").alias("i"), F.greatest(q, "part").alias("j")))
-    rows = (placed.join(mixed.select("shingle", "parts"), "shingle").withColumn("part", part)
-            .withColumn("block", F.explode(blocks)).join(profiles.select("doc_id", "size", "point"), "doc_id")
-            .select("shingle", "block.i", "block.j", "component", "size", "doc_id", "point")
-            .repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j", "component", "size"))
-
-    def search(batches):
-        found: set[tuple[int, int]] = set()
+    dealt = (same.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int"))
+             .select("cluster", F.col("a").alias("doc_id"), F.explode(blocks).alias("block"))
+             .select("cluster", "block.i", "block.j", "doc_id"))
+    rows = (docs.join(few_or_joined(same.select(F.col("a").alias("doc_id")).distinct()), "doc_id", "left_semi")
+            .join(dealt, "doc_id").select("cluster", "i", "j", "doc_id", "text")
+            .repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j"))
+
+    def link(batches):
         for group in _groups(batches, 3):
-            components_, sizes, ids = (group.column(k).to_numpy() for k in (3, 4, 5))
-            if components_[0] == components_[-1] or 100 * sizes.min() < PERCENT * sizes.max() and len(ids) == 2:
-                continue
-            points = [np.frombuffer(p, np.uint16) for p in group.column(6).to_pylist()]
-            groups = min(map(len, points))
-            tree = PointTree(np.array([folded(p, groups) for p in points]), sizes, components_)
-            for p, size, component, own in zip(tree.levels[0][0], sizes, components_, ids.tolist()):
-                found.update((own, other) for other in ids[tree.partners(p, size, component)].tolist()
-                             if own < other)
-            if len(found) > 100_000:
-                yield _pairs(list(found))
-                found = set()
-        yield _pairs(list(found))
-
-    return rows.mapInArrow(search, "a long, b long").distinct()
+            ids, sets = group.column(3).to_pylist(), []
+            for _, texts in slices(group.column(4).to_pylist()):
+                sets += shingle_sets(texts)
+            yield _pairs([(ids[a], ids[b]) for a, b in tree_links(sets)])
+
+    return equal.union(rows.mapInArrow(link, "a long, b long"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -314,19 +310,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null")
     profiles = stored(_profiles(docs), "profiles")
     rare = _rare_shingles(known, _frequencies(known))
-    shared = stored(rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last").drop("last"), "shared")
+    shared = stored(rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1"), "shared")
     members = stored(rare.join(shared, "shingle"), "members")
-    firsts = members.select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a != b").distinct()
-    bounded = stored(_bounded(firsts, profiles), "bounded")
-    links = stored(bounded.where("same").select("a", "b").union(
-        _compared(bounded.where("not same").select("a", "b"), known)), "links")
-    components = connected_components(links)
-    rest = stored(_bounded(_unconnected(members, components, profiles), profiles), "rest")
-    more = stored(rest.where("same").select("a", "b").union(
-        _compared(rest.where("not same").select("a", "b"), known)), "more")
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    clusters = stored(_cluster_links(members.where(F.col("n") > FEW), profiles, known), "clusters")
+    pairs = stored(_pairs_sharing_enough(members.where(F.col("n") <= FEW)), "pairs")
+    components = connected_components(clusters.union(_compared(pairs, known)))
     return profiles.join(components, profiles["doc_id"] == components["node"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
