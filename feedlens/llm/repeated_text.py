@@ -19,7 +19,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.selection import few_or_joined
@@ -91,6 +91,26 @@ def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
     return docs.join(few_or_joined(lists.select("key")), "key", "left_semi").join(lists, "key")
 
 
+#: Bits of the values in a packed list entry; the first takes the rest.
+_FIELDS = (8, 8, 1, 1)
+
+
+def _packed(first, *others) -> Column:
+    """Several small numbers as one, so that lists of them stay short."""
+    value = F.col(first).cast("long")
+    for column, bits in zip(others, _FIELDS):
+        value = F.shiftleft(value, bits).bitwiseOR(F.col(column) if isinstance(column, str) else column)
+    return value
+
+
+def _unpacked(value: int) -> list[int]:
+    out = []
+    for bits in reversed(_FIELDS):
+        out.append(value & ((1 << bits) - 1))
+        value >>= bits
+    return [value, *reversed(out)]
+
+
 def _ranges(keys: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> list[tuple[int, int, int]]:
     """(key, start, width) with ranges that touch or overlap made one."""
     order = np.lexsort((starts, keys))
@@ -113,7 +133,7 @@ _RUN_SQL = ("key long, start int, width int, merge int, keys binary, places bina
 def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dict]:
     """Sort windows (string, key, start) into a run for each merge task.
 
-    Equal windows of a run are answered here (rows with a key) and only one
+    Equal windows of a run are answered here (rows without a run) and only one
     goes on, so a passage that fills a third of the corpus is one string per
     run.  A start of -1 needs no answer: its segment is known to be repeated.
     """
@@ -135,7 +155,7 @@ def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dic
                     "shared": shared[first].astype(np.uint8).tobytes(),
                     "rest": front_coded([strings[k] for k in first], shared[first])})
     keys, starts = map(np.concatenate, zip(*answered))
-    return out + [{"key": key, "start": start, "width": width}
+    return out + [{"key": key, "start": start, "width": width, "merge": key % merges}
                   for key, start, width in _ranges(keys, starts, np.ones(len(starts), int))]
 
 
@@ -163,9 +183,8 @@ def _sorted_runs(docs: DataFrame, wanted: DataFrame, window_merges: int, suffix_
         for batch in batches:
             for key, text, found in zip(*[batch.column(c) for c in range(3)]):
                 raw, key = text.as_py().encode("utf-8", "replace"), key.as_py()
-                for segment in found.as_py():
-                    start, width, before, lone = (segment[c] for c in ("start", "width", "before", "lone"))
-                    if segment["many"]:
+                for start, width, before, lone, many in map(_unpacked, found.as_py()):
+                    if many:
                         windows += [(raw[at:at + WINDOW], key, at if lone else -1)
                                     for at in range(start, start + width)]
                     else:
@@ -256,8 +275,11 @@ def _partly_equal(runs: list[dict]) -> list[tuple[int, int, int]]:
 
 def _merged(table: pa.Table) -> pa.Table:
     """Repeated windows that the runs of one merge task show."""
-    runs = table.to_pylist()
-    found = _equal_windows(runs) if runs[0]["merge"] >= 0 else _partly_equal(runs)
+    rows = table.to_pylist()
+    runs = [r for r in rows if r["keys"] is not None]
+    found = [(r["key"], r["start"], r["width"]) for r in rows if r["keys"] is None]
+    if runs:
+        found += _equal_windows(runs) if runs[0]["merge"] >= 0 else _partly_equal(runs)
     found = _ranges(*np.array(found, np.int64).reshape(-1, 3).T)
     return pa.table({"key": pa.array([f[0] for f in found], pa.int64()),
                      "start": pa.array([f[1] for f in found], pa.int32()),
@@ -282,16 +304,15 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     mixed = kinds.groupBy("part").agg((F.count("*") > GROUP).alias("many"), F.count("*").alias("kinds"))
     unsure = kinds.join(mixed.where("kinds > 1"), "part").select("one.*", (F.col("n") == 1).alias("lone"), "many")
     wanted = stored(unsure.groupBy("key").agg(
-        F.collect_list(F.struct("start", "width", "before", "lone", "many")).alias("found"),
+        F.collect_list(_packed("start", "width", "before", F.col("lone").cast("int"),
+                               F.col("many").cast("int"))).alias("found"),
         F.sum(F.when(F.col("many"), F.col("width"))).alias("windows"),
         F.count_if(~F.col("many")).alias("suffixes")), "wanted")
     rows = wanted.agg(F.sum("windows"), F.sum("suffixes")).first()
     merges = [1 + (n or 0) // MERGE_ROWS for n in rows]
-    runs = stored(_sorted_runs(docs, wanted.select("key", "found"), *merges), "runs")
-    merged = runs.where("merge is not null").groupBy("merge").applyInArrow(
-        _merged, "key long, start int, width int")
-    return (whole.select("key", "start", "width").union(merged)
-            .union(runs.where("key is not null").select("key", "start", "width")))
+    runs = _sorted_runs(docs, wanted.select("key", "found"), *merges)
+    return whole.select("key", "start", "width").union(
+        runs.groupBy("merge").applyInArrow(_merged, "key long, start int, width int"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -308,19 +329,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                        F.xxhash64(docs["doc_id"], text).alias("key"))
 
     def joined(batches):
-        schema = pa.schema([("key", pa.int64()), ("found", pa.list_(pa.struct(
-            [("start", pa.int32()), ("width", pa.int32())])))])
+        schema = pa.schema([("key", pa.int64()), ("found", pa.list_(pa.int64()))])
         for batch in batches:
             out = []
             for row in batch.to_pylist():
                 starts, widths = (np.array([f[c] for f in row["found"]]) for c in ("start", "width"))
                 ranges = _ranges(np.full(len(starts), row["key"]), starts, widths)
-                out.append({"key": row["key"], "found": [{"start": s, "width": w} for _, s, w in ranges]})
+                out.append({"key": row["key"], "found": [s << 32 | w for _, s, w in ranges]})
             yield pa.RecordBatch.from_pylist(out, schema)
 
     repeated_windows(docs.select("key", "text"), folder).groupBy("key").agg(
         F.collect_list(F.struct("start", "width")).alias("found")).mapInArrow(
-        joined, "key long, found array<struct<start: int, width: int>>").write.parquet(f"{folder}/found")
+        joined, "key long, found array<long>").write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
 
     def cut(batches):
@@ -329,9 +349,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for doc_id, text, places in zip(*[batch.column(c) for c in range(3)]):
                 raw = text.as_py().encode("utf-8", "replace")
                 edges = np.zeros(len(raw) + 1, np.int64)
-                for place in places.as_py():
-                    edges[min(place["start"], len(raw))] += 1
-                    edges[min(place["start"] + place["width"] + WINDOW - 1, len(raw))] -= 1
+                for start, width in [(p >> 32, p & (1 << 32) - 1) for p in places.as_py()]:
+                    edges[min(start, len(raw))] += 1
+                    edges[min(start + width + WINDOW - 1, len(raw))] -= 1
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
