@@ -91,7 +91,7 @@ def template_word_counts(docs: DataFrame, templates: dict[str, str]) -> dict[int
     def count(batches):
         total = np.zeros(len(known), np.int64)
         for batch in batches:
-            for _, texts in slices(batch.column(0).to_pylist()):
+            for _, texts in slices(batch.column(0)):
                 words = Words(texts, ALNUM).hashes
                 at = np.minimum(np.searchsorted(known, words), len(known) - 1)
                 total += np.bincount(at[known[at] == words], minlength=len(known))
@@ -170,7 +170,7 @@ def scan_licenses(docs: DataFrame, threshold: float = 0.85, phrases: dict[str, s
     def scan(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for begin, texts in slices(batch.column(1).to_pylist()):
+            for begin, texts in slices(batch.column(1)):
                 columns = [ids[begin:begin + len(texts)], *zip(*scan_slice(texts))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(columns, types)], names=names)

@@ -71,7 +71,7 @@ def _all_segments(docs: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             keys = np.array(batch.column(0).to_pylist(), np.int64)
-            for begin, texts in slices(batch.column(1).to_pylist()):
+            for begin, texts in slices(batch.column(1)):
                 text, start, width, before, part, code = segments(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.view(np.int64)), pa.array(code.view(np.int64)),
@@ -315,12 +315,12 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
         runs.groupBy("merge").applyInArrow(_merged, "key long, start int, width int"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     """Cut repeated 200-byte strings out of every text of ``docs`` (doc_id, text).
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the bytes that
-    are left) and text, without characters that a cut has split.  Every
-    occurrence goes, the first included; strings are judged on the input.  A
+    are left) and, ``with_text``, text without characters that a cut has split.
+    Every occurrence goes, the first included; strings are judged on the input.  A
     null text is empty.  Repeated rows are copies of each other.
     """
     folder = work_path(docs.sparkSession, "repeated_text")
@@ -343,34 +343,38 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         joined, "key long, found array<long>").write.parquet(f"{folder}/found")
     found = docs.sparkSession.read.parquet(f"{folder}/found")
 
+    names = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    names += ", text string" if with_text else ""
+    schema = pa.schema([(n.split()[0], pa.int64() if n.endswith("long") else pa.string())
+                        for n in names.split(", ")])
+
+    def without(raw: bytes, places: list[int]) -> tuple:
+        edges = np.zeros(len(raw) + 1, np.int64)
+        for start, width in [(p >> 32, p & (1 << 32) - 1) for p in places]:
+            edges[min(start, len(raw))] += 1
+            edges[min(start + width + WINDOW - 1, len(raw))] -= 1
+        gone = np.cumsum(edges[:-1]) > 0
+        kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+        spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+        return (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(),
+                *([kept.decode("utf-8", "ignore")] if with_text else []))
+
     def cut(batches):
         for batch in batches:
-            out = []
-            for doc_id, text, places in zip(*[batch.column(c) for c in range(3)]):
-                raw = text.as_py().encode("utf-8", "replace")
-                edges = np.zeros(len(raw) + 1, np.int64)
-                for start, width in [(p >> 32, p & (1 << 32) - 1) for p in places.as_py()]:
-                    edges[min(start, len(raw))] += 1
-                    edges[min(start + width + WINDOW - 1, len(raw))] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((doc_id.as_py(), len(raw), int(gone.sum()), spans,
-                            hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-            types = [pa.int64()] * 4 + [pa.string()] * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
-
-    changed = _with_lists(docs, found).select("doc_id", "text", "found").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
+            ids, places = batch.column(0).to_pylist(), batch.column(2)
+            for begin, texts in slices(batch.column(1)):
+                out = [(ids[k], *without(raw, places[k].as_py())) for k, raw in enumerate(texts, begin)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)],
+                                                 schema=schema)
+
+    changed = _with_lists(docs, found).select("doc_id", "text", "found").mapInArrow(cut, names)
     same = docs.join(few_or_joined(found.select("key")), "key", "left_anti").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
         F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"),
-        "text")
+        *(["text"] if with_text else []))
     return changed.union(same)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document, as counts and a digest."""
-    return remove_repeats(read_table(spark, root, "documents")).drop("text")
+    return remove_repeats(read_table(spark, root, "documents"), with_text=False)

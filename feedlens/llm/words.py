@@ -7,9 +7,10 @@ task.  Distinct words share a hash with a chance of about 2^-57 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Words are runs of anything but ASCII white space.
 NON_SPACE = np.ones(256, bool)
@@ -72,11 +73,13 @@ class Words:
         self.bounds = np.searchsorted(starts, offsets)
 
 
-def slices(texts: list, max_bytes: int = 1 << 21) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a batch into runs of whole texts of about ``max_bytes``, so memory
-    follows the slice and not the batch.  Null counts as empty."""
+def slices(texts: Iterable, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a batch (strings or an Arrow column) into runs of whole texts of about
+    ``max_bytes``, so memory follows the slice and not the batch.  Null counts
+    as empty."""
     begin, size, run = 0, 0, []
     for i, text in enumerate(texts):
+        text = text.as_py() if isinstance(text, pa.Scalar) else text
         raw = b"" if text is None else text.encode("utf-8", "replace")
         if run and size + len(raw) > max_bytes:
             yield begin, run
