@@ -31,10 +31,10 @@ SHINGLE = 5
 #: Similar: 100 * shared >= PERCENT * united.
 PERCENT = 75
 _WEIGHTS = np.random.default_rng(77).integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-#: Shingle frequencies are counted in 2^20 groups, in blocks of 2^14.
-_FREQUENCY_BITS, _BLOCK_BITS = 20, 14
+#: Shingle frequencies are counted in 2^22 groups, in blocks of 2^16.
+_FREQUENCY_BITS, _BLOCK_BITS = 22, 16
 #: More documents with the same rare shingle than this form a cluster.
-FEW = 16
+FEW = 64
 #: Documents in one part of a cluster (a tree holds two parts), and in a node.
 PART_ROWS, NODE_ROWS = 2_000, 32
 
@@ -115,15 +115,15 @@ def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def _frequencies(docs: DataFrame) -> np.ndarray:
     """Order of magnitude of each group's shingle count over all documents: a
-    table of one megabyte, summed in two steps so that no task gets the counts
-    of all others."""
+    table of four megabytes, summed in two steps so that no task gets the
+    counts of all others.  It only ranks shingles, so a task counts to 255."""
     def count(batches):
         total = np.zeros(1 << _FREQUENCY_BITS, np.uint32)
         for batch in batches:
-            for _, texts in slices(batch.column(0).to_pylist()):
+            for _, texts in slices(batch.column(0)):
                 high = np.concatenate(shingle_sets(texts)) >> np.uint64(64 - _FREQUENCY_BITS)
                 total += np.bincount(high.astype(np.int64), minlength=len(total)).astype(np.uint32)
-        blocks = total.reshape(-1, 1 << _BLOCK_BITS)
+        blocks = np.minimum(total, 255).astype(np.uint32).reshape(-1, 1 << _BLOCK_BITS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])],
             names=["block", "counts"])
@@ -139,7 +139,7 @@ def _frequencies(docs: DataFrame) -> np.ndarray:
         blocks = blocks.groupBy(*keys).applyInArrow(
             add, "block int, counts binary").withColumn("part", F.pmod(F.spark_partition_id(), F.lit(256)))
     counts = b"".join(r["counts"] for r in sorted(blocks.collect(), key=lambda r: r["block"]))
-    return np.log2(np.frombuffer(counts, np.uint32) + 1.0).astype(np.uint8)
+    return (4 * np.log2(np.frombuffer(counts, np.uint32) + 1.0)).astype(np.uint8)
 
 
 def _profiles(docs: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     def profile(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for begin, texts in slices(batch.column(1).to_pylist()):
+            for begin, texts in slices(batch.column(1)):
                 sets = shingle_sets(texts)
                 codes = [int(mix(s + np.uint64(9)).sum(dtype=np.uint64)) - 2**63 if len(s) else 0 for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -172,7 +172,7 @@ def _rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def emit(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for begin, texts in slices(batch.column(1).to_pylist()):
+            for begin, texts in slices(batch.column(1)):
                 sets = shingle_sets(texts)
                 kept = [rarest(s) for s in sets]
                 times = list(map(len, kept))
@@ -284,7 +284,7 @@ def _cluster_links(members: DataFrame, profiles: DataFrame, docs: DataFrame) ->
     def link(batches):
         for group in _groups(batches, 3):
             ids, sets = group.column(3).to_pylist(), []
-            for _, texts in slices(group.column(4).to_pylist()):
+            for _, texts in slices(group.column(4)):
                 sets += shingle_sets(texts)
             yield _pairs([(ids[a], ids[b]) for a, b in tree_links(sets)])
 
