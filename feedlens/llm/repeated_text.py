@@ -32,7 +32,7 @@ from feedlens.sources.tables import read_table
 WINDOW, PART = 200, 24
 _PLACE_BITS = 28
 #: Suffixes sorted into one run, and suffixes merged in one task, about.
-RUN_ROWS, MERGE_ROWS = 50_000, 200_000
+RUN_ROWS, MERGE_ROWS = 20_000, 50_000
 #: Most segments with a common part that are compared in pairs.
 GROUP = 256
 
