@@ -153,7 +153,8 @@ def _window_runs(windows: list[tuple[bytes, int, int]], merges: int) -> list[dic
         first = np.flatnonzero(~again)
         out.append({"merge": merge, "keys": keys[first].tobytes(), "places": starts[first].tobytes(),
                     "shared": shared[first].astype(np.uint8).tobytes(),
-                    "rest": front_coded([strings[k] for k in first], shared[first])})
+                    "rest": pa.compress(front_coded([strings[k] for k in first], shared[first]), "zstd",
+                                        asbytes=True)})
     keys, starts = map(np.concatenate, zip(*answered))
     return out + [{"key": key, "start": start, "width": width, "merge": key % merges}
                   for key, start, width in _ranges(keys, starts, np.ones(len(starts), int))]
@@ -172,7 +173,7 @@ def _suffix_runs(suffixes: list[tuple], merges: int) -> list[dict]:
         out.append({"merge": merge, "keys": np.array([s[2] for s in run]).tobytes(),
                     "places": np.array([s[3] for s in run], np.int32).tobytes(),
                     "left": b"".join([s[1] for s in run]), "shared": shared.astype(np.uint8).tobytes(),
-                    "rest": front_coded(strings, shared)})
+                    "rest": pa.compress(front_coded(strings, shared), "zstd", asbytes=True)})
     return out
 
 
@@ -203,12 +204,19 @@ def _sorted_runs(docs: DataFrame, wanted: DataFrame, window_merges: int, suffix_
     return _with_lists(docs, wanted).select("key", "text", "found").mapInArrow(sort, _RUN_SQL)
 
 
+def _coded(run: dict) -> tuple[list[int], bytes]:
+    """A run as its merge reads it."""
+    shared = list(run["shared"])
+    size = WINDOW * len(shared) - sum(shared)
+    return shared, pa.decompress(run["rest"], size, "zstd", asbytes=True)
+
+
 def _equal_windows(runs: list[dict]) -> list[tuple[int, int, int]]:
     """(key, start, 1) of the windows that occur in more than one run."""
     keys = [np.frombuffer(r["keys"], np.int64) for r in runs]
     starts = [np.frombuffer(r["places"], np.int32) for r in runs]
     found, before = [], None
-    for run, index, shared in merge_runs(WINDOW, [(list(r["shared"]), r["rest"]) for r in runs]):
+    for run, index, shared in merge_runs(WINDOW, list(map(_coded, runs))):
         if shared == WINDOW:
             found += [before, (run, index)] if before else [(run, index)]
             before = None
@@ -263,7 +271,7 @@ def _partly_equal(runs: list[dict]) -> list[tuple[int, int, int]]:
             found = _agreeing(shared_, np.array([places[r][i] for r, i in group]), left)
             out.extend((int(keys[group[k][0]][group[k][1]]), start, width) for k, start, width in found)
 
-    for run, index, shared in merge_runs(WINDOW, [(list(r["shared"]), r["rest"]) for r in runs]):
+    for run, index, shared in merge_runs(WINDOW, list(map(_coded, runs))):
         if shared < PART:
             settle()
             group, shared_ = [], []
