@@ -34,29 +34,32 @@ FLAT_SCHEMA = f"id string, name string, text string, lang string, {CORRUPT} stri
 
 _BOM_AND_SPACE = r"^\x{FEFF}?\s*|\s+$"
 _SPACE = r"^\s+|\s+$"
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def trimmed(value: Column, drop_bom: bool = True) -> Column:
     return F.regexp_replace(value, _BOM_AND_SPACE if drop_bom else _SPACE, "")
 
 
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is one well-formed JSON object, whatever its fields.
+
+    The parser stops after the first value, so the text is read as an array's
+    first item: what follows the object would spoil the second.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<struct<_end: int>>",
+                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(text.startswith("{") & (F.size(items) == 2) & (F.get(items, F.lit(1))["_end"] == 1),
+                      F.lit(False))
+
+
 def parse_object(text: Column, schema: str) -> Column:
     """Parse ``text`` with ``schema``; null unless it is one JSON object."""
     parsed = F.from_json(text, schema, {"mode": "PERMISSIVE",
                                         "columnNameOfCorruptRecord": CORRUPT})
     # ``text`` and the parse are read through ``when``; callers give ``text``
     # its own column so the trimming is not repeated.
-    return F.when(text.startswith("{"), parsed).alias("_p")
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object, whatever its fields."""
-    probe = F.from_json(text, f"{CORRUPT} string", {"mode": "PERMISSIVE",
-                                                    "columnNameOfCorruptRecord": CORRUPT})
-    # Text starting with "{" always parses to a struct; only its corrupt
-    # field tells a malformed line.
-    return F.coalesce(text.startswith("{") & probe[CORRUPT].isNull(), F.lit(False))
+    return F.when(is_json_object(text), parsed).alias("_p")
 
 
 def valid_id(raw: Column) -> Column:

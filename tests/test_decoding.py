@@ -85,3 +85,13 @@ def test_sampled_inference_falls_back_when_the_sample_is_empty(spark):
     lines = _lines(spark, ['{"id":1,"text":"a","user":{"screenName":"s"}}'])
     ddl = infer_line_schema(lines, ratio=0.0001)
     assert "`text`" in ddl and "`screenName`" in ddl
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    # Made-up lines, most of them deliberately malformed.
+    lines = ['{"id":1}', ' {"id":2,"x":{"a":[1,2]}} ', '{"id":1} trailing', '{"id":1}{"id":2}', "{'id':1}",
+             '{"id":1,"x":NaN}', '{"id":1},{"id":2}', '{"id":1', "[1]", "null", "", '{"id":"5\\n"}']
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_no long, value string").selectExpr(
+        "'p' AS path", "line_no", "value")
+    got = {r["line_no"]: (r["is_record"], r["status_id"]) for r in parse_status_lines(rows).collect()}
+    assert {k: v for k, v in got.items() if v[0]} == {0: (True, 1), 1: (True, 2), 11: (True, None)}
