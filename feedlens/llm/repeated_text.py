@@ -71,7 +71,7 @@ def _all_segments(docs: DataFrame) -> DataFrame:
     def cut(batches):
         for batch in batches:
             keys = np.array(batch.column(0).to_pylist(), np.int64)
-            for begin, texts in slices(batch.column(1)):
+            for begin, texts in slices(batch.column(1), 1 << 18):
                 text, start, width, before, part, code = segments(texts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(part.view(np.int64)), pa.array(code.view(np.int64)),
