@@ -175,9 +175,13 @@ def train(trees: list[list[Block]], labels: list[list[int]], steps: int = 250, r
 
 
 def train_on_pages(pages: DataFrame, max_pages: int = 250) -> TextModel:
-    """Train on up to ``max_pages`` pages (html) that mark their own article."""
-    marked = pages.select("html").where(F.lower("html").rlike("<(article|main)[ >]"))
-    rows = marked.orderBy(F.xxhash64("html")).limit(max_pages).collect()
+    """Train on up to ``max_pages`` different pages (html) that mark their own article."""
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
+    # Every task sends its best rows to the driver, so all but about 8 * max_pages are left out before.
+    share = min(1.0, 8 * max_pages / max(1, marked.count()))
+    place = F.pmod(F.xxhash64(*pages.columns), F.lit(1_000_000_000))
+    some = marked.where(place < int(share * 1_000_000_000)).select("html").distinct()
+    rows = some.orderBy(F.xxhash64("html")).limit(max_pages).collect()
     trees = [read_page(r["html"])[0] for r in rows]
     known = [(t, y) for t in trees if (y := landmark_labels(t))]
     if not known:
