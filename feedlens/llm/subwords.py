@@ -14,10 +14,12 @@ import os
 import re
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.llm.words import slices
 from feedlens.sources.tables import read_table
 
 SPACE = "▁"
@@ -207,14 +209,14 @@ def encode_documents(docs: DataFrame, model_path: str, keep_ids: bool = False) -
     def encode(batches):
         codec = codec_for(model)
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, decoded = codec.round_trip(text.as_py() or "")
-                row = (doc_id, ids.count(" ") + 1, digest(ids), digest(decoded))
-                out.append(row + ((list(map(int, ids.split())), decoded) if keep_ids else ()))
-            columns = list(zip(*out)) or [()] * len(schema)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            for begin, texts in slices(batch.column(1), 1 << 20):
+                out = []
+                for doc_id, text in zip(batch.column(0).slice(begin, len(texts)).to_pylist(), texts):
+                    ids, decoded = codec.round_trip(text.decode("utf-8"))
+                    row = (doc_id, ids.count(" ") + 1, digest(ids), digest(decoded))
+                    out.append(row + ((np.array(ids.split(" "), np.int32), decoded) if keep_ids else ()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     return docs.select(docs["doc_id"].cast("long"), docs["text"]).mapInArrow(encode, names)
 
