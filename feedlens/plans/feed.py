@@ -8,7 +8,6 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlens.operators import feed as fd
 from feedlens.operators import languages as lg
@@ -80,12 +79,8 @@ def sampled_schema_scan(spark: SparkSession, root: str, ratio: float = 0.1) -> D
                          *[F.col("record").getField(f).alias(f) for f in fields])
 
 
-def _field(struct_type: T.DataType, *names: str) -> bool:
-    for name in names:
-        if not isinstance(struct_type, T.StructType) or name not in struct_type.fieldNames():
-            return False
-        struct_type = struct_type[name].dataType
-    return True
+#: What the exploration returns of each record, whatever the sample holds.
+_EXPLORED = "STRUCT<lang: STRING, text: STRING, user: STRUCT<screenName: STRING>>"
 
 
 def archive_exploration(spark: SparkSession, root: str, ratio: float = 0.1,
@@ -98,21 +93,10 @@ def archive_exploration(spark: SparkSession, root: str, ratio: float = 0.1,
     en/fr/es records: source path and line, language, author handle, text.
     """
     lines = read_table(spark, root, "status_lines", spread_rows=True)
-    ddl = infer_line_schema(lines, ratio)
-    parsed = parse_with_schema(lines, ddl)
-    parsed.select("record").printSchema()
-    rtype = parsed.schema["record"].dataType
-
-    def field(*names: str):
-        if _field(rtype, *names):
-            return F.col("record." + ".".join(names))
-        return F.lit(None)
-
-    rows = parsed.where("is_record").select(
+    parse_with_schema(lines, infer_line_schema(lines, ratio)).select("record").printSchema()
+    rows = parse_with_schema(lines, _EXPLORED).where("is_record").select(
         F.col("path").alias("source_path"), F.col("line_no").alias("source_line_no"),
-        field("lang").cast("string").alias("lang"),
-        field("user", "screenName").cast("string").alias("screen_name"),
-        field("text").cast("string").alias("text"))
+        "record.lang", F.col("record.user.screenName").alias("screen_name"), "record.text")
     complete = (F.col("lang").isin(list(langs)) & F.col("screen_name").isNotNull()
                 & F.col("text").isNotNull())
     by_lang = reuse_small(rows.groupBy("lang").agg(

@@ -75,12 +75,9 @@ def infer_line_schema(lines: DataFrame, ratio: float = 0.1, seed: int = 17,
                       column: str = "value") -> str:
     """DDL of the object schema inferred from a ``ratio`` sample of lines.
 
-    A sample holding no JSON object (a small or mostly broken input) would
-    give an empty schema, so inference then falls back to every line.
+    A sample without any JSON object gives a schema without fields.
     """
     found = _object_schema(lines.sample(fraction=ratio, seed=seed), column)
-    if found is None and ratio < 1.0:
-        found = _object_schema(lines, column)
     return _variant_type_to_ddl(found) if found else "STRUCT<>"
 
 
