@@ -31,12 +31,12 @@ def _run(args) -> None:
 
 
 def _capture(args) -> None:
-    from feedlens.operators.tracking import stream_terms
+    from feedlens.operators.tracking import normalized_terms
     from feedlens.sources.json_archive import feed_file_lines
     from feedlens.streaming import jobs
     spark = build_session(app_name="feedlens-capture", master=args.master)
     lines = feed_file_lines(spark, args.feed, stream=True)
-    terms = stream_terms(spark.read.parquet(args.terms))
+    terms = normalized_terms(spark.read.parquet(args.terms))
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
     query = jobs.capture_tracked_lines(lines, terms, args.archive, args.checkpoint, trigger)
     query.awaitTermination()

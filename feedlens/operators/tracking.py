@@ -1,31 +1,20 @@
-"""Matching statuses against a tracked-term list.
+"""Matching statuses against a tracked-term list of any length.
 
 Terms are normalised (trimmed, lower-cased, inner whitespace collapsed);
 empty terms are ignored and terms equal after normalising are one term.
 
-Two plans:
-
-* Up to ``INLINE_TERM_LIMIT`` terms (a tracking list is small by nature)
-  are collected once, a checked and bounded list, and become one literal
-  in a per-row expression: no join, no shuffle, and usable on a stream.
-* Longer lists are matched by a hash join of text tokens against term
-  words, counting matched words per row and term; the word side is
-  broadcast only below ``BROADCAST_TERM_LIMIT`` terms, otherwise Spark
-  shuffles it (adaptive execution splits a hot word).
+A text's tokens meet the longest word of each term in a hash join, and the
+term's other words are looked up among the tokens of the joined row.  Spark
+sends a short list to every task and shuffles a long one.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.terms import normalize_term, term_words, text_tokens
 
-INLINE_TERM_LIMIT = 400
-BROADCAST_TERM_LIMIT = 100_000
-
 
 def normalized_terms(track_terms: DataFrame) -> DataFrame:
     """One row per usable term: term, term_ids (ascending) and words."""
@@ -35,117 +24,45 @@ def normalized_terms(track_terms: DataFrame) -> DataFrame:
             .withColumn("words", term_words("term")))
 
 
-def collect_terms(terms: DataFrame, limit: int = INLINE_TERM_LIMIT) -> list[tuple[str, list[str]]] | None:
-    """The (term, words) list, or None when it holds more than ``limit`` terms."""
-    rows = terms.select("term", "words").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted((r["term"], list(r["words"])) for r in rows)
-
+def matches(df: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` once for each term they match, with the term as
+    ``_term`` and a number per row as ``_row``.  Null text matches nothing.
 
-def stream_terms(track_terms: DataFrame, limit: int = INLINE_TERM_LIMIT) -> list[tuple[str, list[str]]]:
-    """The term list for a streaming filter, read once when the stream starts.
-
-    A stream matches with the inline expression only, so a list above
-    ``limit`` is refused rather than silently collected.
+    ``terms`` comes from :func:`normalized_terms`.
     """
-    terms = collect_terms(normalized_terms(track_terms), limit)
-    if terms is None:
-        raise ValueError(f"more than {limit} tracked terms; raise the limit explicitly")
-    return terms
-
-
-def _tokens_column(df: DataFrame, text: str) -> DataFrame:
-    # A generator keeps the token array evaluated once per row, even though
-    # the match expression refers to it inside lambdas.
-    return df.select("*", F.explode(F.array(text_tokens(text))).alias("_tokens"))
+    # A generator keeps the token array evaluated once per row.
+    rows = df.select("*", F.monotonically_increasing_id().alias("_row"),
+                     F.explode(F.array(text_tokens(text))).alias("_tokens"))
+    by_length = F.transform("words", lambda w: F.struct(F.length(w).alias("length"), w.alias("word")))
+    keys = terms.select(F.col("term").alias("_term"), F.col("words").alias("_words"),
+                        F.array_max(by_length)["word"].alias("_word"))
+    return (rows.select("*", F.explode("_tokens").alias("_word")).join(keys, "_word")
+            .where(F.size(F.array_except("_words", "_tokens")) == 0)
+            .select(*df.columns, "_row", "_term"))
 
 
-def matched_terms_expr(terms: list[tuple[str, list[str]]]):
-    """Array of the terms whose words all occur in ``_tokens``."""
-    if not terms:
-        return F.array().cast("array<string>")
-    # One JSON literal, folded to a constant when the plan is optimised.
-    text = json.dumps([{"term": t, "words": words} for t, words in terms], ensure_ascii=False)
-    table = F.from_json(F.lit(text), "array<struct<term:string,words:array<string>>>")
-    hits = F.filter(table, lambda e: F.forall(e["words"],
-                                              lambda w: F.array_contains(F.col("_tokens"), w)))
-    return F.transform(hits, lambda e: e["term"])
-
-
-def filter_tracked(df: DataFrame, terms: list[tuple[str, list[str]]] | None,
-                   text: str = "text", keep_all_when_empty: bool = True) -> DataFrame:
-    """Rows whose text matches any term.
+def filter_tracked(df: DataFrame, terms: DataFrame, text: str = "text",
+                   keep_all_when_empty: bool = True) -> DataFrame:
+    """Rows of ``df`` whose text matches any term.
 
     With an empty list a capture keeps every row (``keep_all_when_empty``),
-    while a count of tracked rows finds none.  Null text matches nothing.
-    ``terms`` must be the inline list from :func:`collect_terms`.
+    while a count of tracked rows finds none.  On a stream, call it per
+    micro-batch.
     """
-    if not terms:
-        return df if keep_all_when_empty else df.where(F.lit(False))
-    tokens = _tokens_column(df, text)
-    return tokens.where(F.size(matched_terms_expr(terms)) > 0).drop("_tokens")
-
-
-def term_hits_inline(df: DataFrame, terms: list[tuple[str, list[str]]], text: str = "text") -> DataFrame:
-    """(term, statuses) for terms with at least one matching row."""
-    tokens = _tokens_column(df.select(text), text)
-    matched = tokens.select(F.explode(matched_terms_expr(terms)).alias("term"))
-    return matched.groupBy("term").agg(F.count(F.lit(1)).alias("statuses"))
+    if keep_all_when_empty and terms.isEmpty():
+        return df
+    return matches(df, terms, text).dropDuplicates(["_row"]).select(*df.columns)
 
 
-def term_hits_joined(df: DataFrame, terms: DataFrame, text: str = "text",
-                     broadcast_limit: int = BROADCAST_TERM_LIMIT) -> DataFrame:
-    """(term, statuses) by joining text tokens with term words.
-
-    Rows get an id, their distinct tokens meet the term words in a join, and
-    a row matches a term when all the term's words were found.
-    """
-    rows = df.select(F.monotonically_increasing_id().alias("_row"), text)
-    tokens = rows.select("_row", F.explode(text_tokens(text)).alias("word"))
-    words = terms.select("term", F.size("words").alias("n_words"),
-                         F.explode("words").alias("word"))
-    n_terms = terms.limit(broadcast_limit + 1).count()
-    if n_terms <= broadcast_limit:
-        words = F.broadcast(words)
-    found = tokens.join(words, "word").groupBy("_row", "term", "n_words").agg(
-        F.count(F.lit(1)).alias("found"))
-    return (found.where(F.col("found") == F.col("n_words"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("statuses")))
-
-
-def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text",
-              inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
     """Per normalised term: term, term_ids and the number of matching rows (0 if none)."""
     terms = normalized_terms(track_terms)
-    inline = collect_terms(terms, inline_limit)
-    if inline is not None:
-        hits = term_hits_inline(df, inline, text) if inline else None
-    else:
-        hits = term_hits_joined(df, terms, text)
-    base = terms.select("term", "term_ids")
-    if hits is None:
-        return base.withColumn("statuses", F.lit(0).cast("bigint"))
-    # The term list is small on the inline path; on the join path both sides
-    # are keyed by term and the planner picks the strategy.
-    return (base.join(hits, "term", "left")
+    hits = (matches(df.select(text), terms, text).groupBy(F.col("_term").alias("term"))
+            .agg(F.count(F.lit(1)).alias("statuses")))
+    return (terms.select("term", "term_ids").join(hits, "term", "left")
             .select("term", "term_ids", F.coalesce("statuses", F.lit(0)).cast("bigint").alias("statuses")))
 
 
-def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text",
-                 inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``df`` whose text matches any tracked term (none if no term)."""
-    terms = normalized_terms(track_terms)
-    inline = collect_terms(terms, inline_limit)
-    if inline is not None:
-        return filter_tracked(df, inline, text, keep_all_when_empty=False)
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    tokens = rows.select("_row", F.explode(text_tokens(text)).alias("word"))
-    words = terms.select("term", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    if terms.limit(BROADCAST_TERM_LIMIT + 1).count() <= BROADCAST_TERM_LIMIT:
-        words = F.broadcast(words)
-    matched = (tokens.join(words, "word").groupBy("_row", "term", "n_words")
-               .agg(F.count(F.lit(1)).alias("found"))
-               .where(F.col("found") == F.col("n_words"))
-               .select("_row").distinct())
-    return rows.join(matched, "_row", "left_semi").drop("_row")
+    return filter_tracked(df, normalized_terms(track_terms), text, keep_all_when_empty=False)

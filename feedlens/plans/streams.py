@@ -42,7 +42,7 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def _terms(spark: SparkSession, root: str):
-    return tr.stream_terms(read_table(spark, root, "track_terms"))
+    return tr.normalized_terms(read_table(spark, root, "track_terms"))
 
 
 def stream_status_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def stream_track_filter(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "stream_track_filter")
     _run(jobs.filter_tracked_statuses(stream_table(spark, root, "statuses", spread_rows=True),
                                       _terms(spark, root), out, ckpt, CATCH_UP))
-    return spark.read.parquet(out)
+    return read_batches(spark, out).drop("batch_id")
 
 
 def stream_language_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -124,10 +124,13 @@ def stream_top_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_tracked_language_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running per-language counts of statuses matching tracked terms."""
+    """Running per-language counts of statuses matching tracked terms: one
+    stream keeps the matching statuses, a second one counts what it kept."""
+    kept, kept_ckpt = _folders(spark, "stream_tracked_language_counts")
+    _run(jobs.filter_tracked_statuses(stream_table(spark, root, "statuses", spread_rows=True),
+                                      _terms(spark, root), kept, kept_ckpt, CATCH_UP, keep_all_when_empty=False))
     out, ckpt = _folders(spark, "stream_tracked_language_counts")
-    tracked = tr.filter_tracked(stream_table(spark, root, "statuses", spread_rows=True).select("lang", "text"),
-                                _terms(spark, root), keep_all_when_empty=False)
+    tracked = spark.readStream.schema(spark.read.parquet(kept).schema).parquet(kept)
     _run(jobs.running_counts(tracked.select("lang"), "lang", out, ckpt, CATCH_UP))
     return jobs.current_counts(spark, out, "lang")
 

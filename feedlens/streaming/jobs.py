@@ -84,13 +84,13 @@ def current_table(spark, output: str) -> DataFrame:
     return sinks.latest_per_key(log_rows, ["status_id"], ["batch_time", "path", "line_no"])
 
 
-def _tracked_records(lines: DataFrame, terms) -> DataFrame:
+def _tracked_records(lines: DataFrame, terms: DataFrame) -> DataFrame:
     parsed = parse_status_lines(lines, keep_value=True)
     strings = parsed.where(F.col("is_record") & F.coalesce(F.col("text_is_string"), F.lit(False)))
     return tr.filter_tracked(strings, terms)
 
 
-def capture_tracked_lines(lines: DataFrame, terms, archive: str, checkpoint: str,
+def capture_tracked_lines(lines: DataFrame, terms: DataFrame, archive: str, checkpoint: str,
                           trigger: dict | None = None, show: int = 10) -> StreamingQuery:
     """Keep feed records whose text matches a tracked term and archive their
     original lines, one JSON-lines file per micro-batch in its own folder
@@ -126,7 +126,7 @@ def _json_lines(df: DataFrame) -> DataFrame:
                      .alias("value"))
 
 
-def capture_tracked_typed(lines: DataFrame, terms, archive: str, checkpoint: str,
+def capture_tracked_typed(lines: DataFrame, terms: DataFrame, archive: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep matching records through the declared status fields and archive
     only those fields as JSON lines (nulls written), one file per batch."""
@@ -173,12 +173,15 @@ def archive_statuses(statuses: DataFrame, archive: str, checkpoint: str,
     return _start(writer, checkpoint, trigger, "archive_statuses")
 
 
-def filter_tracked_statuses(statuses: DataFrame, terms, output: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Statuses whose text matches a tracked term, to an exactly-once parquet sink."""
-    kept = tr.filter_tracked(statuses, terms).select("status_id", "captured_at", "lang", "text")
-    return _start(kept.writeStream.format("parquet").option("path", output),
-                  checkpoint, trigger, "filter_tracked_statuses")
+def filter_tracked_statuses(statuses: DataFrame, terms: DataFrame, output: str, checkpoint: str,
+                            trigger: dict | None = None, keep_all_when_empty: bool = True) -> StreamingQuery:
+    """Statuses whose text matches a tracked term, in one folder per micro-batch."""
+    def tracked(batch: DataFrame) -> DataFrame:
+        return tr.filter_tracked(batch.select("status_id", "captured_at", "lang", "text"), terms,
+                                 keep_all_when_empty=keep_all_when_empty)
+
+    writer = statuses.writeStream.foreachBatch(sinks.foreach_batch_dirs(output, transform=tracked))
+    return _start(writer, checkpoint, trigger, "filter_tracked_statuses")
 
 
 def running_counts(rows: DataFrame, key: str, output: str, checkpoint: str,

@@ -96,10 +96,10 @@ def test_stream_table_reads_single_file(spark):
 
 def test_capture_from_feed_files_survives_restart(spark, tmp_dir):
     """Raw feed files in, original lines of tracked statuses out, once each."""
-    from feedlens.operators.tracking import stream_terms
+    from feedlens.operators.tracking import normalized_terms
     from feedlens.sources.json_archive import feed_file_lines
     landing = os.path.join(tmp_dir, "landing")
-    terms = stream_terms(spark.createDataFrame([(1, "Kafka", None)],
+    terms = normalized_terms(spark.createDataFrame([(1, "Kafka", None)],
                                                "term_id long, term string, added_at timestamp"))
     # Made-up feed lines: two matching statuses, one other, one broken line.
     batches = {

@@ -1,12 +1,16 @@
-"""Tracked-term matching: inline and join plans agree; empty term lists."""
+"""Tracked-term matching: rules, lists of any length and empty lists."""
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from feedlens.operators import tracking as tr
 from feedlens.sources.tables import read_table
-from tests.conftest import assert_same_rows, data_dir, spark_rows
+from tests.conftest import data_dir
 
 # Made-up texts and terms for matching rules.
 TEXTS = ["Love #Java and Spark", "sparkle at home", "open SOURCE wins", "source open",
@@ -15,6 +19,11 @@ TERMS = [(1, " Spark "), (2, "java"), (3, "open  source"), (4, "#Berlin"), (5, "
          (6, "SPARK"), (7, "#été")]
 
 
+def _tokens(text):
+    found = regex.findall(r"[#@]?[\p{L}\p{N}_]+", (text or "").lower())
+    return {*found, *(t.lstrip("#@") for t in found)}
+
+
 def _frames(spark):
     texts = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, text string")
     terms = spark.createDataFrame([(i, t, None) for i, t in TERMS],
@@ -29,29 +38,24 @@ def test_term_hits_rules(spark):
                    "#berlin": ([4], 1), "#été": ([7], 1)}
 
 
-def test_join_plan_equals_inline_plan(spark):
-    statuses = read_table(spark, data_dir("sf0.01"), "statuses").select("text")
-    terms = tr.normalized_terms(read_table(spark, data_dir("sf0.01"), "track_terms"))
-    inline = tr.term_hits_inline(statuses, tr.collect_terms(terms))
-    joined = tr.term_hits_joined(statuses, terms, broadcast_limit=0)
-    assert_same_rows(spark_rows(joined), spark_rows(inline))
-
-
 def test_empty_term_list(spark):
     texts, terms = _frames(spark)
     empty = terms.where(F.col("term") == "")
     assert tr.tracked_rows(texts, empty).count() == 0
-    assert tr.filter_tracked(texts, tr.stream_terms(empty)).count() == len(TEXTS)
+    assert tr.filter_tracked(texts, tr.normalized_terms(empty)).count() == len(TEXTS)
     assert tr.term_hits(texts, empty).count() == 0
 
 
-def test_join_plan_rows_equal_inline_rows(spark):
-    root = data_dir("odd")
-    statuses = read_table(spark, root, "statuses").select("status_id", "lang", "text")
-    terms = read_table(spark, root, "track_terms")
-    inline = tr.tracked_rows(statuses, terms)
-    joined = tr.tracked_rows(statuses, terms, inline_limit=0)
-    assert_same_rows(spark_rows(joined), spark_rows(inline))
-    hits_inline = tr.term_hits(statuses, terms)
-    hits_joined = tr.term_hits(statuses, terms, inline_limit=0)
-    assert_same_rows(spark_rows(hits_joined), spark_rows(hits_inline))
+@pytest.mark.parametrize("n_terms", [10, 1000])
+def test_long_lists_match_like_a_plain_search(spark, n_terms):
+    statuses = read_table(spark, data_dir("sf0.01"), "statuses").select("lang", "text")
+    rows = [(r["lang"], _tokens(r["text"])) for r in statuses.collect()]
+    common = [w for w, _ in Counter(w for _, tokens in rows for w in tokens).most_common(n_terms + 40)][40:]
+    # Every third term has two words.
+    listed = [w if i % 3 else f"{w} {common[i // 2]}" for i, w in enumerate(common)]
+    terms = spark.createDataFrame(list(enumerate(listed)), "term_id long, term string")
+    wanted = {t: set(t.split(" ")) for t in listed}
+    hits = {r["term"]: r["statuses"] for r in tr.term_hits(statuses, terms).collect()}
+    assert hits == {t: sum(words <= tokens for _, tokens in rows) for t, words in wanted.items()}
+    found = Counter(r["lang"] for r in tr.tracked_rows(statuses, terms).collect())
+    assert found == Counter(lang for lang, tokens in rows if any(w <= tokens for w in wanted.values()))
