@@ -155,7 +155,7 @@ def capture_flat(lines: DataFrame, archive: str, checkpoint: str,
         return _json_lines(records)
 
     writer = lines.writeStream.foreachBatch(
-        sinks.foreach_batch_dirs(archive, fmt="text", files=1, transform=flat))
+        sinks.foreach_batch_dirs(archive, fmt="text", transform=flat))
     return _start(writer, checkpoint, trigger, "capture_flat")
 
 
