@@ -3,6 +3,9 @@
 Each stage gets the documents that the one before kept.  ``run`` writes every
 stage's result to the shared folder and reads it again, so a lost executor
 costs at most the stage at hand.
+
+The first stage numbers the rows (``row_id``), and the others find them again
+by that number, since several rows may have the same doc_id.
 """
 
 from __future__ import annotations
@@ -16,27 +19,33 @@ from feedlens.llm.contamination import find_passages
 from feedlens.llm.near_duplicates import link_documents
 from feedlens.llm.quality_rules import apply_quality_rules
 from feedlens.llm.repeated_text import remove_repeats
-from feedlens.llm.selection import without_documents
+from feedlens.llm.selection import by_row, with_row_ids, without_documents, without_rows
 from feedlens.llm.subwords import encode_documents
-from feedlens.session import work_path
+from feedlens.session import materialize_small, work_path
 from feedlens.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Number the rows and drop documents that fail the quality rules."""
+    docs = with_row_ids(docs)
     return without_documents(docs, apply_quality_rules(docs).where("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id."""
-    return without_documents(docs, link_documents(docs).where("component_id != doc_id"))
+    """Of near duplicates and repeated rows, keep the one with the smallest doc_id."""
+    groups = link_documents(by_row(docs)).select(F.col("doc_id").alias("row_id"), "component_id")
+    groups = materialize_small(groups.join(docs.select("row_id", "doc_id"), "row_id"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
+    return without_rows(docs, groups.join(kept, "row_id", "left_anti"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur more than once out of the texts."""
-    left = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("left"))
+    left = remove_repeats(by_row(docs)).where("n_removed > 0").select(
+        F.col("doc_id").alias("row_id"), F.col("text").alias("left"))
     text = F.coalesce("left", "text")
-    return (docs.join(left, "doc_id", "left")
+    return (docs.join(left, "row_id", "left")
             .withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns))
 
 
