@@ -3,7 +3,8 @@
 Everything is a DataFrame expression or aggregation.  The second rule fits a
 minimum-covariance-determinant estimate to the documents of each (language,
 source) pair: start from medians, keep the most central share of the
-documents, take their mean and covariance, and repeat.  Documents at a large
+documents, take their mean and covariance, and repeat.  Sources with few
+documents borrow from the estimate of their language.  Documents at a large
 Mahalanobis distance from the result are rejected.
 """
 
@@ -23,8 +24,13 @@ _INDEX_BITS = 24
 #: its own unit: shares that are nearly always 0 have no spread to estimate.
 FEATURES = {"word_length": 0.06, "symbols": 0.10, "duplicate_lines": 0.15, "repeated_words": 0.12}
 #: Share of documents that an estimate rests on, and the factor that makes
-#: their covariance that of all of them (four normal variables).
-CENTRAL_SHARE, CONSISTENCY = 0.75, 1.485
+#: their covariance that of all of them (four normal variables).  Half of them
+#: is the least share that outliers cannot make up as long as they are fewer.
+CENTRAL_SHARE, CONSISTENCY = 0.5, 2.109
+#: A source's estimate counts by its documents, that of its language as so many.
+LANGUAGE_WEIGHT = 20
+#: At most so many groups are sent to every task.
+_FEW_GROUPS = 100_000
 
 
 def _repeated_words(words: Column) -> Column:
@@ -122,24 +128,44 @@ def _factored(groups: DataFrame, floors: list[float]) -> DataFrame:
     return groups.drop(*[f"c_{i}{j}" for i in range(len(floors)) for j in range(i + 1)])
 
 
+def _with_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the estimate of their group."""
+    return rows.join(F.broadcast(groups) if groups.count() <= _FEW_GROUPS else groups, "group", how)
+
+
 def robust_estimates(rows: DataFrame, features: dict[str, float], steps: int = 4) -> DataFrame:
-    """Centre and covariance factor for each value of ``group`` in ``rows``."""
+    """Centre ``m_i``, covariance ``c_ij`` of the central documents and number
+    of documents ``n`` for each value of ``group`` in ``rows``."""
     names, floors = list(features), list(features.values())
-    centre = rows.groupBy("group").agg(
-        *[F.percentile_approx(n, 0.5).alias(f"m_{i}") for i, n in enumerate(names)])
-    start = [F.lit(0.0).alias(f"c_{i}{j}") for i in range(len(names)) for j in range(i + 1)]
-    groups = materialize_small(_factored(centre.select("*", *start), floors))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    groups = materialize_small(rows.groupBy("group").agg(
+        *[F.percentile_approx(n, 0.5).alias(f"m_{i}") for i, n in enumerate(names)],
+        *[F.lit(0.0).alias(f"c_{i}{j}") for i, j in pairs], F.count("*").alias("n")))
     for _ in range(steps):
-        placed = rows.join(groups, "group").withColumn("distance", _distance(names))
-        cuts = placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE).alias("cut"))
-        central = placed.join(cuts, "group").where("distance <= cut")
-        groups = materialize_small(_factored(central.groupBy("group").agg(
+        placed = _with_groups(rows, groups.transform(_factored, floors)).withColumn("distance", _distance(names))
+        cuts = materialize_small(placed.groupBy("group").agg(
+            F.percentile_approx("distance", CENTRAL_SHARE).alias("cut"), F.count("*").alias("total")))
+        central = _with_groups(placed.drop("n"), cuts).where("distance <= cut")
+        groups = materialize_small(central.groupBy("group").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}{j}")
-              for i in range(len(names)) for j in range(i + 1)]), floors))
+            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}{j}") for i, j in pairs],
+            F.first("total").alias("n")))
     return groups
 
 
+def _source_estimates(rows: DataFrame) -> DataFrame:
+    """Estimates for each ``group`` of ``rows``, drawn towards that of its
+    ``language`` the more, the fewer documents it has."""
+    both = rows.withColumn("group", F.explode(F.array("group", "language")))
+    found = robust_estimates(both, FEATURES)
+    values = [c for c in found.columns if c[:2] in ("m_", "c_")]
+    wider = found.select(F.col("group").alias("language"), *[F.col(c).alias(f"language_{c}") for c in values])
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    drawn = (found.join(rows.select("group", "language").distinct(), "group").join(wider, "language")
+             .select("group", *[(own * F.col(c) + (1 - own) * F.col(f"language_{c}")).alias(c) for c in values]))
+    return materialize_small(_factored(drawn, list(FEATURES.values())))
+
+
 def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeated_percent: int = 50,
                         max_distance: float = 20.0) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang, source).
@@ -148,15 +174,17 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, max_repeated_perce
     ``max_repeated_percent`` of them in repeated three-word windows.  The
     others are rejected when their squared distance from the estimate for
     their language and source exceeds ``max_distance``.  Null languages and
-    sources form groups of their own.
+    sources form groups of their own.  A kind of text that makes up more than
+    half of a large source is what that source is measured by.
     """
     stats = materialize_small(text_statistics(docs))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")))
     rows = _features(stats.withColumn("base_failed", failed)
-                     .withColumn("group", F.to_json(F.struct("lang", "source"))))
-    groups = robust_estimates(rows.where("not base_failed"), FEATURES)
-    judged = rows.join(groups, "group", "left").withColumn("distance", _distance(list(FEATURES)))
+                     .withColumns({"group": F.to_json(F.struct("lang", "source")),
+                                   "language": F.to_json(F.array("lang"))}))
+    groups = _source_estimates(rows.where("not base_failed"))
+    judged = _with_groups(rows, groups, "left").withColumn("distance", _distance(list(FEATURES)))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= max_distance)).alias("kept"), "distance")

@@ -128,6 +128,19 @@ def test_outliers_are_rejected_and_plain_text_stays(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(60))
 
 
+def test_junk_is_rejected_in_spam_heavy_and_in_tiny_sources(spark):
+    rng = random.Random(5)
+
+    def rows(first: int, n: int, source: str, mark: str = "") -> list[tuple]:
+        return [(first + i, " ".join(w + mark for w in words(rng, 120)), "en", source, 0, 1) for i in range(n)]
+
+    plain = rows(0, 60, "spam") + rows(100, 60, "mixed spam") + rows(200, 1, "tiny") + rows(300, 40, "clean")
+    junk = (rows(1000, 40, "spam", "###") + rows(1100, 20, "mixed spam", "###")
+            + rows(1200, 20, "mixed spam", "abcdefgh") + rows(1300, 2, "tiny", "###"))
+    kept = quality_rules.apply_quality_rules(spark.createDataFrame(plain + junk, DOCS)).where("kept")
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in plain}
+
+
 def test_subwords_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
