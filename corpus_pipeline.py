@@ -4,8 +4,8 @@ Each stage gets the documents that the one before kept.  ``run`` writes every
 stage's result to the shared folder and reads it again, so a lost executor
 costs at most the stage at hand.
 
-The first stage numbers the rows (``row_id``), and the others find them again
-by that number, since several rows may have the same doc_id.
+The first stage numbers the rows (``row_id``), and every stage applies its
+decisions by that number: rows may lack a doc_id or share one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from feedlens.llm.contamination import find_passages
 from feedlens.llm.near_duplicates import link_documents
 from feedlens.llm.quality_rules import apply_quality_rules
 from feedlens.llm.repeated_text import remove_repeats
-from feedlens.llm.selection import by_row, with_row_ids, without_documents, without_rows
+from feedlens.llm.selection import by_row, with_row_ids, without_rows
 from feedlens.llm.subwords import encode_documents
 from feedlens.session import materialize_small, work_path
 from feedlens.sources.tables import read_table
@@ -28,7 +28,8 @@ from feedlens.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Number the rows and drop documents that fail the quality rules."""
     docs = with_row_ids(docs)
-    return without_documents(docs, apply_quality_rules(docs).where("not kept"))
+    failed = apply_quality_rules(by_row(docs)).where("not kept")
+    return without_rows(docs, failed.select(F.col("doc_id").alias("row_id")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_documents(docs, found.select("doc_id").distinct())
+    found = find_passages(by_row(docs), read_table(spark, sf_dir, "benchmark"))
+    return without_rows(docs, found.select(F.col("doc_id").alias("row_id")).distinct())
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,11 +14,6 @@ def few_or_joined(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
-def without_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those in ``ids`` (doc_id).  Rows without an id stay."""
-    return docs.join(few_or_joined(ids.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
-
-
 def with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` with a ``row_id`` that no two rows share, whatever their doc_id.
 
