@@ -36,6 +36,12 @@ HINTS = {
 _HINTS = [re.compile(rf"(?<![a-z])(?:{words})(?![a-z])") for words in HINTS.values()]
 _N = len(_TAGS) + len(HINTS) + 5
 _HINT_AT = len(_TAGS)
+#: Weights and pair potentials learned from pages that mark their article,
+#: for tables where no page does; in the order of ``features``.
+_LEARNED = ([-0.1749, 0.0, -1.0768, -2.8404, 0.0, 0.0, 4.0197, 0.0, -1.2217, -0.4263, 0.6445, -0.1401,
+             0.0, -1.3468, 0.0, 0.0, 0.0, 0.0, 0.0, 3.7523, 4.0231, -1.46, -0.8583, 5.8012,
+             -0.068, -0.7557, -6.6333, -6.5608, -6.4729, -6.4138, 0.0, -2.4316, 1.6652, 0.5276, -1.3468, -0.0861],
+            [[1.3452, -2.5407], [-1.1462, 2.7939]])
 
 
 def features(blocks: list[Block]) -> np.ndarray:
@@ -175,7 +181,8 @@ def train(trees: list[list[Block]], labels: list[list[int]], steps: int = 250, r
 
 
 def train_on_pages(pages: DataFrame, max_pages: int = 250) -> TextModel:
-    """Train on up to ``max_pages`` different pages (html) that mark their own article."""
+    """Train on up to ``max_pages`` different pages (html) that mark their own
+    article.  Where none does, the model is one learned earlier from others."""
     marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
     # Every task sends its best rows to the driver, so all but about 8 * max_pages are left out before.
     share = min(1.0, 8 * max_pages / max(1, marked.count()))
@@ -185,7 +192,7 @@ def train_on_pages(pages: DataFrame, max_pages: int = 250) -> TextModel:
     trees = [read_page(r["html"])[0] for r in rows]
     known = [(t, y) for t in trees if (y := landmark_labels(t))]
     if not known:
-        raise ValueError("no page marks its article, so there is nothing to learn from")
+        return TextModel(*map(np.array, _LEARNED))
     return train([t for t, _ in known], [y for _, y in known])
 
 

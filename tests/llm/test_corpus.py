@@ -213,6 +213,17 @@ def test_main_text_of_unseen_layouts():
     assert model.extract([other, None, ""]) == [want, "", ""]
 
 
+def test_main_text_where_no_page_marks_its_article(spark):
+    story = "".join(f"<p>The {' '.join(words(random.Random(k), 40))} and so it is.</p>" for k in range(5))
+    html = (f"<html><body><nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></nav>"
+            f'<div class="content"><h1>Head line</h1>{story}</div><footer>about us</footer></body></html>')
+    want = "Head line " + " ".join(re.findall("<p>(.*?)</p>", story))
+    for rows in ([], [(1, "u", html), (2, "v", None)]):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+        got = main_text.extract_main_text(pages, main_text.train_on_pages(pages)).collect()
+        assert {r["page_id"]: r["text"] for r in got} == ({1: want, 2: ""} if rows else {})
+
+
 def test_tree_marginals_match_enumeration():
     rng = np.random.default_rng(0)
     parent, depth = np.array([-1, 0, 0, 1, 1]), np.array([0, 1, 1, 2, 2])
