@@ -207,13 +207,23 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return unique, np.bincount(place, np.concatenate(counts), len(unique)).astype(np.int64)
 
 
+def _cut(batches, column: int, values: int = 1 << 19):
+    """The batches in runs of rows whose lists hold about so many values."""
+    for batch in batches:
+        bounds, begin = batch.column(column).offsets.to_numpy(), 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + values, "right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of a list column and where each row's begin and end."""
     offsets = column.offsets.to_numpy()
     return column.values.to_numpy(zero_copy_only=False)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def link_counts(aligned: DataFrame, held: int = 1 << 21) -> DataFrame:
+def link_counts(aligned: DataFrame, held: int = 1 << 20) -> DataFrame:
     """``link`` and ``docs``: the number of documents that have it.  Tasks add
     up their documents first, holding about ``held`` links at most."""
     schema = pa.schema([("link", pa.int64()), ("docs", pa.int64())])
@@ -224,7 +234,7 @@ def link_counts(aligned: DataFrame, held: int = 1 << 21) -> DataFrame:
         def total():
             return pa.RecordBatch.from_arrays(list(map(pa.array, _summed(keys, counts))), schema=schema)
 
-        for batch in batches:
+        for batch in _cut(batches, 0):
             values, bounds = _lists(batch.column(0))
             for begin, end in zip(bounds, bounds[1:]):
                 own = np.unique(values[begin:end])
@@ -255,7 +265,7 @@ def _rated(aligned: DataFrame, links: np.ndarray, docs: np.ndarray, n_second: in
 
     def rate(batches):
         links, docs, best = shared.value
-        for batch in batches:
+        for batch in _cut(batches, at):
             values, bounds = _lists(batch.column(at))
             columns = batch.columns
             if len(links):
