@@ -15,7 +15,8 @@ _HANDLE = "[A-Za-z0-9_]+"
 def mentioned_handles(text: Column) -> Column:
     """The lower-cased handles that a text mentions, each once: the longest run
     of ASCII letters, digits and ``_`` after every ``@``."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("@([a-z0-9_]+)"), F.lit(1)))
+    found = F.regexp_extract_all(text, F.lit(f"@({_HANDLE})"), F.lit(1))
+    return F.array_distinct(F.transform(found, F.lower))
 
 
 def handle_owners(statuses: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def handle_owners(statuses: DataFrame) -> DataFrame:
             .groupBy("handle").agg(F.min("user_id").alias("user_id")))
 
 
+def archive_handles(statuses: DataFrame) -> DataFrame:
+    """All handles of the archive's authors in lower case, each once."""
+    return statuses.select(F.lower("user.screen_name").alias("handle")).where("handle != ''").distinct()
+
+
 def mention_links(statuses: DataFrame) -> DataFrame:
     """``a, b``: account ``a`` has mentioned a handle of account ``b``, another one."""
     said = (statuses.where("user.id IS NOT NULL")

@@ -7,13 +7,11 @@ more than one character, kept exactly as written: ``@bob``, ``@Bob`` and
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import is_mention, mentions, space_tokens
 from feedlens.operators.ranking import top_k, top_k_per_group
-from feedlens.session import materialize_small
 
 
 def mention_order():
@@ -38,6 +36,16 @@ def mention_tokens(df: DataFrame, text: str = "text",
     return df.select(*keep, F.explode(mentions(text)).alias("mention"))
 
 
+def hour_hashtags(statuses: DataFrame) -> DataFrame:
+    """``hour, hashtag, status_id``: the hashtags of each status, each once.
+
+    A hashtag is the longest run of letters, numbers and ``_`` after a ``#`` in
+    the lower-cased text; the hour is that of ``created_at`` in UTC."""
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"#([\p{L}\p{N}_]+)"), F.lit(1))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
+    return statuses.select(hour.alias("hour"), F.explode(F.array_distinct(found)).alias("hashtag"), "status_id")
+
+
 def mention_counts(mention_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences per mention (and per ``by``); partial counts combine map-side."""
     return mention_rows.groupBy(*by, "mention").agg(F.count(F.lit(1)).alias("cnt"))
@@ -67,51 +75,20 @@ def approx_distinct_mentions(mention_rows: DataFrame, by: tuple[str, ...] = (),
         F.approx_count_distinct("mention", rsd).cast("double").alias("distinct_estimate"))
 
 
-def _frequent_summary(capacity: int):
-    """Per-partition Misra-Gries summary with ``capacity`` counters.
-
-    Each Arrow batch is counted exactly and merged into the running summary;
-    when it holds more than ``capacity`` keys, the ``capacity + 1``-th largest
-    count is subtracted from all and non-positive keys leave.  Each such
-    step removes at least ``capacity + 1`` times what it subtracts, so the
-    undercount of any key is at most ``n / (capacity + 1)`` for a partition
-    of ``n`` occurrences.  The partition's exact total is emitted as a row
-    with a null mention.
-    """
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            summary = summary.add(batch["mention"].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        rows = pd.DataFrame({"mention": summary.index.astype(object),
-                             "cnt": summary.to_numpy(dtype="int64")})
-        rows = pd.concat([rows, pd.DataFrame({"mention": [None], "cnt": [total]})])
-        yield rows
-    return summarise
-
-
 def approx_heavy_hitters(mention_rows: DataFrame, support: float = 0.005,
                          error: float = 0.0005) -> DataFrame:
     """Mentions whose share of all occurrences may reach ``support``.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters;
-    summaries are added per mention, so every estimate undercounts by at most
-    ``error * N`` (N = all occurrences).  Returned: every mention with
-    ``est_cnt >= (support - error) * N``; that includes all mentions at or
-    above ``support * N`` and none below ``(support - error) * N``.  No exact
-    per-mention count is ever formed.
+    Spark's frequent-items sketch, merged map-side, overcounts a mention by at
+    most 3.5 occurrences in as many as it has counters, here ``error * N`` (N =
+    all occurrences).  Returned: every mention with ``est_cnt >= support * N``;
+    that includes all mentions at or above ``support * N`` and none below
+    ``(support - error) * N``.
     """
-    capacity = int(-(-1 // error))
-    summaries = mention_rows.select("mention").mapInPandas(
-        _frequent_summary(capacity), "mention string, cnt long")
-    # At most (capacity + 1) rows per partition: small, computed once.
-    merged = materialize_small(summaries.groupBy("mention").agg(F.sum("cnt").alias("est")))
-    total = merged.where(F.col("mention").isNull()).select("est").first()
-    n = total["est"] if total else 0
-    return (merged.where(F.col("mention").isNotNull()
-                         & (F.col("est") >= F.lit((support - error) * n)))
-            .select("mention", F.col("est").cast("double").alias("est_cnt")))
+    most = int(1 / (support - error)) + 1
+    counters = max(most, int(-(-3.5 // error)))
+    found = mention_rows.agg(F.count("mention").alias("n"),
+                             F.expr(f"approx_top_k(mention, {most}, {counters})").alias("top"))
+    return (found.select("n", F.inline("top").alias("mention", "est_cnt"))
+            .where(F.col("est_cnt") >= F.lit(support) * F.col("n"))
+            .select("mention", F.col("est_cnt").cast("double").alias("est_cnt")))

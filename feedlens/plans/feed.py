@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from feedlens.operators import feed as fd
 from feedlens.operators import languages as lg
 from feedlens.operators import mentions as mn
+from feedlens.operators.labelling import (fit_labeller, label_languages, log_agreement,
+                                          training_records)
 from feedlens.plans.common import log, reuse_small
 from feedlens.session import shared_root, work_path
 from feedlens.sources.json_archive import infer_line_schema, parse_with_schema
@@ -108,6 +110,24 @@ def archive_exploration(spark: SparkSession, root: str, ratio: float = 0.1,
     return rows.where(complete)
 
 
+def language_labelling(lines: DataFrame, statuses: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Languages predicted for all statuses by a classifier learned from feed lines.
+
+    The model is saved at ``model_path`` for later scoring.  Without lines that
+    state a language there is no model, and no rows."""
+    spark = lines.sparkSession
+    folder = work_path(spark, "language_labelling")
+    training_records(parse_status_lines(lines)).write.parquet(os.path.join(folder, "records"))
+    model = fit_labeller(spark.read.parquet(os.path.join(folder, "records")))
+    if model is None:
+        return spark.createDataFrame([], "status_id bigint, lang string, predicted_lang string")
+    model.write().save(model_path or os.path.join(folder, "model"))
+    label_languages(model, statuses).write.parquet(os.path.join(folder, "labelled"))
+    labelled = spark.read.parquet(os.path.join(folder, "labelled"))
+    log_agreement(labelled)
+    return labelled
+
+
 # ---- flat tweets -----------------------------------------------------------------
 
 def flat_tweet_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -271,3 +291,13 @@ counts AS (SELECT mention, count(*) AS cnt FROM tokens
 SELECT CAST(row_number() OVER (ORDER BY cnt DESC, mention) AS INTEGER) AS rank, mention, cnt
 FROM counts ORDER BY rank LIMIT 10
 """
+
+COMPACTED_FEED_SQL = f"""
+WITH {FEED_CTE},
+placed AS (
+  SELECT value, path, line_no, CAST(regexp_extract(path, '([0-9]+)\\.stream', 1) AS BIGINT) AS ms FROM records),
+firsts AS (
+  SELECT value, arg_min({{'ms': ms, 'path': path, 'line_no': line_no}}, (ms, path, line_no)) AS f
+  FROM placed GROUP BY value)
+SELECT CAST(make_timestamp(f.ms * 1000) AS DATE) AS day, f.path, f.line_no, value FROM firsts
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import tracking as tr
+from feedlens.operators.accounts import archive_handles
 from feedlens.operators.mentions import mention_tokens
 from feedlens.plans.clustering import (labelled_model, language_model, load_labels,
                                        predicted_language)
@@ -123,6 +124,23 @@ def stream_top_mentions(spark: SparkSession, root: str) -> DataFrame:
     return jobs.current_ranking(spark, out)
 
 
+def stream_trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hashtags that most statuses of each hour have."""
+    out, ckpt = _folders(spark, "stream_trending_hashtags")
+    _run(jobs.trending_hashtags(stream_table(spark, root, "statuses", spread_rows=True), out, ckpt, trigger=CATCH_UP))
+    return jobs.current_trends(spark, out)
+
+
+def watched_mentions(lines: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Feed records (a stream of lines) that mention an account of the archive."""
+    spark = lines.sparkSession
+    out, ckpt = _folders(spark, "stream_account_watch")
+    handles = os.path.join(os.path.dirname(out), "handles")
+    archive_handles(statuses).write.parquet(handles)
+    _run(jobs.watch_accounts(lines, spark.read.parquet(handles), out, ckpt, CATCH_UP))
+    return read_batches(spark, out).drop("batch_id")
+
+
 def stream_tracked_language_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running per-language counts of statuses matching tracked terms: one
     stream keeps the matching statuses, a second one counts what it kept."""
@@ -186,6 +204,25 @@ winners AS (
 SELECT status_id, w.batch_time, w.path, w.line_no, w.lang, w.text, w.screen_name FROM winners
 """
 
+TRENDING_HASHTAGS_SQL = r"""
+WITH tags AS (
+  SELECT DISTINCT time_bucket(INTERVAL 1 hour, created_at) AS hour, status_id,
+         unnest(regexp_extract_all(lower(text), '#([\p{L}\p{N}_]+)', 1)) AS hashtag
+  FROM statuses),
+counts AS (SELECT hour, hashtag, count(*) AS statuses FROM tags GROUP BY ALL)
+SELECT hour, row_number() OVER (PARTITION BY hour ORDER BY statuses DESC, hashtag)::INT AS rank, hashtag, statuses
+FROM counts QUALIFY rank <= 10
+"""
+
+WATCHED_MENTIONS_SQL = f"""
+WITH {FEED_CTE},
+handles AS (SELECT DISTINCT lower("user".screen_name) AS handle FROM statuses WHERE "user".screen_name <> ''),
+said AS (
+  SELECT DISTINCT path, line_no, lower(unnest(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1))) AS handle, text
+  FROM records WHERE text_is_string)
+SELECT * FROM said SEMI JOIN handles USING (handle)
+"""
+
 # Term matching over arbitrary rows ``src(rid, text, ...)``.
 _TERMS_CTE = r"""
 norm AS (

@@ -42,3 +42,9 @@ def file_stamps(spark: SparkSession, path: str) -> list[str]:
         st = files.next()
         out.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return out
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or a folder with all it holds."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

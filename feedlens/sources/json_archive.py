@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import work_path
 from feedlens.sources.lines import is_json_object, trimmed
+from feedlens.sources.tables import bounded
 
 
 def json_scan(spark: SparkSession, glob: str) -> DataFrame:
@@ -35,25 +37,52 @@ def text_scan(spark: SparkSession, glob: str) -> DataFrame:
 
 def feed_file_lines(spark: SparkSession, glob: str, stream: bool = False,
                     root: str | None = None) -> DataFrame:
-    """Feed files as ``(path, line_no, value)`` rows, batch or streaming.
+    """Feed files as ``(path, line_no, value)`` rows.
 
-    Each feed file is one capture batch's part file, so its size is bounded
-    by the batch interval; a file is read whole and split into numbered
-    lines inside its task.  A final empty piece after the last line break
-    is not a line.  With ``root``, paths are given relative to that folder
-    (``feed/<prefix>-<ms>.stream/part-00000``).
+    Lines end with a line feed; a carriage return before it stays.  With
+    ``root``, paths are given relative to that folder
+    (``feed/<prefix>-<ms>.stream/part-00000``).  Files may have any size: large
+    ones are read by several tasks.
+
+    A stream's lines come without numbers; :func:`number_lines` adds them to
+    each micro-batch.
     """
-    reader = spark.readStream if stream else spark.read
+    reader = bounded(spark.readStream) if stream else spark.read
     path = F.col("_metadata.file_path")
     if root:
         path = F.regexp_replace(path, "^.*?" + re.escape(root.rstrip("/")) + "/", "")
-    files = (reader.format("text").option("wholetext", True).load(glob)
-             .select(path.alias("path"), "value"))
-    split = files.select("path", F.split("value", "\n").alias("_parts"))
-    pieces = split.select("path", F.size("_parts").alias("_n"),
-                          F.posexplode("_parts").alias("line_no", "value"))
-    last_empty = (F.col("line_no") == F.col("_n") - 1) & (F.col("value") == "")
-    return pieces.where(~last_empty).select("path", F.col("line_no").cast("int"), "value")
+    lines = reader.format("text").option("lineSep", "\n").load(glob).select(
+        path.alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("file_size"), "value")
+    return lines if stream else number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``path, line_no, value`` for lines of file parts (path, block, file_size,
+    value); lines that have their numbers are returned as they are.
+
+    Each part of a file numbers its own lines, and the counts of the parts
+    before it are added.  The lines are first written to the shared folder, so
+    that both steps see the same parts.  The reader drops a byte-order mark;
+    where a file is longer than its lines by one, the mark is put back.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    spark, folder = lines.sparkSession, work_path(lines.sparkSession, "numbered_lines")
+    lines.withColumn("at", F.monotonically_increasing_id()).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    parts = lines.groupBy("path", "block").agg(
+        F.min("at").alias("first"), F.count("at").alias("n"), F.first("file_size").alias("file_size"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"))
+    of_file = Window.partitionBy("path")
+    before = F.sum("n").over(of_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    # The last line may lack its line feed, so 3 bytes more show as 2 or 3.
+    marked = (F.col("file_size") - F.sum("bytes").over(of_file)).isin(2, 3)
+    parts = parts.select("path", "block", (F.coalesce(before, F.lit(0)) - F.col("first")).alias("shift"),
+                         marked.alias("marked"))
+    line_no = F.col("at") + F.col("shift")
+    value = F.when((line_no == 0) & F.col("marked"), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    return lines.join(parts, ["path", "block"]).select("path", line_no.cast("int").alias("line_no"), value.alias("value"))
 
 
 def _variant_type_to_ddl(text: str) -> str:

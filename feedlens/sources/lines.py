@@ -3,7 +3,7 @@
 Lines come as rows of ``(path, line_no, value)``.  A line is a *record* when,
 after dropping a leading byte-order mark and surrounding whitespace, it
 parses as one JSON object.  Fields are read through declared schemas whose
-leaves are strings or variants, so a field of an unexpected JSON type never
+fields are strings, so a field of an unexpected JSON type never
 turns a well-formed object into a bad line; typed values are derived after.
 
 Ids are valid when they are a JSON integer or a string of decimal digits with
@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
 
-# Fields of a full status object that the jobs use.  Leaves are strings, so a
-# quoted or numeric value is kept as text; ``text`` and ``user`` are variants
-# so that the JSON type of ``text`` can be tested and ``user`` may be null or
-# of any shape.
+# Fields of a full status object that the jobs use.  All are strings, so a
+# quoted or numeric value is kept as text and ``user`` may be null or of any
+# shape; it is parsed by itself.
 STATUS_FIELDS = (
-    "createdAt string, id string, text variant, lang string, "
+    "createdAt string, id string, text string, lang string, "
     "inReplyToStatusId string, retweetCount string, favoriteCount string, "
-    "user variant"
+    "user string"
 )
 STATUS_SCHEMA = f"{STATUS_FIELDS}, {CORRUPT} string"
 
@@ -71,8 +70,20 @@ def id_is_valid(raw: Column) -> Column:
     return raw.isNotNull() & raw.rlike(_INTEGER) & raw.try_cast("bigint").isNotNull()
 
 
-def _variant_field(v: Column, path: str, sql_type: str) -> Column:
-    return F.try_variant_get(v, path, sql_type)
+def _text_is_string(line: Column, text: Column) -> Column:
+    """Whether the field text, read as ``text``, is a JSON string in ``line``.
+    Only a text that could be another value has its type looked up."""
+    other = text.rlike(r"\A(?:-?[0-9]|true\z|false\z|[\[{])")
+    typed = F.schema_of_variant(F.from_json(line, "text variant")["text"]) == "STRING"
+    return F.when(text.isNotNull(), ~other | F.coalesce(typed, F.lit(False)))
+
+
+def _number_as_written(line: Column, number: Column) -> Column:
+    """The field text, a number, with the digits that ``line`` has: parsing
+    turns 1.10 into 1.1."""
+    written = F.regexp_extract_all(line, F.lit(r'(?<!\\)"text"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == number.try_cast("double"))
+    return F.coalesce(F.get(same, F.lit(0)), number)
 
 
 def _parsed_stage(lines: DataFrame, schema: str, keep: list[str], drop_bom: bool) -> DataFrame:
@@ -99,8 +110,9 @@ def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """
     keep = ["path", "line_no", *(["value"] if keep_value else [])]
     base = _parsed_stage(lines, STATUS_SCHEMA, keep, drop_bom=True)
-    text_v = F.col("_j.text")
-    user = F.col("_j.user")
+    user = F.from_json("_j.user", "id string, name string, screenName string")
+    base = base.select("*", user.alias("_user"), _text_is_string(F.col("_t"), F.col("_j.text")).alias("_is_string"))
+    text = F.col("_j.text")
     reply = F.col("_j.inReplyToStatusId").try_cast("bigint")
     cols = [
         *keep,
@@ -109,11 +121,12 @@ def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
         valid_id(F.col("_j.id")).alias("status_id"),
         F.timestamp_millis(F.col("_j.createdAt").try_cast("bigint")).alias("created_at"),
         F.col("_j.lang").alias("lang"),
-        text_v.cast("string").alias("text"),
-        (F.schema_of_variant(text_v) == F.lit("STRING")).alias("text_is_string"),
-        _variant_field(user, "$.id", "bigint").alias("user_id"),
-        _variant_field(user, "$.name", "string").alias("user_name"),
-        _variant_field(user, "$.screenName", "string").alias("screen_name"),
+        F.when(~F.col("_is_string") & text.rlike(r"\A-?[0-9]"), _number_as_written(F.col("_t"), text))
+        .otherwise(text).alias("text"),
+        F.col("_is_string").alias("text_is_string"),
+        F.col("_user.id").try_cast("bigint").alias("user_id"),
+        F.col("_user.name").alias("user_name"),
+        F.col("_user.screenName").alias("screen_name"),
         F.when(reply != F.lit(-1), reply).alias("in_reply_to_status_id"),
         F.col("_j.retweetCount").try_cast("bigint").alias("retweet_count"),
         F.col("_j.favoriteCount").try_cast("bigint").alias("favorite_count"),

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedlens.sources.fs import file_stamps, is_file
 
@@ -47,6 +48,17 @@ def table_signature(spark: SparkSession, root: str, name: str) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 
+#: Bytes of files in one micro-batch; a single larger file is a batch by itself.
+BATCH_BYTES = 1 << 30
+
+
+def bounded(reader: DataStreamReader, max_files: int | None = None) -> DataStreamReader:
+    """A file stream whose micro-batches are limited by files or by bytes."""
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None,
                  spread_rows: bool = False) -> DataFrame:
@@ -57,12 +69,13 @@ def stream_table(spark: SparkSession, root: str, name: str,
     source needs a folder; such a stream delivers each batch as one
     partition, so ``spread_rows`` spreads it over the task slots before
     heavy per-row work.
+
+    A micro-batch takes files of about ``BATCH_BYTES`` in all, or at most
+    ``max_files_per_trigger``, so that a catch-up run is many bounded batches.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = bounded(spark.readStream.schema(schema), max_files_per_trigger)
     if is_file(spark, path):
         stream = (reader.option("pathGlobFilter", os.path.basename(path))
                   .parquet(os.path.dirname(path)))

@@ -20,10 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.logs import log
 from feedlens.operators import clustering as cl
 from feedlens.operators import tracking as tr
+from feedlens.operators.accounts import mentioned_handles
 from feedlens.operators.archive import ISO_INSTANT, encode_json
-from feedlens.operators.mentions import mention_order, mention_tokens
+from feedlens.operators.mentions import hour_hashtags, mention_order, mention_tokens
+from feedlens.sources.json_archive import number_lines
 from feedlens.sources.lines import batch_time, id_is_valid, parse_status_lines
 from feedlens.streaming import sinks
+from feedlens.streaming.tables import KeyedTable
 
 EVERY_2_SECONDS = {"processingTime": "2 seconds"}
 
@@ -46,7 +49,7 @@ def ingest_statuses(lines: DataFrame, output: str, checkpoint: str,
     quarantine_base = os.path.join(output, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_status_lines(batch, keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_status_lines(number_lines(batch), keep_value=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             sinks.write_batch(parsed.where("is_record").select(*INGEST_COLUMNS),
                               records_base, batch_id)
@@ -59,29 +62,35 @@ def ingest_statuses(lines: DataFrame, output: str, checkpoint: str,
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger, "ingest_statuses")
 
 
+UPSERT_SCHEMA = ("status_id bigint, batch_time timestamp, path string, line_no int, lang string, "
+                 "text string, screen_name string")
+
+
+def _current_statuses(output: str) -> KeyedTable:
+    return KeyedTable(output, ["status_id"], lambda rows: sinks.latest_per_key(
+        rows, ["status_id"], ["batch_time", "path", "line_no"]))
+
+
 def upsert_statuses(lines: DataFrame, output: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Keep one current row per status id from the feed.
+    """Keep one current row per status id from the feed in a table at ``output``.
+
+    The newest record wins: latest batch time from the path, then greatest
+    path, then line.  Replayed batches change nothing."""
+    table = _current_statuses(output)
 
-    Each micro-batch is reduced to its newest record per id (latest batch
-    time from the path, then greatest path, then line) and appended to an
-    update log under ``output``; :func:`current_table` merges the log.  A
-    replayed batch rewrites its own log folder, so replays change nothing.
-    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_status_lines(batch).where(F.col("is_record") & id_is_valid(F.col("raw_id")))
+        parsed = parse_status_lines(number_lines(batch)).where(F.col("is_record") & id_is_valid(F.col("raw_id")))
         rows = parsed.select("status_id", batch_time(F.col("path")).alias("batch_time"), "path",
                              "line_no", "lang", "text", "screen_name")
-        newest = sinks.latest_per_key(rows, ["status_id"], ["batch_time", "path", "line_no"])
-        sinks.write_batch(newest, output, batch_id)
+        table.update(table.merge(rows), batch_id)
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, trigger, "upsert_statuses")
 
 
 def current_table(spark, output: str) -> DataFrame:
-    """The upserted table: newest row per status id across the update log."""
-    log_rows = sinks.read_batches(spark, output).drop(sinks.BATCH_COLUMN)
-    return sinks.latest_per_key(log_rows, ["status_id"], ["batch_time", "path", "line_no"])
+    """The upserted table: the newest row per status id."""
+    return _current_statuses(output).read(spark, UPSERT_SCHEMA)
 
 
 def _tracked_records(lines: DataFrame, terms: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ def capture_tracked_lines(lines: DataFrame, terms: DataFrame, archive: str, chec
     index_base = os.path.join(archive, "index")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = (_tracked_records(batch, terms)
+        kept = (_tracked_records(number_lines(batch), terms)
                 .select(F.col("path").alias("source_path"), F.col("line_no").alias("source_line_no"),
                         "value")
                 .persist(StorageLevel.MEMORY_AND_DISK))
@@ -131,7 +140,7 @@ def capture_tracked_typed(lines: DataFrame, terms: DataFrame, archive: str, chec
     """Keep matching records through the declared status fields and archive
     only those fields as JSON lines (nulls written), one file per batch."""
     def typed(batch: DataFrame) -> DataFrame:
-        kept = _tracked_records(batch, terms).select(
+        kept = _tracked_records(number_lines(batch), terms).select(
             F.col("path").alias("source_path"), F.col("line_no").alias("source_line_no"),
             "status_id", "created_at", "lang", "text", "user_id", "screen_name")
         return _json_lines(kept)
@@ -149,7 +158,7 @@ def capture_flat(lines: DataFrame, archive: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Every feed record as a flat tweet keyed by author, as JSON lines."""
     def flat(batch: DataFrame) -> DataFrame:
-        records = parse_status_lines(batch).where("is_record").select(
+        records = parse_status_lines(number_lines(batch)).where("is_record").select(
             F.col("path").alias("source_path"), F.col("line_no").alias("source_line_no"),
             F.col("user_id").alias("id"), F.col("user_name").alias("name"), "text", "lang")
         return _json_lines(records)
@@ -184,21 +193,74 @@ def filter_tracked_statuses(statuses: DataFrame, terms: DataFrame, output: str,
     return _start(writer, checkpoint, trigger, "filter_tracked_statuses")
 
 
+def _counts_table(output: str, key: str) -> KeyedTable:
+    return KeyedTable(output, [key], lambda rows: sinks.latest_per_key(rows, [key], ["cnt"]))
+
+
 def running_counts(rows: DataFrame, key: str, output: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Running row counts per ``key`` (null is a key).  Each micro-batch
-    writes the keys it changed to an update log; :func:`current_counts`
-    reads the newest count per key."""
+    """Running row counts per ``key`` (null is a key).  Each micro-batch merges
+    the counts that it changed into a table at ``output``."""
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        sinks.foreach_batch_dirs(output))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_counts_table(output, key).update)
     return _start(writer, checkpoint, trigger, f"running_counts({key})")
 
 
 def current_counts(spark, output: str, key: str) -> DataFrame:
-    """The newest count per key from a running-count update log."""
-    log_rows = sinks.read_batches(spark, output)
-    return sinks.latest_per_key(log_rows, [key], ["cnt", sinks.BATCH_COLUMN]).drop(sinks.BATCH_COLUMN)
+    """The counts per key as of the last micro-batch."""
+    return _counts_table(output, key).read(spark, f"{key} string, cnt bigint")
+
+
+TRENDING_SCHEMA = "hour timestamp, rank int, hashtag string, statuses bigint"
+
+
+def _trending_table(output: str, k: int) -> KeyedTable:
+    def top(rows: DataFrame) -> DataFrame:
+        best = Window.partitionBy("hour").orderBy(F.desc("statuses"), "hashtag")
+        newest = rows.groupBy("hour", "hashtag").agg(F.max("statuses").alias("statuses"))
+        return (newest.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("hour", "rank", "hashtag", "statuses"))
+    return KeyedTable(output, ["hour"], top)
+
+
+def trending_hashtags(statuses: DataFrame, output: str, checkpoint: str, k: int = 10,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Maintain the ``k`` hashtags that most statuses of each hour have.
+
+    A status counts once per hour and hashtag, however often it is delivered
+    and however late.  So the state holds every such status, and there is no
+    limit to lateness.  Counts only grow: an hour's new ranking lies within its
+    last one and the hashtags whose counts a micro-batch changed."""
+    counts = (hour_hashtags(statuses).dropDuplicates(["hour", "hashtag", "status_id"])
+              .groupBy("hour", "hashtag").agg(F.count(F.lit(1)).alias("statuses")))
+    table = _trending_table(output, k)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.update(changed.select("hour", F.lit(0).alias("rank"), "hashtag", "statuses"), batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, checkpoint, trigger, "trending_hashtags")
+
+
+def current_trends(spark, output: str, k: int = 10) -> DataFrame:
+    """The ranking of every hour as of the last micro-batch."""
+    return _trending_table(output, k).read(spark, TRENDING_SCHEMA)
+
+
+def watch_accounts(lines: DataFrame, handles: DataFrame, output: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Feed records that mention any of ``handles`` (handle, lower-cased), a row
+    per record and handle, in one folder per micro-batch.
+
+    The list may be as long as an archive's list of authors: mentions meet it
+    in a join by handle, which Spark sends to every task only if it is small."""
+    def mentions(batch: DataFrame) -> DataFrame:
+        records = parse_status_lines(number_lines(batch)).where("is_record AND text_is_string")
+        said = records.select("path", "line_no", "text", F.explode(mentioned_handles(F.col("text"))).alias("handle"))
+        return said.join(handles, "handle", "left_semi").select("path", "line_no", "handle", "text")
+
+    writer = lines.writeStream.foreachBatch(sinks.foreach_batch_dirs(output, transform=mentions))
+    return _start(writer, checkpoint, trigger, "watch_accounts")
 
 
 def running_top_mentions(statuses: DataFrame, output: str, checkpoint: str, k: int = 10,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from feedlens.operators.feed import quarantine
-from feedlens.sources.json_archive import _variant_type_to_ddl, feed_file_lines
+from feedlens.sources.json_archive import (_variant_type_to_ddl, feed_file_lines, infer_line_schema,
+                                           parse_with_schema)
 from feedlens.sources.lines import decode_flat_tweets, parse_status_lines
 
 # Made-up flat tweet lines for the test, some deliberately broken.
@@ -80,11 +81,24 @@ def test_variant_schema_to_ddl():
     assert ddl == "STRUCT<`a`: BIGINT, `b`: STRUCT<`c`: STRING, `d`: STRING>, `e`: ARRAY<VARIANT>>"
 
 
-def test_sampled_inference_falls_back_when_the_sample_is_empty(spark):
-    from feedlens.sources.json_archive import infer_line_schema
-    lines = _lines(spark, ['{"id":1,"text":"a","user":{"screenName":"s"}}'])
+def test_a_sample_without_objects_still_returns_every_line(spark):
+    lines = _lines(spark, ['{"id":1,"text":"a","user":{"screenName":"s"}}', "null"])
     ddl = infer_line_schema(lines, ratio=0.0001)
-    assert "`text`" in ddl and "`screenName`" in ddl
+    assert ddl == "STRUCT<>"
+    rows = parse_with_schema(lines, ddl).orderBy("line_no").collect()
+    assert [r["is_record"] for r in rows] == [True, False]
+
+
+def test_numbers_and_repeated_keys_are_kept_as_written(spark):
+    # Made-up lines: numbers as texts, quoted numbers, other texts further down.
+    cases = [('{"text":1.10}', "1.10", False), ('{"text": 1e5,"id":3}', "1e5", False), ('{"text":-0.50}', "-0.50", False),
+             ('{"text":"1.10"}', "1.10", True), ('{"text":12345678901234567890123}', "12345678901234567890123", False),
+             ('{"of":{"text":7.0},"text":2.0}', "2.0", False), ('{"text":"5","of":{"text":5}}', "5", True),
+             ('{"text":"{x"}', "{x", True), ('{"text":true}', "true", False), ('{"text":"say \\"text\\":1.5"}', 'say "text":1.5', True),
+             ('{"text":"a","user":{"id":1,"id":2,"screenName":"s"}}', "a", True)]
+    rows = parse_status_lines(_lines(spark, [c[0] for c in cases])).orderBy("line_no").collect()
+    assert [(r["is_record"], r["text"], r["text_is_string"]) for r in rows] == [(True, *c[1:]) for c in cases]
+    assert (rows[-1]["user_id"], rows[-1]["screen_name"]) == (2, "s")
 
 
 def test_only_one_whole_object_is_a_record(spark):

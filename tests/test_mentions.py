@@ -56,11 +56,12 @@ def test_heavy_hitters_bounds(spark):
         assert abs(est - exact[m]) <= 0.0005 * n
 
 
-def test_heavy_hitter_summary_bound_on_small_capacity(spark):
-    # With room for only 3 counters per partition the undercount stays
-    # within n / (capacity + 1) for every key.
-    values = [f"@k{i % 10}" for i in range(1000)] + ["@hot"] * 500
-    df = spark.createDataFrame([(v,) for v in values], "mention string").repartition(3)
-    got = {r["mention"]: r["est_cnt"] for r in mn.approx_heavy_hitters(df, support=0.3, error=0.25).collect()}
-    assert set(got) == {"@hot"}
-    assert 500 - 1500 / 4 <= got["@hot"] <= 500
+def test_heavy_hitter_bounds_with_more_mentions_than_counters(spark):
+    # 20,000 rare mentions against 350 counters.
+    values = [f"@k{i % 20000}" for i in range(40000)] + ["@hot"] * 3000 + ["@warm"] * 1500 + ["@cool"] * 900
+    df = spark.createDataFrame([(v,) for v in values], "mention string").repartition(5)
+    n = len(values)
+    got = {r["mention"]: r["est_cnt"] for r in mn.approx_heavy_hitters(df, support=0.03, error=0.01).collect()}
+    assert {"@hot", "@warm"} <= set(got) <= {"@hot", "@warm", "@cool"}
+    assert all(0 <= got[m] - values.count(m) <= 0.01 * n for m in got)
+    assert mn.approx_heavy_hitters(df.where("false")).count() == 0

@@ -22,6 +22,7 @@ CASES = [
     (streams.stream_track_filter, streams.TRACKED_STATUSES_SQL),
     (streams.stream_language_counts, archive.LANGUAGE_COUNTS_SQL),
     (streams.stream_mention_counts, archive.MENTION_COUNTS_SQL),
+    (streams.stream_trending_hashtags, streams.TRENDING_HASHTAGS_SQL),
     (streams.stream_top_mentions, archive.TOP_MENTIONS_SQL),
     (streams.stream_tracked_language_counts, archive.TRACKED_LANGUAGE_COUNTS_SQL),
 ]
@@ -73,8 +74,7 @@ def test_restart_resumes_counts(spark, tmp_dir):
     want = spark_rows(read_table(spark, data_dir("sf0.01"), "statuses")
                       .groupBy("lang").agg(F.count(F.lit(1)).alias("cnt")))
     assert_same_rows(got, want)
-    batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
-    assert len(batches) == 4
+    assert len(os.listdir(os.path.join(out, "current"))) == 4
 
 
 def test_top_mentions_over_several_batches(spark, tmp_dir):
@@ -161,3 +161,92 @@ def test_replayed_batch_replaces_its_output(spark, tmp_dir):
     assert lines.count() == spark.read.parquet(src).count()
     assert sorted(d for d in os.listdir(out) if d.startswith("batch_id=")) == \
         ["batch_id=0", "batch_id=1", "batch_id=2"]
+
+
+def _run(query):
+    query.awaitTermination()
+
+
+def _arriving(spark, src, feed, names):
+    """Link some files of a stored table into the folder that a stream reads."""
+    os.makedirs(feed, exist_ok=True)
+    for name in names:
+        os.link(os.path.join(src, name), os.path.join(feed, name))
+    return spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", 1).parquet(feed)
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_trending_hashtags_in_any_order_with_a_restart(spark, tmp_dir, backwards):
+    root, src, feed = data_dir("odd"), os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "feed")
+    ordered = read_table(spark, root, "statuses").repartitionByRange(4, "created_at")
+    ordered.write.parquet(src)
+    names = sorted((f for f in os.listdir(src) if f.endswith(".parquet")), reverse=backwards)
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    for some in (names[:2], [], names[2:]):
+        _run(jobs.trending_hashtags(_arriving(spark, src, feed, some), out, ckpt, trigger={"availableNow": True}))
+    assert_same_rows(spark_rows(jobs.current_trends(spark, out)), duck_rows(duck(root), streams.TRENDING_HASHTAGS_SQL))
+
+
+def test_upserts_over_batches_and_a_replay(spark, tmp_dir):
+    """One stored row per status id after several batches, the last of which
+    comes again after a crash."""
+    from feedlens.streaming.tables import KeyedTable
+    root, src, out = data_dir("sf0.01"), os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    read_table(spark, root, "status_lines").repartition(4).write.parquet(src)
+    names = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    stream = _arriving(spark, src, os.path.join(tmp_dir, "feed"), names)
+    update, ckpt = KeyedTable.update, os.path.join(tmp_dir, "ckpt")
+
+    def crash_after_the_third(self, changes, batch_id):
+        update(self, changes, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("made-up crash for the test")
+
+    KeyedTable.update = crash_after_the_third
+    try:
+        with pytest.raises(Exception, match="made-up crash"):
+            _run(jobs.upsert_statuses(stream, out, ckpt, {"availableNow": True}))
+    finally:
+        KeyedTable.update = update
+    _run(jobs.upsert_statuses(stream, out, ckpt, {"availableNow": True}))
+    current = jobs.current_table(spark, out)
+    assert_same_rows(spark_rows(current), duck_rows(duck(root), streams.UPSERTED_STATUSES_SQL))
+    assert current.select("status_id").distinct().count() == current.count()
+
+
+def test_a_batch_rewrites_only_its_buckets(spark, tmp_dir):
+    from feedlens.streaming import sinks
+    from feedlens.streaming.tables import KeyedTable
+    table = KeyedTable(tmp_dir, ["k"], lambda rows: sinks.latest_per_key(rows, ["k"], ["v"]), buckets=8)
+    assert table.read(spark, "k long, v long").count() == 0
+    table.update(spark.range(100).selectExpr("id AS k", "0L AS v"), 0)
+    table.update(spark.createDataFrame([(7, 1), (None, 5)], "k long, v long"), 1)
+    assert len([d for d in os.listdir(os.path.join(tmp_dir, "version=1")) if d.startswith("bucket=")]) <= 2
+    table.update(spark.range(0).selectExpr("id AS k", "0L AS v"), 2)
+    table.update(spark.createDataFrame([(7, 2)], "k long, v long"), 3)
+    rows = {r["k"]: r["v"] for r in table.read(spark, "k long, v long").collect()}
+    assert rows == {k: 0 for k in range(100)} | {7: 2, None: 5}
+
+
+def test_account_watch_equals_the_batch_result(spark, tmp_dir):
+    """Feed lines in several files; the stream stops and starts in between."""
+    from feedlens.operators.accounts import archive_handles
+    root, src, out = data_dir("odd"), os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "out")
+    read_table(spark, root, "status_lines").repartition(3).write.parquet(src)
+    names = sorted(f for f in os.listdir(src) if f.endswith(".parquet"))
+    handles = archive_handles(read_table(spark, root, "statuses"))
+    for some in (names[:2], names[2:], []):
+        stream = _arriving(spark, src, os.path.join(tmp_dir, "feed"), some)
+        _run(jobs.watch_accounts(stream, handles, out, os.path.join(tmp_dir, "ckpt"), {"availableNow": True}))
+    assert_same_rows(spark_rows(spark.read.parquet(out).drop("batch_id")), duck_rows(duck(root), streams.WATCHED_MENTIONS_SQL))
+
+
+def test_streams_take_many_files_in_bounded_batches(spark, tmp_dir, monkeypatch):
+    from feedlens.sources import tables
+    path = os.path.join(tmp_dir, "statuses.parquet")
+    _split_statuses(spark, data_dir("sf0.01"), path, 12)
+    monkeypatch.setattr(tables, "BATCH_BYTES", 4 * max(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)))
+    out = os.path.join(tmp_dir, "out")
+    _run(jobs.archive_statuses(stream_table(spark, tmp_dir, "statuses"), out, os.path.join(tmp_dir, "ckpt"), {"availableNow": True}))
+    assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) >= 3
+    assert spark.read.text(os.path.join(out, "batch_id=*")).count() == spark.read.parquet(path).count()
