@@ -8,8 +8,8 @@ and equal segments are repeated as a whole.  Where segments agree in part, the
 suffixes that start at the shared part are sorted: tasks exchange sorted,
 front-coded runs, and a merge that knows common prefixes tells how far any two
 agree behind the part; the bytes before it are compared directly.  When very
-many segments share a part, all their windows are sorted as suffixes instead,
-which spreads over tasks and needs no pairs.
+many segments share a part, those of their windows whose hash occurs again
+are sorted as suffixes instead, which spreads over tasks and needs no pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm import selection
 from feedlens.llm.selection import few_or_joined
 from feedlens.llm.suffix_runs import front_coded, merge_runs, prefix_lengths
 from feedlens.llm.words import prefix_hashes, slices, span_hashes
@@ -86,7 +87,7 @@ def _with_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
     """``docs`` joined by key with ``lists``, whose column ``found`` is an array.
     Texts without a list do not travel, and none do when the lists are short."""
     size = lists.agg(F.sum(F.size("found"))).first()[0] or 0
-    if size <= 2_000_000:  # some tens of megabytes
+    if size <= selection.FEW:
         return docs.join(F.broadcast(lists), "key")
     return docs.join(few_or_joined(lists.select("key")), "key", "left_semi").join(lists, "key")
 
@@ -294,6 +295,34 @@ def _merged(table: pa.Table) -> pa.Table:
                      "width": pa.array([f[2] for f in found], pa.int32())})
 
 
+def _crowded_windows(docs: DataFrame, crowded: DataFrame, stored) -> DataFrame:
+    """The windows of ``crowded`` segments (key, start, width, lone) whose hash
+    occurs again, as segments of one window.  No other window has an equal, so
+    its string need not be exchanged."""
+    lists = stored(crowded.groupBy("key").agg(F.collect_list(
+        _packed("start", "width", F.lit(0), F.col("lone").cast("int"), F.lit(1))).alias("found")), "crowded")
+
+    def hashed(batches):
+        for batch in batches:
+            for key, text, found in zip(*[batch.column(c) for c in range(3)]):
+                raw = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
+                codes, starts, lone = [], [], []
+                for start, width, _, answered, _ in map(_unpacked, found.as_py()):
+                    prefix, at = prefix_hashes(raw[start:start + width + WINDOW - 1]), np.arange(width)
+                    codes.append(span_hashes(prefix, at, at + WINDOW))
+                    starts.append(start + at)
+                    lone += [bool(answered)] * width
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(codes).view(np.int64)), pa.repeat(key, len(lone)),
+                     pa.array(np.concatenate(starts), pa.int32()), pa.array(lone)], names=["code", "key", "start", "lone"])
+
+    windows = _with_lists(docs, lists).select("key", "text", "found").mapInArrow(
+        hashed, "code long, key long, start int, lone boolean")
+    again = stored(windows.groupBy("code").count().where("count > 1").select("code"), "again")
+    return windows.join(few_or_joined(again), "code", "left_semi").select(
+        "key", "start", F.lit(1).alias("width"), F.lit(0).alias("before"), "lone", F.lit(True).alias("many"))
+
+
 def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     """(key, start, width): runs of windows of ``docs`` (key, text) whose
     string starts anywhere else too."""
@@ -311,6 +340,7 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     whole = likely.join(kinds.where("n > 1").select("part", "segment"), ["part", "segment"], "left_semi")
     mixed = kinds.groupBy("part").agg((F.count("*") > GROUP).alias("many"), F.count("*").alias("kinds"))
     unsure = kinds.join(mixed.where("kinds > 1"), "part").select("one.*", (F.col("n") == 1).alias("lone"), "many")
+    unsure = unsure.where("NOT many").unionByName(_crowded_windows(docs, unsure.where("many"), stored))
     wanted = stored(unsure.groupBy("key").agg(
         F.collect_list(_packed("start", "width", "before", F.col("lone").cast("int"),
                                F.col("many").cast("int"))).alias("found"),

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from feedlens.session import work_path
 
 
-def few_or_joined(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """``ids``, to be sent to every task when there are at most ``most`` (some
-    tens of megabytes); more are joined as usual."""
-    return F.broadcast(ids) if ids.count() <= most else ids
+#: Rows of a few numbers that may go to every task: some tens of megabytes.
+FEW = 2_000_000
+
+
+def few_or_joined(ids: DataFrame) -> DataFrame:
+    """``ids``, to be sent to every task when there are at most ``FEW``; more
+    are joined as usual."""
+    return F.broadcast(ids) if ids.count() <= FEW else ids
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pytest
 import sentencepiece
 
 from feedlens.llm import (contamination, licenses, main_text, near_duplicates, quality_model, quality_rules,
-                          repeated_text, subwords, token_counts, warc)
+                          repeated_text, selection, subwords, token_counts, warc)
 from feedlens.llm.components import connected_components
 from feedlens.llm.suffix_runs import front_coded, merge_runs, prefix_lengths
 
@@ -85,8 +85,10 @@ def test_repeats_match_all_windows(docs, texts, monkeypatch):
         spans = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         want[k] = (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     assert sum(w[1] > 0 for w in want.values()) > 20
-    for group in (256, 2):  # suffixes at shared parts, and all windows
+    # Suffixes at shared parts and single windows; short lists and joined ones.
+    for group, few in ((256, 2_000_000), (2, 2_000_000), (2, 0)):
         monkeypatch.setattr(repeated_text, "GROUP", group)
+        monkeypatch.setattr(selection, "FEW", few)
         got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
                for r in repeated_text.remove_repeats(docs).collect()}
         assert got == want
