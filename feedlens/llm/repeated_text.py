@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ WINDOW, PART = 200, 24
 _PLACE_BITS = 28
 #: Suffixes sorted into one run, and suffixes merged in one task, about.
 RUN_ROWS, MERGE_ROWS = 20_000, 50_000
+#: Hashes of windows sorted into one run, or merged in one task, about.
+CODES = 1 << 20
 #: Most segments with a common part that are compared in pairs.
 GROUP = 256
 
@@ -295,32 +298,83 @@ def _merged(table: pa.Table) -> pa.Table:
                      "width": pa.array([f[2] for f in found], pa.int32())})
 
 
-def _crowded_windows(docs: DataFrame, crowded: DataFrame, stored) -> DataFrame:
-    """The windows of ``crowded`` segments (key, start, width, lone) whose hash
-    occurs again, as segments of one window.  No other window has an equal, so
-    its string need not be exchanged."""
-    lists = stored(crowded.groupBy("key").agg(F.collect_list(
-        _packed("start", "width", F.lit(0), F.col("lone").cast("int"), F.lit(1))).alias("found")), "crowded")
+def _window_codes(text: pa.Scalar, found: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and start of every window of a text's listed segments, and whether
+    it needs an answer."""
+    raw, parts = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8), []
+    for start, width, _, lone, _ in map(_unpacked, found.as_py()):
+        prefix, at = prefix_hashes(raw[start:start + width + WINDOW - 1]), np.arange(width)
+        parts.append((span_hashes(prefix, at, at + WINDOW).view(np.int64), start + at, np.full(width, lone)))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _repeated_codes(listed: DataFrame, merges: int) -> DataFrame:
+    """``code``: hashes that several windows of the listed segments (key, text,
+    found) have.  Tasks exchange sorted runs of their different hashes."""
+    schema = pa.schema([("merge", pa.int32()), ("codes", pa.binary()), ("again", pa.binary())])
+
+    def runs(batches):
+        held, size = [], 0
+
+        def run():
+            codes, n = np.unique(np.concatenate(held), return_counts=True)
+            merge = codes % merges
+            return pa.RecordBatch.from_pylist(
+                [{"merge": m, "codes": codes[merge == m].tobytes(), "again": codes[(merge == m) & (n > 1)].tobytes()}
+                 for m in np.unique(merge).tolist()], schema)
 
-    def hashed(batches):
         for batch in batches:
-            for key, text, found in zip(*[batch.column(c) for c in range(3)]):
-                raw = np.frombuffer(text.as_py().encode("utf-8", "replace"), np.uint8)
-                codes, starts, lone = [], [], []
-                for start, width, _, answered, _ in map(_unpacked, found.as_py()):
-                    prefix, at = prefix_hashes(raw[start:start + width + WINDOW - 1]), np.arange(width)
-                    codes.append(span_hashes(prefix, at, at + WINDOW))
-                    starts.append(start + at)
-                    lone += [bool(answered)] * width
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(codes).view(np.int64)), pa.repeat(key, len(lone)),
-                     pa.array(np.concatenate(starts), pa.int32()), pa.array(lone)], names=["code", "key", "start", "lone"])
+            for text, found in zip(batch.column(0), batch.column(1)):
+                held.append(_window_codes(text, found)[0])
+                size += len(held[-1])
+                if size >= CODES:
+                    yield run()
+                    held, size = [], 0
+        if size:
+            yield run()
+
+    def merged(table: pa.Table) -> pa.Table:
+        codes, again = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("codes", "again"))
+        codes, n = np.unique(codes, return_counts=True)
+        return pa.table({"code": np.union1d(codes[n > 1], again)})
+
+    return listed.select("text", "found").mapInArrow(runs, "merge int, codes binary, again binary").groupBy(
+        "merge").applyInArrow(merged, "code long")
 
-    windows = _with_lists(docs, lists).select("key", "text", "found").mapInArrow(
-        hashed, "code long, key long, start int, lone boolean")
-    again = stored(windows.groupBy("code").count().where("count > 1").select("code"), "again")
-    return windows.join(few_or_joined(again), "code", "left_semi").select(
-        "key", "start", F.lit(1).alias("width"), F.lit(0).alias("before"), "lone", F.lit(True).alias("many"))
+
+def _crowded_windows(docs: DataFrame, crowded: DataFrame, stored) -> DataFrame:
+    """``key, found``: the windows of ``crowded`` segments (key, start, width,
+    lone) whose hash occurs again, listed as segments of one window.  No other
+    window has an equal, so its string need not be exchanged.  The repeated
+    hashes go to the tasks in parts of a bounded size."""
+    lists = stored(crowded.groupBy("key").agg(
+        F.collect_list(_packed("start", "width", F.lit(0), F.col("lone").cast("int"), F.lit(1))).alias("found"),
+        F.sum("width").alias("windows")), "crowded")
+    merges = 1 + (lists.agg(F.sum("windows")).first()[0] or 0) // CODES
+    listed = _with_lists(docs, lists.select("key", "found")).select("key", "text", "found")
+    again = stored(_repeated_codes(listed, merges), "again")
+    parts = 1 + again.count() // max(1, selection.FEW)
+
+    def chosen(part: int) -> DataFrame:
+        codes = again.where(F.pmod("code", F.lit(parts)) == part).orderBy("code").toArrow()["code"].to_numpy()
+        shared = docs.sparkSession.sparkContext.broadcast(codes)
+
+        def choose(batches):
+            codes = np.append(shared.value, 0)
+            for batch in batches:
+                out = []
+                for key, text, found in zip(*[batch.column(c) for c in range(3)]):
+                    own, starts, lone = _window_codes(text, found)
+                    place = np.searchsorted(codes[:-1], own)
+                    hit = (codes[place] == own) & (place < len(codes) - 1)
+                    if hit.any():  # packed like the lists of segments
+                        packed = (((starts[hit] << _FIELDS[0] | 1) << _FIELDS[1]) << 1 | lone[hit]) << 1 | 1
+                        out.append({"key": key.as_py(), "found": packed})
+                yield pa.RecordBatch.from_pylist(out, pa.schema([("key", pa.int64()), ("found", pa.list_(pa.int64()))]))
+
+        return listed.mapInArrow(choose, "key long, found array<long>")
+
+    return reduce(DataFrame.union, map(chosen, range(parts)))
 
 
 def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
@@ -340,12 +394,14 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     whole = likely.join(kinds.where("n > 1").select("part", "segment"), ["part", "segment"], "left_semi")
     mixed = kinds.groupBy("part").agg((F.count("*") > GROUP).alias("many"), F.count("*").alias("kinds"))
     unsure = kinds.join(mixed.where("kinds > 1"), "part").select("one.*", (F.col("n") == 1).alias("lone"), "many")
-    unsure = unsure.where("NOT many").unionByName(_crowded_windows(docs, unsure.where("many"), stored))
-    wanted = stored(unsure.groupBy("key").agg(
-        F.collect_list(_packed("start", "width", "before", F.col("lone").cast("int"),
-                               F.col("many").cast("int"))).alias("found"),
-        F.sum(F.when(F.col("many"), F.col("width"))).alias("windows"),
-        F.count_if(~F.col("many")).alias("suffixes")), "wanted")
+    crowded = _crowded_windows(docs, unsure.where("many"), stored)
+    sparse = unsure.where("NOT many").groupBy("key").agg(F.collect_list(
+        _packed("start", "width", "before", F.col("lone").cast("int"), F.lit(0))).alias("found"))
+    lists = sparse.withColumn("suffixes", F.size("found")).unionByName(
+        crowded.withColumn("windows", F.size("found")), allowMissingColumns=True)
+    wanted = stored(lists.groupBy("key").agg(
+        F.flatten(F.collect_list("found")).alias("found"), F.sum("windows").alias("windows"),
+        F.sum("suffixes").alias("suffixes")), "wanted")
     rows = wanted.agg(F.sum("windows"), F.sum("suffixes")).first()
     merges = [1 + (n or 0) // MERGE_ROWS for n in rows]
     runs = _sorted_runs(docs, wanted.select("key", "found"), *merges)

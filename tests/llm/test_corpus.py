@@ -86,7 +86,7 @@ def test_repeats_match_all_windows(docs, texts, monkeypatch):
         want[k] = (len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
     assert sum(w[1] > 0 for w in want.values()) > 20
     # Suffixes at shared parts and single windows; short lists and joined ones.
-    for group, few in ((256, 2_000_000), (2, 2_000_000), (2, 0)):
+    for group, few in ((256, 2_000_000), (2, 2_000_000), (2, 300)):
         monkeypatch.setattr(repeated_text, "GROUP", group)
         monkeypatch.setattr(selection, "FEW", few)
         got = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
