@@ -113,6 +113,18 @@ def fit_cotrained(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: flo
     return CotrainedModel(features, models, combined.fit(_logits(judged)))
 
 
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, the score of each view and the combined score of every document.
+
+    There is nothing to learn unless ``docs`` has labels of both kinds: with one
+    kind all scores are that label, without any they are one half."""
+    known = labels.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.min("label"), F.max("label")).first()
+    if known[0] == known[1]:
+        score = F.lit(0.5 if known[0] is None else float(known[0]))
+        return docs.select("doc_id", *[score.alias(f"{v}_score") for v in VIEWS], score.alias("score"))
+    return fit_cotrained(docs, labels).score(docs)
+
+
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document.  A labelled document counts as good when its
     quality is 1 and it is not toxic; ``kept`` says if a document's score is
@@ -120,4 +132,4 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     labels = read_table(spark, root, "labels").select("doc_id", good.cast("int").alias("label"))
-    return fit_cotrained(docs, labels).score(docs).withColumn("kept", F.col("score") >= 0.5)
+    return score_documents(docs, labels).withColumn("kept", F.col("score") >= 0.5)

@@ -257,3 +257,12 @@ def test_empty_tables(spark):
     assert quality_rules.apply_quality_rules(none).count() == 0
     assert licenses.scan_licenses(none).count() == 0
     assert subwords.encode_documents(none, path).count() == 0
+
+
+def test_quality_scores_without_two_kinds_of_labels(spark, docs):
+    kinds = spark.createDataFrame([(1, 1), (2, None), (None, 0), (10**9, 0)], "doc_id long, label int")
+    for labels, score in ((kinds, 1.0), (kinds.where("label = 0"), 0.5), (kinds.where("false"), 0.5)):
+        scored = quality_model.score_documents(docs, labels)
+        assert scored.columns == ["doc_id", *(f"{v}_score" for v in quality_model.VIEWS), "score"]
+        assert {r["score"] for r in scored.collect()} == {score} and scored.count() == docs.count()
+    assert quality_model.score_documents(docs.where("false"), kinds).count() == 0
