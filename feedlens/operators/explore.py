@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import space_tokens
 
 
-def sql_view(spark: SparkSession, df: DataFrame, sql: str, name: str = "tweets") -> DataFrame:
+def sql_view(spark: SparkSession, df: DataFrame, sql: str, name: str = "posts") -> DataFrame:
     """Name ``df`` as a temporary view and run ``sql`` over it."""
     df.createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -17,7 +17,7 @@ from feedlens.operators.labelling import (fit_labeller, label_languages, log_agr
 from feedlens.plans.common import log, reuse_small
 from feedlens.session import shared_root, work_path
 from feedlens.sources.json_archive import infer_line_schema, parse_with_schema
-from feedlens.sources.lines import decode_flat_tweets, parse_status_lines
+from feedlens.sources.lines import decode_flat_posts, parse_status_lines
 from feedlens.sources.tables import read_table
 
 
@@ -128,31 +128,31 @@ def language_labelling(lines: DataFrame, statuses: DataFrame, model_path: str |
     return labelled
 
 
-# ---- flat tweets -----------------------------------------------------------------
+# ---- flat posts -----------------------------------------------------------------
 
 def flat_tweet_decode(spark: SparkSession, root: str) -> DataFrame:
     """Flat tweet lines decoded leniently, bad lines flagged."""
-    return decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True))
+    return decode_flat_posts(read_table(spark, root, "tweet_lines", spread_rows=True))
 
 
 def flat_tweet_decode_strict(spark: SparkSession, root: str) -> DataFrame:
     """Flat tweet lines decoded strictly: unknown fields fail, a missing id is 0."""
-    return decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True), strict=True)
+    return decode_flat_posts(read_table(spark, root, "tweet_lines", spread_rows=True), strict=True)
 
 
 def mention_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Decode flat tweet files and rank the ``k`` most mentioned tokens.
 
-    Bad lines are kept as null records.  Logs the number of tweets (bad
+    Bad lines are kept as null records.  Logs the number of posts (bad
     lines included), of bad lines and of mention occurrences in one pass.
     """
-    tweets = decode_flat_tweets(read_table(spark, root, "tweet_lines", spread_rows=True))
-    stats = tweets.agg(F.count(F.lit(1)), F.count_if("bad"),
+    posts = decode_flat_posts(read_table(spark, root, "tweet_lines", spread_rows=True))
+    stats = posts.agg(F.count(F.lit(1)), F.count_if("bad"),
                        F.sum(F.size(F.coalesce(mn.mentions("text"),
                                                F.array().cast("array<string>"))))).first()
-    log.info("tweets: %d (bad lines: %d); mention occurrences: %d",
+    log.info("posts: %d (bad lines: %d); mention occurrences: %d",
              stats[0], stats[1], stats[2] or 0)
-    return mn.top_mentions(mn.mention_counts(mn.mention_tokens(tweets)), k)
+    return mn.top_mentions(mn.mention_counts(mn.mention_tokens(posts)), k)
 
 
 # ---- the same results in DuckDB SQL (tables as views under their names) -----

@@ -134,7 +134,7 @@ def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     return base.select(*cols)
 
 
-def decode_flat_tweets(lines: DataFrame, strict: bool = False) -> DataFrame:
+def decode_flat_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Decode flat tweet lines: one row per line, bad lines flagged.
 
     Lenient (default): unknown fields are ignored and a missing id is null.

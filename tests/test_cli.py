@@ -28,7 +28,7 @@ def test_run_shows_result(spark, capsys):
 
 def test_capture_once_archives_matching_lines(spark, tmp_dir):
     # Made-up feed: one matching status and one other.
-    folder = os.path.join(tmp_dir, "landing", "tweets-1000.stream")
+    folder = os.path.join(tmp_dir, "landing", "posts-1000.stream")
     os.makedirs(folder)
     with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
         f.write('{"id":1,"text":"rust is here"}\n{"id":2,"text":"nothing"}\n')

@@ -5,7 +5,7 @@ from __future__ import annotations
 from feedlens.operators.feed import quarantine
 from feedlens.sources.json_archive import (_variant_type_to_ddl, feed_file_lines, infer_line_schema,
                                            parse_with_schema)
-from feedlens.sources.lines import decode_flat_tweets, parse_status_lines
+from feedlens.sources.lines import decode_flat_posts, parse_status_lines
 
 # Made-up flat tweet lines for the test, some deliberately broken.
 FLAT_CASES = [
@@ -34,7 +34,7 @@ def _lines(spark, values):
 def test_flat_decoding_lenient_and_strict(spark):
     lines = _lines(spark, [c[0] for c in FLAT_CASES])
     for strict, idx in ((False, 1), (True, 2)):
-        rows = decode_flat_tweets(lines, strict=strict).orderBy("line_no").collect()
+        rows = decode_flat_posts(lines, strict=strict).orderBy("line_no").collect()
         got = [(r["id"], r["text"], r["bad"]) for r in rows]
         assert got == [c[idx] for c in FLAT_CASES], f"strict={strict}"
 
@@ -66,14 +66,14 @@ def test_status_lines_records_and_quarantine(spark):
 
 def test_feed_files_are_numbered_by_line(spark, tmp_dir):
     import os
-    folder = os.path.join(tmp_dir, "feed", "tweets-1000.stream")
+    folder = os.path.join(tmp_dir, "feed", "posts-1000.stream")
     os.makedirs(folder)
     with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
         # A made-up feed file: an empty line and a carriage return.
         f.write('{"id":1}\n\n{"id":2}\r\n')
     rows = feed_file_lines(spark, os.path.join(tmp_dir, "feed", "*", "part-*")).orderBy("line_no").collect()
     assert [(r["line_no"], r["value"]) for r in rows] == [(0, '{"id":1}'), (1, ""), (2, '{"id":2}\r')]
-    assert rows[0]["path"].endswith("tweets-1000.stream/part-00000")
+    assert rows[0]["path"].endswith("posts-1000.stream/part-00000")
 
 
 def test_variant_schema_to_ddl():

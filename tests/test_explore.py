@@ -45,7 +45,7 @@ def test_tokenize_drops_empty_tokens(spark):
 
 def test_sql_view_take_and_preview(spark):
     statuses = read_table(spark, data_dir("sf0.001"), "statuses")
-    got = ex.sql_view(spark, statuses, "SELECT count(*) AS n FROM tweets WHERE lang = 'ja'").first()
+    got = ex.sql_view(spark, statuses, "SELECT count(*) AS n FROM posts WHERE lang = 'ja'").first()
     assert got["n"] == statuses.where(F.col("lang") == "ja").count()
     first = ex.take_rows(statuses, 3, [F.col("status_id")]).collect()
     assert [r["status_id"] for r in first] == sorted(r["status_id"] for r in statuses.collect())[:3]

@@ -11,9 +11,9 @@ from feedlens.streaming.sinks import console_preview
 
 def _archive(tmp_dir):
     """Two batch folders of made-up flat records; one field appears once."""
-    for batch, rows in (("tweets-1000.stream", [{"id": 1, "lang": "en", "text": "a"},
+    for batch, rows in (("posts-1000.stream", [{"id": 1, "lang": "en", "text": "a"},
                                                 {"id": 2, "lang": "ja", "text": "b"}]),
-                        ("tweets-3000.stream", [{"id": 3, "lang": None, "text": "c", "extra": 1}])):
+                        ("posts-3000.stream", [{"id": 3, "lang": None, "text": "c", "extra": 1}])):
         folder = os.path.join(tmp_dir, "archive", batch)
         os.makedirs(folder)
         with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
@@ -29,7 +29,7 @@ def test_json_scans_return_every_row(spark, tmp_dir):
 
 def test_sampled_scan_keeps_unsampled_rows(spark, tmp_dir):
     # Enough made-up rows that a 10% sample is not empty.
-    folder = os.path.join(tmp_dir, "big", "tweets-1000.stream")
+    folder = os.path.join(tmp_dir, "big", "posts-1000.stream")
     os.makedirs(folder)
     with open(os.path.join(folder, "part-00000"), "w", encoding="utf-8") as f:
         for i in range(500):

@@ -103,8 +103,8 @@ def test_capture_from_feed_files_survives_restart(spark, tmp_dir):
                                                "term_id long, term string, added_at timestamp"))
     # Made-up feed lines: two matching statuses, one other, one broken line.
     batches = {
-        "tweets-1000.stream": ['{"id":1,"text":"kafka rocks"}', '{"id":2,"text":"nothing"}'],
-        "tweets-3000.stream": ['{"id":3,"text":"#KAFKA"}', '{"id":4,"text":"kaf'],
+        "posts-1000.stream": ['{"id":1,"text":"kafka rocks"}', '{"id":2,"text":"nothing"}'],
+        "posts-3000.stream": ['{"id":3,"text":"#KAFKA"}', '{"id":4,"text":"kaf'],
     }
     archive, ckpt = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "ckpt")
 
@@ -118,9 +118,9 @@ def test_capture_from_feed_files_survives_restart(spark, tmp_dir):
         lines = feed_file_lines(spark, os.path.join(landing, "*", "part-*"), stream=True)
         jobs.capture_tracked_lines(lines, terms, archive, ckpt, {"availableNow": True}).awaitTermination()
 
-    arrive("tweets-1000.stream")
+    arrive("posts-1000.stream")
     run()
-    arrive("tweets-3000.stream")
+    arrive("posts-3000.stream")
     run()
     run()
     kept = spark.read.parquet(os.path.join(archive, "index")).orderBy("source_path").collect()
