@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.logs import log
 from feedlens.session import work_path
+from feedlens.sources.lines import batch_time, line_accounts
 
 _HANDLE = "[A-Za-z0-9_]+"
 
@@ -89,3 +92,37 @@ def influence(accounts: DataFrame, links: DataFrame, damping: float = 0.85,
     return scores.join(mentioned, "user_id", "left").select(
         "user_id", F.coalesce("mentioned_by", F.lit(0)).alias("mentioned_by"),
         (F.col("total") / F.lit(whole)).alias("influence"))
+
+
+def account_directory(statuses: DataFrame, feed_lines: DataFrame, flat_lines: DataFrame,
+                      output: str) -> DataFrame:
+    """Write a table of all accounts to ``output`` and return it.
+
+    One row per ``user_id``, with its latest ``screen_name`` and ``name`` in the
+    archive, the feed's status lines and the flat post lines (both path, value),
+    and ``archive_rows``, ``feed_lines`` and ``flat_lines``, how often each has
+    it.  Archive rows are as old as their capture, lines as the batch time or
+    day in their path.  Of names of the same time the greatest stays.
+    """
+    spark = statuses.sparkSession
+    day = F.regexp_extract("path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("timestamp")
+    columns = ["user_id", "screen_name", "name", "time"]
+    seen = {
+        "archive_rows": statuses.select(F.col("user.id").alias("user_id"), F.col("user.screen_name").alias("screen_name"),
+                                        F.col("user.name").alias("name"), F.col("captured_at").alias("time")),
+        **{source: line_accounts(lines, nested).withColumn("time", F.coalesce(batch_time(F.col("path")), day))
+           for source, lines, nested in (("feed_lines", feed_lines, True), ("flat_lines", flat_lines, False))}}
+    rows = reduce(DataFrame.unionByName, [df.select(*columns, F.lit(s).alias("source")) for s, df in seen.items()])
+
+    def latest(name: str):
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("time", name)))[name].alias(name)
+
+    counts = [F.count_if(F.col("source") == s).alias(s) for s in seen]
+    folder = work_path(spark, "account_directory")
+    rows.groupBy("user_id").agg(latest("screen_name"), latest("name"), *counts).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    nameless = found.where("user_id IS NULL").first()
+    log.info("lines without a valid account: %d of the feed, %d of the flat posts",
+             *((nameless["feed_lines"], nameless["flat_lines"]) if nameless else (0, 0)))
+    found.where("user_id IS NOT NULL").write.parquet(output)
+    return spark.read.parquet(output)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.terms import normalize_term, term_words, text_tokens
+from feedlens.operators.ranking import top_k
+from feedlens.session import materialize_small
 
 
 def normalized_terms(track_terms: DataFrame) -> DataFrame:
@@ -66,3 +68,38 @@ def term_hits(df: DataFrame, track_terms: DataFrame, text: str = "text") -> Data
 def tracked_rows(df: DataFrame, track_terms: DataFrame, text: str = "text") -> DataFrame:
     """Rows of ``df`` whose text matches any tracked term (none if no term)."""
     return filter_tracked(df, normalized_terms(track_terms), text, keep_all_when_empty=False)
+
+
+def suggested_terms(statuses: DataFrame, track_terms: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` tokens that most go together with the tracked terms, but that
+    other statuses have as well: ``rank, token, tracked, untracked, score``.
+
+    A status (status_id) has the tokens of all its rows, and is tracked if one of
+    them matches a term.  ``tracked`` and ``untracked`` count the statuses with
+    the token.  ``score`` is the log-likelihood ratio (G²) of token and tracking
+    being independent; only tokens more frequent among tracked statuses count.
+    """
+    rows = statuses.select("status_id", "text").distinct()
+    hits = materialize_small(matches(rows, normalized_terms(track_terms)).select("status_id").distinct())
+    n_all, n_tracked = statuses.agg(F.count_distinct("status_id")).first()[0], hits.count()
+    # Flags meet whole texts, before these fall into tokens; the join leaves a
+    # status's rows together, where its tokens are made distinct.
+    flagged = (rows.where("text IS NOT NULL").join(hits.withColumn("hit", F.lit(True)), "status_id", "left")
+               .select("status_id", "hit", F.explode(text_tokens("text")).alias("token")).distinct())
+    counts = flagged.groupBy("token").agg(F.count("hit").alias("tracked"),
+                                          F.count_if(F.col("hit").isNull()).alias("untracked"))
+    tracked, untracked = F.col("tracked"), F.col("untracked")
+    both = tracked + untracked
+
+    def part(seen, row, column):
+        expected = row.cast("double") * column / n_all
+        return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+
+    hit, missed = F.lit(n_tracked), F.lit(n_all - n_tracked)
+    score = 2 * (part(tracked, hit, both) + part(untracked, missed, both)
+                 + part(hit - tracked, hit, n_all - both) + part(missed - untracked, missed, n_all - both))
+    # The products may pass 64 bits.
+    wide = "decimal(18,0)"
+    more_often = tracked.cast(wide) * F.lit(n_all).cast(wide) > both.cast(wide) * hit.cast(wide)
+    scored = counts.where((untracked > 0) & more_often).withColumn("score", score)
+    return top_k(scored, [F.desc("score"), F.asc("token")], k).select("rank", "token", "tracked", "untracked", "score")

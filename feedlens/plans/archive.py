@@ -92,6 +92,11 @@ def tracked_statuses_by_language(spark: SparkSession, root: str) -> DataFrame:
     return lg.language_shares(reuse_small(lg.language_counts(rows)))
 
 
+def track_term_suggestions(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Tokens that go together with the tracked terms but also occur without them."""
+    return tr.suggested_terms(_statuses(spark, root, True), read_table(spark, root, "track_terms"), k)
+
+
 # ---- archive maintenance -------------------------------------------------------
 
 def flatten_statuses(spark: SparkSession, root: str) -> DataFrame:
@@ -260,3 +265,28 @@ tracked AS (
   SELECT DISTINCT tokens.rid, tokens.lang FROM tokens JOIN terms ON list_has_all(tokens.toks, terms.words))
 SELECT lang, count(*) AS cnt FROM tracked GROUP BY lang
 """
+
+TERM_SUGGESTIONS_SQL = rf"""
+WITH {TRACKING_CTE},
+ids AS (SELECT row_number() OVER () AS rid, status_id, text FROM statuses WHERE text IS NOT NULL),
+hits AS (
+  SELECT DISTINCT status_id FROM ids JOIN tokens USING (rid) JOIN terms ON list_has_all(toks, words)),
+seen AS (SELECT DISTINCT status_id, unnest(toks) AS token FROM ids JOIN tokens USING (rid)),
+totals AS (SELECT count(DISTINCT status_id)::DOUBLE AS n, (SELECT count(*) FROM hits)::DOUBLE AS t FROM statuses),
+counts AS (
+  SELECT token, count(*) FILTER (status_id IN (FROM hits)) AS tracked,
+         count(*) FILTER (status_id NOT IN (FROM hits)) AS untracked
+  FROM seen GROUP BY token),
+cells AS (
+  SELECT token, tracked, untracked, n, t, unnest([
+    {{'o': tracked, 'e': t * (tracked + untracked) / n}},
+    {{'o': untracked, 'e': (n - t) * (tracked + untracked) / n}},
+    {{'o': t - tracked, 'e': t * (n - tracked - untracked) / n}},
+    {{'o': n - t - untracked, 'e': (n - t) * (n - tracked - untracked) / n}}]) AS c
+  FROM counts, totals WHERE untracked > 0 AND tracked * n > t * (tracked + untracked)),
+scored AS (
+  SELECT token, tracked, untracked, 2 * sum(CASE WHEN c.o > 0 THEN c.o * ln(c.o / c.e) ELSE 0 END) AS score
+  FROM cells GROUP BY token, tracked, untracked)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, token) AS INTEGER) AS rank, token, tracked, untracked, score
+FROM scored ORDER BY rank LIMIT 50
+"""

@@ -70,11 +70,11 @@ def id_is_valid(raw: Column) -> Column:
     return raw.isNotNull() & raw.rlike(_INTEGER) & raw.try_cast("bigint").isNotNull()
 
 
-def _text_is_string(line: Column, text: Column) -> Column:
-    """Whether the field text, read as ``text``, is a JSON string in ``line``.
-    Only a text that could be another value has its type looked up."""
+def is_string(line: Column, text: Column, field: str = "text") -> Column:
+    """Whether ``field``, read as ``text``, is a JSON string in the object
+    ``line``.  Only a text that could be another value has its type looked up."""
     other = text.rlike(r"\A(?:-?[0-9]|true\z|false\z|[\[{])")
-    typed = F.schema_of_variant(F.from_json(line, "text variant")["text"]) == "STRING"
+    typed = F.schema_of_variant(F.from_json(line, f"{field} variant")[field]) == "STRING"
     return F.when(text.isNotNull(), ~other | F.coalesce(typed, F.lit(False)))
 
 
@@ -111,7 +111,7 @@ def parse_status_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     keep = ["path", "line_no", *(["value"] if keep_value else [])]
     base = _parsed_stage(lines, STATUS_SCHEMA, keep, drop_bom=True)
     user = F.from_json("_j.user", "id string, name string, screenName string")
-    base = base.select("*", user.alias("_user"), _text_is_string(F.col("_t"), F.col("_j.text")).alias("_is_string"))
+    base = base.select("*", user.alias("_user"), is_string(F.col("_t"), F.col("_j.text")).alias("_is_string"))
     text = F.col("_j.text")
     reply = F.col("_j.inReplyToStatusId").try_cast("bigint")
     cols = [
@@ -165,6 +165,28 @@ def decode_flat_posts(lines: DataFrame, strict: bool = False) -> DataFrame:
         "bad")
 
 
+def line_accounts(lines: DataFrame, nested: bool) -> DataFrame:
+    """``path, user_id, screen_name, name`` of each line (path, value).
+
+    The account is that of a status object's ``user`` (``nested``) or of a flat
+    record.  Lines that are no record, or have no valid id, give null; so do
+    names that are not JSON strings.
+    """
+    parsed = _parsed_stage(lines, f"{'user' if nested else 'id'} string, name string, {CORRUPT} string", ["path"],
+                           drop_bom=True)
+    account = F.when(F.col("_j").isNotNull(), F.col("_j.user") if nested else F.col("_t")).alias("_account")
+    fields = F.from_json("_account", "id string, name string, screenName string")
+    base = parsed.select("path", account).select("path", "_account", fields.alias("_f"))
+
+    def name(field: str) -> Column:
+        value = F.col("_f")[field]
+        return F.when(is_string(F.col("_account"), value, field), value)
+
+    return base.select("path", valid_id(F.col("_f.id")).alias("user_id"),
+                       (name("screenName") if nested else F.lit(None).cast("string")).alias("screen_name"),
+                       name("name").alias("name"))
+
+
 def batch_time(path: Column) -> Column:
     """The epoch-millisecond batch time in ``<prefix>-<ms>.stream`` paths."""
     ms = F.regexp_extract(path, r"-([0-9]+)\.stream", 1)

@@ -53,3 +53,21 @@ def test_influence_of_no_accounts(spark):
     none = spark.createDataFrame([], STATUSES)
     ids = spark.range(0).withColumnRenamed("id", "user_id")
     assert ac.influence(ids, ac.mention_links(none)).count() == 0
+
+
+def test_directory_of_made_up_lines(spark, tmp_dir):
+    # Made-up lines: odd ids and names, lines that are no record, equal times.
+    feed = [("feed/t-1772409600000.stream/part-0", v) for v in (
+        '﻿ {"user":{"id":1,"name":"Ann","screenName":"ann"}} \r', '{"user":{"id":"1","name":"Anna","screenName":null}}',
+        '{"user":{"id":2,"name":7,"screenName":"7"}}', '{"user":{"id":1.0}}', '{"user":null}', '[1]', "", '{"user":{"id":3}')]
+    flat = [("reduced/2026-03-03/part-0.json", v) for v in (
+        '{"id":"-4","name":"Dee","x":1}', '{"id":"1","name":"Annie"}', '{"id":"1e5","name":"no"}', '{"name":"no"}', "null",
+        '{"id":99999999999999999999}')]
+    rows = [("2026-03-01 00:00:00", (1, "ann_old", "Old")), ("2026-03-09 00:00:00", (2, None, None)),
+            ("2026-03-09 00:00:00", None)]
+    statuses = spark.createDataFrame(rows, "captured_at string, user struct<id: long, screen_name: string, name: string>")
+    lines = [spark.createDataFrame(r, "path string, value string") for r in (feed, flat)]
+    result = ac.account_directory(statuses.withColumn("captured_at", statuses["captured_at"].cast("timestamp")),
+                                  *lines, f"{tmp_dir}/accounts")
+    assert sorted(tuple(r) for r in result.collect()) == [
+        (-4, None, "Dee", 0, 0, 1), (1, "ann", "Annie", 1, 2, 1), (2, "7", None, 1, 1, 0)]

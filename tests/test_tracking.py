@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -9,8 +10,9 @@ import regex
 from pyspark.sql import functions as F
 
 from feedlens.operators import tracking as tr
+from feedlens.plans import archive
 from feedlens.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 # Made-up texts and terms for matching rules.
 TEXTS = ["Love #Java and Spark", "sparkle at home", "open SOURCE wins", "source open",
@@ -59,3 +61,24 @@ def test_long_lists_match_like_a_plain_search(spark, n_terms):
     assert hits == {t: sum(words <= tokens for _, tokens in rows) for t, words in wanted.items()}
     found = Counter(r["lang"] for r in tr.tracked_rows(statuses, terms).collect())
     assert found == Counter(lang for lang, tokens in rows if any(w <= tokens for w in wanted.values()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_suggestions_match_sql(spark, scale):
+    root = data_dir(scale)
+    got, want = archive.track_term_suggestions(spark, root), archive.TERM_SUGGESTIONS_SQL
+    assert_same_rows(spark_rows(got), duck_rows(duck(root), want), ordered=True)
+
+
+def test_suggestions_of_made_up_statuses(spark):
+    # Made-up posts: status 1 is tracked by its second row only, and counts once.
+    rows = [(1, "lake"), (1, "spark lake"), (1, "spark lake"), (2, "Spark #lake"), (3, "lake view"), (4, "view"),
+            (5, "view"), (6, None), (7, "")]
+    statuses = spark.createDataFrame(rows, "status_id long, text string")
+    terms = spark.createDataFrame([(1, "SPARK")], "term_id long, term string")
+    got = [tuple(r) for r in tr.suggested_terms(statuses, terms).collect()]
+    # 7 statuses, 2 tracked; "lake" is in both of these and in one more.
+    score = 2 * (2 * math.log(2 / (2 * 3 / 7)) + math.log(1 / (5 * 3 / 7)) + 4 * math.log(4 / (5 * 4 / 7)))
+    assert got == [(1, "lake", 2, 1, pytest.approx(score))]
+    assert tr.suggested_terms(statuses, terms.limit(0)).count() == 0
+    assert tr.suggested_terms(statuses.limit(0), terms).count() == 0
