@@ -1,35 +1,50 @@
 """Quality scores from two classifiers that teach each other.
 
 One reads a document's text, the other its page metadata (language, source and
-length).  In each round, either labels the unlabelled documents that it is
-sure about for the other to learn from.  At the end both are calibrated and
-combined on labelled documents that neither has seen, and score every document.
+length).  In each round both judge all documents without a label, and each passes
+on those that it is most sure about for the other to learn from.  At the end both
+are calibrated and combined on labelled documents that neither has seen, and score
+every document.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import materialize_small
+from feedlens.logs import log
+from feedlens.session import work_path
 from feedlens.sources.tables import read_table
 
 VIEWS = ("text", "metadata")
 
 
-def _with_terms(docs: DataFrame) -> DataFrame:
-    """The raw features: distinct lower-case words and symbols of the whole
-    text, and metadata as categories.  Nulls become empty values."""
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder, for several readings."""
+    path = work_path(df.sparkSession, "quality_model", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def document_features(docs: DataFrame) -> DataFrame:
+    """doc_id and the features of each view: the distinct lower-case words and
+    symbols of the whole text, and metadata as categories.  Nulls become empty
+    values.  Features have hashed places, so there is no vocabulary to learn."""
     text = F.coalesce(docs["text"], F.lit(""))
     terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+|[^\p{L}\s])"), F.lit(1)))
-    return docs.select(
+    raw = docs.select(
         docs["doc_id"], terms.alias("terms"), F.coalesce(docs["lang"], F.lit("")).alias("lang"),
         F.coalesce(docs["source"], F.lit("")).alias("source"),
         F.floor(2 * F.log2(F.length(text) + F.lit(1))).cast("string").alias("length_class"))
+    steps = PipelineModel([
+        HashingTF(inputCol="terms", outputCol="text_features", binary=True, numFeatures=1 << 16),
+        FeatureHasher(inputCols=["lang", "source", "length_class"], outputCol="metadata_features",
+                      numFeatures=1 << 12)])
+    return steps.transform(raw).select("doc_id", *[f"{v}_features" for v in VIEWS])
 
 
 def _part(share_from: float, share_to: float, salt: int) -> Column:
@@ -42,28 +57,39 @@ def _logit(view: str) -> Column:
     return vector_to_array(F.col(f"{view}_raw"))[1]
 
 
+def _probability(view: str) -> Column:
+    return vector_to_array(F.col(f"{view}_probability"))[1]
+
+
 def _fit(rows: DataFrame, view: str) -> Transformer:
+    # Unscaled, words of few documents get little weight.
     return LogisticRegression(
-        featuresCol=f"{view}_features", labelCol="label", maxIter=40, regParam=1e-3,
+        standardization=False, featuresCol=f"{view}_features", labelCol="label", maxIter=40, regParam=1e-3,
         rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_probability",
         predictionCol=f"{view}_prediction").fit(rows)
 
 
 class CotrainedModel:
-    """Feature steps, one classifier per view, and their combination."""
+    """One classifier per view, and their combination."""
 
-    def __init__(self, features: PipelineModel, views: list[Transformer], combined: Transformer):
-        self.features, self.views, self.combined = features, views, combined
+    def __init__(self, views: list[Transformer], combined: Transformer):
+        self.views, self.combined = views, combined
 
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id, the score of each view and the combined score, 0 to 1."""
-        rows = self.features.transform(_with_terms(docs))
-        for model in self.views:
-            rows = model.transform(rows)
-        rows = self.combined.transform(_logits(rows))
-        return rows.select(
-            "doc_id", *[vector_to_array(F.col(f"{v}_probability"))[1].alias(f"{v}_score") for v in VIEWS],
-            vector_to_array(F.col("probability"))[1].alias("score"))
+        return self.score_features(document_features(docs))
+
+    def score_features(self, rows: DataFrame) -> DataFrame:
+        """The same for rows of :func:`document_features`."""
+        rows = self.combined.transform(_logits(_judged(rows, self.views)))
+        return rows.select("doc_id", *[_probability(v).alias(f"{v}_score") for v in VIEWS],
+                           vector_to_array(F.col("probability"))[1].alias("score"))
+
+
+def _judged(rows: DataFrame, models: list[Transformer]) -> DataFrame:
+    for model in models:
+        rows = model.transform(rows)
+    return rows
 
 
 def _logits(rows: DataFrame) -> DataFrame:
@@ -71,46 +97,55 @@ def _logits(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"{v}_logit" for v in VIEWS], outputCol="logits").transform(named)
 
 
-def fit_cotrained(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float = 0.97,
-                  max_rows: int = 20_000, vocabulary: int = 30_000) -> CotrainedModel:
-    """Fit on ``docs`` and ``labels`` (doc_id, label 0 or 1).
-
-    Training uses a random sample of about ``max_rows`` labelled and as many
-    unlabelled documents (all, when there are fewer).  A fifth of the labelled
-    ones is held back to calibrate and combine the views.
+def _lessons(pool: DataFrame, models: list[Transformer], n_pool: int, share: float, sure: float,
+             max_rows: int) -> DataFrame:
+    """Documents of ``pool`` that a view is sure about, with the label that it
+    gives them (``text_label``, ``metadata_label``; null where it is not sure).
+
+    A view is sure about the ``share`` of all documents that it finds best and
+    the one that it finds worst, if it gives their label a probability of at
+    least ``sure``.  About ``max_rows`` of them become lessons."""
+    judged = _judged(pool, models).withColumns({f"{v}_p": _probability(v) for v in VIEWS})
+    limits = judged.approxQuantile([f"{v}_p" for v in VIEWS], [share, 1 - share], share / 20)
+    chosen = _part(0, min(1.0, max_rows / (2 * share * n_pool)), 2)
+    given = {f"{v}_label": F.when(F.col(f"{v}_p") >= max(high, sure), 1.0).when(F.col(f"{v}_p") <= min(low, 1 - sure), 0.0)
+             for v, (low, high) in zip(VIEWS, limits)}
+    return _stored(judged.where(chosen).withColumns(given).where(" or ".join(f"{c} is not null" for c in given))
+                  .select(*pool.columns, *given), "lessons")
+
+
+def fit_cotrained(rows: DataFrame, labels: DataFrame, rounds: int = 2, share: float = 0.1, sure: float = 0.9,
+                  max_rows: int = 20_000) -> CotrainedModel:
+    """Fit on ``rows`` of :func:`document_features` and ``labels`` (doc_id, label
+    0 or 1), which must have both kinds of labels.
+
+    A classifier learns from a random sample of about ``max_rows`` labelled
+    documents and as many lessons of the other view; further labelled documents
+    count as unlabelled.  A fifth of the labelled ones is held back to calibrate
+    and combine the views, unless they are so few that one part would lack a kind.
     """
     labels = (labels.select("doc_id", F.col("label").cast("double").alias("label"))
               .where("doc_id is not null and label is not null").dropDuplicates(["doc_id"]))
-    n_docs, n_labels = max(1, docs.count()), max(1, labels.count())
-    # Bounded by max_rows, so both samples can be sent to the tasks that read the texts.
-    known = F.broadcast(labels.where(_part(0, min(1.0, max_rows / n_labels), 1)))
-    sampled = (docs.join(known, "doc_id", "left")
-               .where(F.col("label").isNotNull() | _part(0, min(1.0, max_rows / n_docs), 2)))
-    raw = materialize_small(_with_terms(sampled).join(known, "doc_id", "left"))
-    features = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="text_features", binary=True, minDF=5.0,
-                        vocabSize=vocabulary),
-        FeatureHasher(inputCols=["lang", "source", "length_class"], outputCol="metadata_features",
-                      numFeatures=1 << 12)]).fit(raw)
-    rows = materialize_small(features.transform(raw).select(
-        "doc_id", "label", *[f"{v}_features" for v in VIEWS]))
+    labels = labels.join(rows.select("doc_id"), "doc_id", "left_semi")
+    share_known = min(1.0, max_rows / max(1, labels.count()))
+    # Bounded by max_rows, so the sample can be sent to the tasks that read the features.
+    known = _stored(rows.join(F.broadcast(labels.where(_part(0, share_known, 1))), "doc_id"), "labelled")
     held = _part(0, 0.2, 3)
-    labelled = rows.where(F.col("label").isNotNull() & ~held)
-    pool = rows.where("label is null")
+    if known.select(held.alias("held"), "label").distinct().count() == 4:
+        labelled, calibrating = known.where(~held), known.where(held)
+    else:
+        labelled = calibrating = known
+    pool = rows.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+    n_pool = pool.count()
     models = [_fit(labelled, v) for v in VIEWS]
-    for _ in range(rounds):
-        taught = []
-        for model, view, other in zip(models, VIEWS, reversed(VIEWS)):
-            p = vector_to_array(F.col(f"{view}_probability"))[1]
-            sure_rows = model.transform(pool).where((p >= sure) | (p <= 1 - sure))
-            pseudo = sure_rows.withColumn("label", F.col(f"{view}_prediction")).select(rows.columns)
-            taught.append(_fit(labelled.union(pseudo), other))
-        models = taught[::-1]
-    judged = rows.where(F.col("label").isNotNull() & held)
-    for model in models:
-        judged = model.transform(judged)
+    for _ in range(rounds if n_pool else 0):
+        lessons = _lessons(pool, models, n_pool, share, sure, max_rows)
+        log.info("lessons from each view: %s", lessons.agg(*[F.count(f"{v}_label") for v in VIEWS]).first()[:])
+        models = [_fit(labelled.unionByName(
+            lessons.where(f"{other}_label is not null").withColumn("label", F.col(f"{other}_label")).select(known.columns)), v)
+            for v, other in zip(VIEWS, reversed(VIEWS))]
     combined = LogisticRegression(featuresCol="logits", labelCol="label", regParam=1e-3)
-    return CotrainedModel(features, models, combined.fit(_logits(judged)))
+    return CotrainedModel(models, combined.fit(_logits(_judged(calibrating, models))))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,7 +157,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if known[0] == known[1]:
         score = F.lit(0.5 if known[0] is None else float(known[0]))
         return docs.select("doc_id", *[score.alias(f"{v}_score") for v in VIEWS], score.alias("score"))
-    return fit_cotrained(docs, labels).score(docs)
+    rows = _stored(document_features(docs), "features")
+    return fit_cotrained(rows, labels).score_features(rows)
 
 
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:

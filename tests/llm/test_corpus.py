@@ -245,8 +245,29 @@ def test_quality_model_on_held_out_documents(spark):
             for i in range(900)]
     docs = spark.createDataFrame(rows, DOCS)
     labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(600)], "doc_id long, label int")
-    scores = quality_model.fit_cotrained(docs, labels, rounds=1).score(docs).where("doc_id >= 600").collect()
+    features = quality_model.document_features(docs)
+    scores = quality_model.fit_cotrained(features, labels, rounds=1).score(docs).where("doc_id >= 600").collect()
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 3 != 0) for r in scores) >= 285
+    # Two labels are too few to hold any back.
+    few = quality_model.fit_cotrained(features, labels.where("doc_id < 2")).score(docs)
+    assert few.where("score between 0 and 1").count() == 900
+
+
+def test_either_view_teaches_the_other(spark):
+    # The text tells half of the documents apart, their source the others.
+    rng = random.Random(9)
+    rows = []
+    for i in range(1200):
+        good, by_text = i % 3 != 0, i % 2 == 0
+        word = ("fine" if good else "rubbish") if by_text else "plain"
+        rows.append((i, " ".join([*words(rng, 40), word]), "en", "mixed" if by_text else "press" if good else "spam", 0, 1))
+    features = quality_model.document_features(spark.createDataFrame(rows, DOCS))
+    known = features.where("doc_id < 300").withColumn("label", (features["doc_id"] % 3 != 0).cast("double"))
+    models = [quality_model._fit(known, v) for v in quality_model.VIEWS]
+    lessons = quality_model._lessons(features.where("doc_id >= 300"), models, 900, 0.1, 0.8, 20_000).collect()
+    for view in quality_model.VIEWS:
+        given = [(r[f"{view}_label"], r["doc_id"] % 3 != 0) for r in lessons if r[f"{view}_label"] is not None]
+        assert len(given) >= 100 and sum(a == b for a, b in given) >= 0.95 * len(given)
 
 
 def test_empty_tables(spark):
