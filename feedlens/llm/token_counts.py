@@ -94,12 +94,12 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/batch={_versions(spark, store)[-1]}").select(*KEYS, *TOTALS)
 
 
-def document_token_totals(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
-    """Token totals of all documents, committed to a new store as one batch.
-    ``ranks_path`` defaults to byte_bpe_50k.tiktoken in ``$TOKENIZER_DIR``."""
+def document_token_counts(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
+    """Token counts of all documents, written to the shared folder, so that
+    changes made from them agree.  ``ranks_path`` defaults to
+    byte_bpe_50k.tiktoken in ``$TOKENIZER_DIR``."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizer = os.path.basename(ranks_path).partition(".")[0]
-    store = work_path(spark, "token_totals")
-    counts = count_tokens(read_table(spark, root, "documents"), ranks_path, tokenizer)
-    commit_batch(spark, store, 0, inserted(counts))
-    return totals(spark, store)
+    path = work_path(spark, "token_counts")
+    count_tokens(read_table(spark, root, "documents"), ranks_path, tokenizer).write.parquet(path)
+    return spark.read.parquet(path)

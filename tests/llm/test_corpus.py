@@ -172,6 +172,33 @@ def test_license_phrases_and_notices(spark):
     assert got[3]["n_words"] == 0 and got[4]["labels"] == "" and got[4]["first_word"] is None
 
 
+def test_license_blocks_match_all_windows(spark):
+    rng = random.Random(6)
+    templates = {"x": "a b c d e f g h", "y": "f g h i j k"}
+    texts = [" ".join(rng.choice("abcdefghijklmnopq") for _ in range(rng.randint(0, 120))) for _ in range(60)]
+    texts += ["q " * 30 + templates["x"] + " q" * 30 + " h g f e d c b", "a " * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(docs, threshold=0.8, templates=templates).collect()
+    total = 0
+    for row in rows:
+        own, want = texts[row["doc_id"]].split(), []
+        for label, template in templates.items():
+            known = set(template.split())
+            span = -(-3 * len(known) // 2)
+            for i in range(len(own)):
+                first = max(0, i - span + 1)
+                share = len(known & set(own[first:i + 1])) / len(known)
+                if own[i] in known and share >= 0.8:
+                    first = next(k for k in range(first, i + 1) if own[k] in known)
+                    if want and want[-1][0] == label and first <= want[-1][2]:
+                        want[-1] = (label, want[-1][1], i, max(share, want[-1][3]))
+                    else:
+                        want.append((label, first, i, share))
+        assert [tuple(b) for b in row["notices"]] == want
+        total += len(want)
+    assert total > 20
+
+
 def test_archives_give_back_every_page(spark, tmp_dir):
     html = "<p>é</p>" * 30
     rows = [(3, "http://a/3", html), (1, "http://a/1", html), (2, None, None), (4, "http://a/4", "x"), (5, "", "x")]
