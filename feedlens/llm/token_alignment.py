@@ -13,6 +13,8 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -169,6 +171,20 @@ def align(pair: TokenizerPair, texts: list[str]) -> list[tuple]:
     return out
 
 
+@contextmanager
+def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """What runs inside gets at most ``rows`` rows in an Arrow batch.  A text
+    has thousands of links, so that a batch of the usual length, held by Spark
+    and by Python, would take hundreds of megabytes in every task."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 _PAIRS: dict[str, TokenizerPair] = {}
 
 
@@ -192,7 +208,7 @@ def link_tokens(docs: DataFrame, vocabulary_path: str, model_path: str) -> DataF
     def run(batches):
         pair = _pair_for(vocabulary, model)
         for batch in batches:
-            for begin, texts in slices(batch.column(1), 1 << 20):
+            for begin, texts in slices(batch.column(1), 1 << 18):
                 columns = zip(*align(pair, [t.decode("utf-8") for t in texts]))
                 ids = batch.column(0).slice(begin, len(texts))
                 yield pa.RecordBatch.from_arrays(
@@ -254,9 +270,9 @@ def link_counts(aligned: DataFrame, held: int = 1 << 20) -> DataFrame:
         F.sum("docs").alias("docs"))
 
 
-def _rated(aligned: DataFrame, links: np.ndarray, docs: np.ndarray, n_second: int) -> DataFrame:
+def _rated(aligned: DataFrame, links: np.ndarray, docs: np.ndarray, n_second: int, keep: list[str]) -> DataFrame:
     """Add to each document's n_best and count_sum what its links among
-    ``links`` (ascending) are worth."""
+    ``links`` (ascending) are worth; the columns ``keep`` remain."""
     highest = np.zeros(int(links.max(initial=0)) // n_second + 1, np.int64)
     np.maximum.at(highest, links // n_second, docs)
     shared = aligned.sparkSession.sparkContext.broadcast((links, docs, docs == highest[links // n_second]))
@@ -274,9 +290,9 @@ def _rated(aligned: DataFrame, links: np.ndarray, docs: np.ndarray, n_second: in
                 for column, worth in ((n_best, best[place] & known), (count_sum, docs[place] * known)):
                     sums = np.concatenate([[0], np.cumsum(worth, dtype=np.int64)])[bounds]
                     columns[column] = pa.array(columns[column].to_numpy() + np.diff(sums))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays(columns, names=names).select(keep)
 
-    return aligned.mapInArrow(rate, aligned.schema)
+    return aligned.mapInArrow(rate, aligned.select(keep).schema)
 
 
 def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str,
@@ -296,18 +312,20 @@ def align_documents(docs: DataFrame, vocabulary_path: str, model_path: str,
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    aligned = stored(link_tokens(docs, vocabulary_path, model_path), "links")
-    counts = stored(link_counts(aligned), "counts")
-    n_second = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
-    parts = max(1, -(-counts.count() // links_at_once))
-    aligned = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
-    for part in range(parts):
-        # All links of an A token are in one part, so its highest count is known there.
-        chosen = counts.where(F.expr(f"link div {n_second} % {parts} = {part}")).orderBy("link").toArrow()
-        aligned = _rated(aligned, *(chosen[c].to_numpy() for c in ("link", "docs")), n_second)
-        if part < parts - 1:
-            aligned = stored(aligned, f"rated_{part}")
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    result = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    with short_batches(spark):
+        aligned = stored(link_tokens(docs, vocabulary_path, model_path), "links")
+        counts = stored(link_counts(aligned), "counts")
+        n_second = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
+        parts = max(1, -(-counts.count() // links_at_once))
+        aligned = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+        for part in range(parts):
+            # All links of an A token are in one part, so its highest count is known there.
+            chosen = counts.where(F.expr(f"link div {n_second} % {parts} = {part}")).orderBy("link").toArrow()
+            keep = result if part == parts - 1 else [*result, "links"]
+            aligned = stored(_rated(aligned, *(chosen[c].to_numpy() for c in ("link", "docs")), n_second, keep),
+                             f"rated_{part}")
+    return aligned
 
 
 def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import combinations
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tokenizers
 
@@ -83,6 +84,26 @@ def test_alignment_matches_both_libraries(spark, pair):
     assert token_alignment.align_documents(docs.where("false"), *paths).count() == 0
 
 
+def test_links_travel_in_short_batches(spark, monkeypatch):
+    lengths, count_links = [], token_alignment.link_counts
+
+    def measured(aligned):
+        def rows(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"rows": [len(batch)]})
+
+        lengths.extend(r["rows"] for r in aligned.coalesce(1).mapInArrow(rows, "rows long").collect())
+        return count_links(aligned)
+
+    monkeypatch.setattr(token_alignment, "link_counts", measured)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, folder = spark.conf.get(setting), os.environ["TOKENIZER_DIR"]
+    docs = spark.range(3500).selectExpr("id AS doc_id", "'made up' AS text").coalesce(1)
+    got = token_alignment.align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    assert got.count() == sum(lengths) == 3500 and max(lengths) <= 1000
+    assert spark.conf.get(setting) == before
+
+
 def test_long_texts_align_like_short_ones(pair):
     texts = [t for t in ODD if t and len(t) >= 3000] + sentences(random.Random(3), 3)
     rows, _ = aligned_plainly(pair, texts)
