@@ -63,7 +63,7 @@ def stream_status_upsert(spark: SparkSession, root: str) -> DataFrame:
 def tracked_feed_capture(spark: SparkSession, root: str) -> DataFrame:
     """Original feed lines of statuses matching a tracked term, archived per batch."""
     out, ckpt = _folders(spark, "tracked_feed_capture")
-    _run(jobs.capture_tracked_lines(stream_table(spark, root, "status_lines", spread_rows=True),
+    _run(jobs.capture_tracked_lines(stream_table(spark, root, "status_lines", spread_rows=True, one_file=True),
                                     _terms(spark, root), out, ckpt, CATCH_UP))
     return read_batches(spark, os.path.join(out, "index")).drop("batch_id")
 
@@ -71,7 +71,7 @@ def tracked_feed_capture(spark: SparkSession, root: str) -> DataFrame:
 def tracked_feed_capture_typed(spark: SparkSession, root: str) -> DataFrame:
     """Declared fields of matching feed records, archived as JSON lines."""
     out, ckpt = _folders(spark, "tracked_feed_capture_typed")
-    _run(jobs.capture_tracked_typed(stream_table(spark, root, "status_lines", spread_rows=True),
+    _run(jobs.capture_tracked_typed(stream_table(spark, root, "status_lines", spread_rows=True, one_file=True),
                                     _terms(spark, root), out, ckpt, CATCH_UP))
     return jobs.read_json_archive(spark, out, jobs.TYPED_SCHEMA)
 
@@ -86,7 +86,7 @@ def flat_feed_capture(spark: SparkSession, root: str) -> DataFrame:
 def stream_archive_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Statuses archived as JSON lines, one file per batch folder."""
     out, ckpt = _folders(spark, "stream_archive_statuses")
-    _run(jobs.archive_statuses(stream_table(spark, root, "statuses"), out, ckpt, CATCH_UP))
+    _run(jobs.archive_statuses(stream_table(spark, root, "statuses", one_file=True), out, ckpt, CATCH_UP))
     lines = spark.read.text(os.path.join(out, "batch_id=*"))
     return lines.select(F.get_json_object("value", "$.status_id").cast("bigint").alias("status_id"),
                         "value")

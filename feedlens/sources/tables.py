@@ -50,18 +50,21 @@ def table_signature(spark: SparkSession, root: str, name: str) -> str:
 
 #: Bytes of files in one micro-batch; a single larger file is a batch by itself.
 BATCH_BYTES = 1 << 30
+#: The same where one task gathers the micro-batch into one output file.
+ONE_FILE_BATCH_BYTES = 1 << 28
 
 
-def bounded(reader: DataStreamReader, max_files: int | None = None) -> DataStreamReader:
+def bounded(reader: DataStreamReader, max_files: int | None = None,
+            one_file: bool = False) -> DataStreamReader:
     """A file stream whose micro-batches are limited by files or by bytes."""
     if max_files:
         return reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option("maxBytesPerTrigger", min(BATCH_BYTES, ONE_FILE_BATCH_BYTES) if one_file else BATCH_BYTES)
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None,
-                 spread_rows: bool = False) -> DataFrame:
+                 spread_rows: bool = False, one_file: bool = False) -> DataFrame:
     """Streaming read of one table with the schema taken from its footer.
 
     A table folder is watched for new files.  A single-file table is read
@@ -72,10 +75,12 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
     A micro-batch takes files of about ``BATCH_BYTES`` in all, or at most
     ``max_files_per_trigger``, so that a catch-up run is many bounded batches.
+    With ``one_file`` they take about ``ONE_FILE_BATCH_BYTES``, for jobs that
+    write each batch as one file, hence in one task.
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = bounded(spark.readStream.schema(schema), max_files_per_trigger)
+    reader = bounded(spark.readStream.schema(schema), max_files_per_trigger, one_file)
     if is_file(spark, path):
         stream = (reader.option("pathGlobFilter", os.path.basename(path))
                   .parquet(os.path.dirname(path)))

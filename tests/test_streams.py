@@ -250,3 +250,16 @@ def test_streams_take_many_files_in_bounded_batches(spark, tmp_dir, monkeypatch)
     _run(jobs.archive_statuses(stream_table(spark, tmp_dir, "statuses"), out, os.path.join(tmp_dir, "ckpt"), {"availableNow": True}))
     assert len([d for d in os.listdir(out) if d.startswith("batch_id=")]) >= 3
     assert spark.read.text(os.path.join(out, "batch_id=*")).count() == spark.read.parquet(path).count()
+
+
+def test_batches_gathered_into_one_file_are_smaller(spark, tmp_dir, monkeypatch):
+    from feedlens.sources import tables
+    path, done = os.path.join(tmp_dir, "statuses.parquet"), []
+    _split_statuses(spark, data_dir("sf0.01"), path, 12)
+    size = max(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    monkeypatch.setattr(tables, "ONE_FILE_BATCH_BYTES", 4 * size, raising=False)
+    archive = jobs.archive_statuses
+    monkeypatch.setattr(jobs, "archive_statuses", lambda rows, out, *rest: done.append(out) or archive(rows, out, *rest))
+    archived = streams.stream_archive_statuses(spark, tmp_dir)
+    assert len([d for d in os.listdir(done[0]) if d.startswith("batch_id=")]) >= 3
+    assert archived.count() == spark.read.parquet(path).count()
