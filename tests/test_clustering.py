@@ -178,3 +178,19 @@ def test_stream_prediction_equals_batch(spark, tmp_dir):
     batch = clustering.language_prediction(spark, root, model_path=path).drop("heldout")
     streamed = streams.stream_language_prediction(spark, root, model_path=path)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_fits_read_the_vectors_alone(spark, monkeypatch):
+    """A fit keeps vectors between its iterations only if its input isn't persisted."""
+    inputs, fit = [], cl.KMeans.fit
+
+    def noted(self, dataset, *rest):
+        level = dataset.storageLevel
+        inputs.append((dataset.columns, level.useMemory or level.useDisk))
+        return fit(self, dataset, *rest)
+
+    monkeypatch.setattr(cl.KMeans, "fit", noted)
+    root = data_dir("sf0.001")
+    clustering.kmeans_k_sweep(spark, root, ks=(2, 3))
+    clustering.fit_language_model(read_table(spark, root, "statuses"))
+    assert inputs == [(["features"], False)] * 3
