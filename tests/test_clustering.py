@@ -194,3 +194,10 @@ def test_fits_read_the_vectors_alone(spark, monkeypatch):
     clustering.kmeans_k_sweep(spark, root, ks=(2, 3))
     clustering.fit_language_model(read_table(spark, root, "statuses"))
     assert inputs == [(["features"], False)] * 3
+
+
+def test_texts_near_the_shortest_length_are_selected_alike(spark):
+    made_up = [c * n for c in ("a", "é", "İ", "日", "😀") for n in (39, 40, 41, 79, 80, 81)] + ["rt " + "a" * 80, "", None]
+    rows = spark.createDataFrame([(i, "en", t) for i, t in enumerate(made_up)], "status_id long, lang string, text string")
+    selected = cl.clustering_pipeline().getStages()[0].transform(rows).select("status_id", "clean_text")
+    assert sorted(selected.collect()) == sorted(ft.clean_long_texts(rows).select("status_id", "clean_text").collect())
