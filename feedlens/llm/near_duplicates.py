@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.components import connected_components
 from feedlens.llm.selection import few_or_joined
 from feedlens.llm.words import NON_SPACE, Words, mix, slices
-from feedlens.session import work_path
+from feedlens.session import short_batches, work_path
 from feedlens.sources.tables import read_table
 
 SHINGLE = 5
@@ -37,6 +37,8 @@ _FREQUENCY_BITS, _BLOCK_BITS = 22, 16
 FEW = 64
 #: Documents in one part of a cluster (a tree holds two parts), and in a node.
 PART_ROWS, NODE_ROWS = 2_000, 32
+#: Bytes of text hashed at once; hashing takes some forty times as many.
+TEXT_BYTES = 1 << 18
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -116,28 +118,32 @@ def tree_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def _frequencies(docs: DataFrame) -> np.ndarray:
     """Order of magnitude of each group's shingle count over all documents: a
     table of four megabytes, summed in two steps so that no task gets the
-    counts of all others.  It only ranks shingles, so a task counts to 255."""
+    counts of all others.  It only ranks shingles, so a task counts to 255,
+    in one byte a group."""
     def count(batches):
-        total = np.zeros(1 << _FREQUENCY_BITS, np.uint32)
+        total = np.zeros(1 << _FREQUENCY_BITS, np.uint8)
         for batch in batches:
-            for _, texts in slices(batch.column(0)):
+            for _, texts in slices(batch.column(0), TEXT_BYTES):
                 high = np.concatenate(shingle_sets(texts)) >> np.uint64(64 - _FREQUENCY_BITS)
-                total += np.bincount(high.astype(np.int64), minlength=len(total)).astype(np.uint32)
-        blocks = np.minimum(total, 255).astype(np.uint32).reshape(-1, 1 << _BLOCK_BITS)
+                groups, n = np.unique(high, return_counts=True)
+                total[groups] = np.minimum(total[groups] + n, 255)
+        blocks = total.reshape(-1, 1 << _BLOCK_BITS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks])],
             names=["block", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in table["counts"])
-        clipped = np.minimum(total, 2**32 - 1).astype(np.uint32)
-        return pa.table({"block": table["block"][:1], "counts": pa.array([clipped.tobytes()])})
+    def adding(kind: type):
+        def add(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(c.as_py(), kind).astype(np.uint64) for c in table["counts"])
+            clipped = np.minimum(total, 2**32 - 1).astype(np.uint32)
+            return pa.table({"block": table["block"][:1], "counts": pa.array([clipped.tobytes()])})
+        return add
 
     blocks = docs.select(docs["text"]).mapInArrow(count, "block int, counts binary")
     blocks = blocks.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(256)))
-    for keys in (["block", "part"], ["block"]):
+    for keys, kind in ((["block", "part"], np.uint8), (["block"], np.uint32)):
         blocks = blocks.groupBy(*keys).applyInArrow(
-            add, "block int, counts binary").withColumn("part", F.pmod(F.spark_partition_id(), F.lit(256)))
+            adding(kind), "block int, counts binary").withColumn("part", F.pmod(F.spark_partition_id(), F.lit(256)))
     counts = b"".join(r["counts"] for r in sorted(blocks.collect(), key=lambda r: r["block"]))
     return (4 * np.log2(np.frombuffer(counts, np.uint32) + 1.0)).astype(np.uint8)
 
@@ -147,7 +153,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
     def profile(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for begin, texts in slices(batch.column(1)):
+            for begin, texts in slices(batch.column(1), TEXT_BYTES):
                 sets = shingle_sets(texts)
                 codes = [int(mix(s + np.uint64(9)).sum(dtype=np.uint64)) - 2**63 if len(s) else 0 for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -172,7 +178,7 @@ def _rare_shingles(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def emit(batches):
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for begin, texts in slices(batch.column(1)):
+            for begin, texts in slices(batch.column(1), TEXT_BYTES):
                 sets = shingle_sets(texts)
                 kept = [rarest(s) for s in sets]
                 times = list(map(len, kept))
@@ -235,7 +241,7 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             owners, parts, partner, ids_, texts_ = [c.to_pylist() for c in batch.columns]
             found = []
-            for begin, run in slices(texts_):
+            for begin, run in slices(texts_, TEXT_BYTES):
                 for k, own in enumerate(shingle_sets(run), begin):
                     if (owners[k], parts[k]) != key:
                         centre, key = [], (owners[k], parts[k])
@@ -284,7 +290,7 @@ def _cluster_links(members: DataFrame, profiles: DataFrame, docs: DataFrame) ->
     def link(batches):
         for group in _groups(batches, 3):
             ids, sets = group.column(3).to_pylist(), []
-            for _, texts in slices(group.column(4)):
+            for _, texts in slices(group.column(4), TEXT_BYTES):
                 sets += shingle_sets(texts)
             yield _pairs([(ids[a], ids[b]) for a, b in tree_links(sets)])
 
@@ -308,14 +314,15 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     docs = docs.select(docs["doc_id"].cast("long"), docs["text"])
     known = docs.where("doc_id is not null")
-    profiles = stored(_profiles(docs), "profiles")
-    rare = _rare_shingles(known, _frequencies(known))
-    shared = stored(rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-                    .where("n > 1"), "shared")
-    members = stored(rare.join(shared, "shingle"), "members")
-    clusters = stored(_cluster_links(members.where(F.col("n") > FEW), profiles, known), "clusters")
-    pairs = stored(_pairs_sharing_enough(members.where(F.col("n") <= FEW)), "pairs")
-    components = connected_components(clusters.union(_compared(pairs, known)))
+    with short_batches(spark):
+        profiles = stored(_profiles(docs), "profiles")
+        rare = _rare_shingles(known, _frequencies(known))
+        shared = stored(rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                        .where("n > 1"), "shared")
+        members = stored(rare.join(shared, "shingle"), "members")
+        clusters = stored(_cluster_links(members.where(F.col("n") > FEW), profiles, known), "clusters")
+        pairs = stored(_pairs_sharing_enough(members.where(F.col("n") <= FEW)), "pairs")
+        components = connected_components(clusters.union(_compared(pairs, known)))
     return profiles.join(components, profiles["doc_id"] == components["node"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

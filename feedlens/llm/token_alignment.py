@@ -13,8 +13,6 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.words import slices
-from feedlens.session import work_path
+from feedlens.session import short_batches, work_path
 from feedlens.sources.tables import read_table
 
 #: Words, numbers and signs with the space before them, as byte-level BPE splits a text.
@@ -171,20 +169,6 @@ def align(pair: TokenizerPair, texts: list[str]) -> list[tuple]:
     return out
 
 
-@contextmanager
-def short_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """What runs inside gets at most ``rows`` rows in an Arrow batch.  A text
-    has thousands of links, so that a batch of the usual length, held by Spark
-    and by Python, would take hundreds of megabytes in every task."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 _PAIRS: dict[str, TokenizerPair] = {}
 
 

@@ -13,6 +13,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -72,6 +73,31 @@ def test_near_duplicates_match_all_pairs(docs, texts, monkeypatch):
         assert got == want
 
 
+def test_near_duplicates_take_texts_in_short_batches(spark, monkeypatch):
+    lengths, profiles = [], near_duplicates._profiles
+
+    def measured(docs):
+        def rows(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"rows": [len(batch)]})
+
+        lengths.extend(r["rows"] for r in docs.coalesce(1).mapInArrow(rows, "rows long").collect())
+        return profiles(docs)
+
+    monkeypatch.setattr(near_duplicates, "_profiles", measured)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(2500).selectExpr("id AS doc_id", "concat('made up ', id) AS text").coalesce(1)
+    assert near_duplicates.link_documents(docs).count() == sum(lengths) == 2500 and max(lengths) <= 1000
+    assert spark.conf.get(setting) == before
+
+
+def test_frequent_shingles_count_to_255_in_each_task(spark):
+    docs = spark.range(0, 600, 1, 2).selectExpr("'the same five words here' AS text")
+    found = near_duplicates._frequencies(docs)
+    assert found[found > 0].tolist() == [int(4 * np.log2(2 * 255 + 1))]
+
+
 def test_repeats_match_all_windows(docs, texts, monkeypatch):
     raws = [(t or "").encode() for t in texts]
     seen = Counter(r[i:i + 200] for r in raws for i in range(len(r) - 199))
