@@ -27,6 +27,10 @@ _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NEVER = float("inf")
 
 
+#: Longer runs of characters seldom come again, and would fill the memory.
+_WORD_CHARS = 24
+
+
 class _Memo(dict):
     """A dictionary that computes missing values and starts anew when full."""
 
@@ -35,6 +39,8 @@ class _Memo(dict):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
+        if isinstance(key, str) and len(key) > _WORD_CHARS:
+            return self.compute(key)
         if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)
@@ -45,7 +51,7 @@ class PieceCodec:
     """Encoder and decoder for a BPE model with byte fallback, identity
     normalisation and a leading space, as ``sentencepiece`` applies it."""
 
-    def __init__(self, model: bytes, memo_words: int = 400_000):
+    def __init__(self, model: bytes, memo_words: int = 100_000):
         model = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(model.get_piece_size())
         self.end_id = model.eos_id()
@@ -62,7 +68,7 @@ class PieceCodec:
                 self.automaton.add_word(self.surface[i], (i, len(self.surface[i])))
         self.automaton.make_automaton()
         self.halves = _Memo(self._halves, 1 << 20)
-        self.fits = _Memo(self._fits, 1 << 21)
+        self.fits = _Memo(self._fits, 1 << 18)
         self.chunks = _Memo(self._chunk, memo_words)
 
     def merged(self, text: str, until: int = 1) -> list[str]:

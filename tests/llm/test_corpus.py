@@ -323,6 +323,17 @@ def test_either_view_teaches_the_other(spark):
         assert len(given) >= 100 and sum(a == b for a, b in given) >= 0.95 * len(given)
 
 
+def test_subwords_keep_only_short_words_in_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        codec = subwords.PieceCodec(file.read(), memo_words=20)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    for i in range(50):  # made-up words, some too long to come again
+        text = f"word{i} " + f"long{i}" * 40
+        assert codec.encode(text) == model.encode(text, add_eos=True)
+        assert len(codec.chunks) <= 20 and max(map(len, codec.chunks)) < 40
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
